@@ -1,0 +1,30 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.  Ledger
+# dimensions such as the rate calendar or the chart of accounts stay far below
+# it at any scale; per-account dimensions grow with the data and fall back to
+# a shuffle join once they pass it.
+BROADCAST_ROW_LIMIT = 500_000
+
+
+def is_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counting stops after ``max_rows + 1`` rows, so the check stays cheap
+    even when the answer is no.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only for a dimension proven to be small.
+
+    Larger inputs are returned as they are, leaving the join to a shuffle
+    (sort-merge or shuffled hash, with adaptive skew splitting).
+    """
+    return F.broadcast(df) if is_bounded(df, max_rows) else df
