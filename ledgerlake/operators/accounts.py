@@ -148,3 +148,39 @@ def version_overlaps(accounts: DataFrame) -> DataFrame:
         F.col("b_data_actual_date").alias("second_start"),
         (F.datediff(end, start) + 1).cast("int").alias("overlap_days"),
     )
+
+
+def with_day_attributes(
+    facts: DataFrame,
+    accounts: DataFrame,
+    columns: tuple[str, ...],
+    sides: dict[str, str],
+    date_col: str = "oper_date",
+    require_valid: bool = True,
+) -> DataFrame:
+    """Attach version columns to facts that name accounts in one or more columns.
+
+    ``sides`` maps each account column of ``facts`` to the prefix of the
+    attached columns, so ``{"debet_account_rk": "debet_"}`` adds
+    ``debet_char_type``.  The version is resolved once per distinct
+    ``(day, account)`` pair, never per fact, and the facts are then joined on
+    that compound key: a hot account's facts spread over all its days instead
+    of meeting in one task.  Spark's adaptive execution turns the join into a
+    broadcast when the pair table proves small at run time.
+    """
+    pairs = None
+    for side in sides:
+        p = facts.select(F.col(date_col).alias("on_date"), F.col(side).alias("account_rk"))
+        pairs = p if pairs is None else pairs.unionByName(p)
+    attrs = version_as_of(pairs.distinct(), accounts, columns, require_valid=require_valid)
+    out = facts
+    for side, prefix in sides.items():
+        a = attrs.select(
+            F.col("on_date").alias("_on"),
+            F.col("account_rk").alias("_acct_key"),
+            *[F.col(c).alias(f"{prefix}{c}") for c in columns],
+        )
+        out = out.join(
+            a, (F.col(date_col) == F.col("_on")) & (F.col(side) == F.col("_acct_key")), "left"
+        ).drop("_on", "_acct_key")
+    return out
