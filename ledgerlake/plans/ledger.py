@@ -20,10 +20,22 @@ class Ledger:
     balances plans the turnover once and Spark reuses the exchange.
     """
 
-    def __init__(self, spark: SparkSession, root: str, params: LedgerParams = DEFAULT_PARAMS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        params: LedgerParams = DEFAULT_PARAMS,
+        tables=None,
+    ):
+        """Marts over the raw tables of folder ``root``, or over ``tables``.
+
+        ``tables`` is any object with ``postings``, ``balances``,
+        ``accounts``, ``rates`` and ``ledger`` DataFrames, such as the detail
+        layer of a warehouse.
+        """
         self.spark = spark
         self.params = params
-        self.tables = LedgerTables(spark, root)
+        self.tables = tables if tables is not None else LedgerTables(spark, root)
 
     @cached_property
     def turnover(self) -> DataFrame:
