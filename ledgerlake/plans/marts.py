@@ -93,9 +93,18 @@ def turnover_sums(postings: DataFrame, lo: dt.date | None = None, hi: dt.date |
         postings = postings.where(F.col("oper_date") >= F.lit(lo))
     if hi is not None:
         postings = postings.where(F.col("oper_date") <= F.lit(hi))
-    sums = posting_legs(postings).groupBy("on_date", "account_rk").agg(
+    return keep_positive(sum_legs(posting_legs(postings)))
+
+
+def sum_legs(legs: DataFrame) -> DataFrame:
+    """Credit and debit sums per account and day, 0 for a side without legs."""
+    return legs.groupBy("on_date", "account_rk").agg(
         sum_money("credit").alias("credit_amount"), sum_money("debit").alias("debet_amount")
     )
+
+
+def keep_positive(sums: DataFrame) -> DataFrame:
+    """Account-days on which at least one side sums above zero."""
     return sums.where((F.col("credit_amount") > 0) | (F.col("debet_amount") > 0))
 
 
@@ -112,7 +121,13 @@ def turnover_mart(
     where the rate is the highest valid on the day over the currencies the
     balance snapshot records for the account, or 1.
     """
-    sums = turnover_sums(postings, lo, hi)
+    return price_turnover(turnover_sums(postings, lo, hi), balances, rates, lo, hi)
+
+
+def price_turnover(
+    sums: DataFrame, balances: DataFrame, rates: DataFrame, lo: dt.date | None = None, hi: dt.date | None = None
+) -> DataFrame:
+    """Convert kept per-account daily sums to roubles at the account's rate of the day."""
     priced = with_account_rate(sums, balances, rate_calendar(rates, lo, hi))
     return priced.select(
         "on_date",

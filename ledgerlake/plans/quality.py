@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerlake.functions import MONEY, money
 from ledgerlake.plans.params import DEFAULT_PARAMS
@@ -136,3 +137,35 @@ def posting_quarantine(spark: SparkSession, root: str) -> DataFrame:
     t = LedgerTables(spark, root)
     classified = classify_postings(t.postings, t.accounts)
     return classified.where(F.col("reason").isNotNull()).select(*POSTING_VALUES, "source_file", "reason")
+
+
+def quarantine_postings(warehouse, postings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Write usable postings to the clean table and the rest, with reasons, to quarantine.
+
+    Both tables come from one classified plan, which is checkpointed first so
+    the postings are read and classified once for the two writes.  Returns
+    the stored quarantine table.
+    """
+    from ledgerlake.sources.schemas import POSTINGS, TableSpec
+
+    classified = classify_postings(postings, accounts).checkpoint()
+    clean_spec = TableSpec(name="ft_posting_f_clean", layer="ds", columns=POSTINGS.columns, write_mode="replace")
+    quarantine_spec = TableSpec(
+        name="ft_posting_f_quarantine",
+        layer="ds",
+        columns=(*POSTINGS.columns, ("reason", StringType())),
+        write_mode="replace",
+    )
+    warehouse.write(clean_spec, classified.where(F.col("reason").isNull()))
+    warehouse.write(quarantine_spec, classified.where(F.col("reason").isNotNull()))
+    warehouse.log("ds", "INFO", "ft_posting_f: quarantined postings written")
+    return warehouse.read(quarantine_spec)
+
+
+def posting_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    """Split the postings of ``root`` into clean and quarantined tables; return the quarantine."""
+    from ledgerlake.sources.warehouse import Warehouse
+
+    t = LedgerTables(spark, root)
+    stored = quarantine_postings(Warehouse.fresh(spark, "quarantine"), t.postings, t.accounts)
+    return stored.select(*POSTING_VALUES, "source_file", "reason")

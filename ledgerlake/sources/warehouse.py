@@ -40,6 +40,11 @@ def work_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def _typed(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The spec's columns in order, each cast to its declared type."""
+    return rows.select(*[F.col(n).cast(t).alias(n) for n, t in spec.columns])
+
+
 @dataclass
 class Warehouse:
     spark: SparkSession
@@ -100,14 +105,14 @@ class Warehouse:
         """Replace a table's content with ``rows`` as a new version."""
         versions = self._committed_versions(spec)
         nxt = (versions[-1] + 1) if versions else 1
-        writer = rows.select(*spec.column_names).write.mode("errorifexists")
+        writer = _typed(rows, spec).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.table_path(spec)}/v{nxt:06d}")
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add rows to an append-only table without rewriting earlier ones."""
-        rows.select(*spec.column_names).write.mode("append").parquet(self.table_path(spec))
+        _typed(rows, spec).write.mode("append").parquet(self.table_path(spec))
 
     def replace_range(self, spec: TableSpec, rows: DataFrame, date_col: str, lo, hi) -> None:
         """Make the rows dated in ``[lo, hi]`` exactly ``rows``; keep all other days.
