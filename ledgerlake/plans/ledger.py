@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.functions.dates import reporting_period
 from ledgerlake.plans import marts
 from ledgerlake.plans.params import DEFAULT_PARAMS, LedgerParams
 from ledgerlake.sources.tables import LedgerTables
@@ -66,8 +67,22 @@ class Ledger:
             self.turnover, self.opening, self.tables.accounts, p.period_start, p.period_end
         )
 
+    def balances_through(self, last_day: dt.date) -> DataFrame:
+        """Daily balances from the period start up to ``last_day`` only.
+
+        A balance depends only on earlier days, so a report of an early month
+        need not roll the rest of the year.
+        """
+        p = self.params
+        if last_day >= p.period_end:
+            return self.daily_balances
+        return marts.roll_daily_balances(
+            self.turnover, self.opening, self.tables.accounts, p.period_start, max(last_day, p.period_start)
+        )
+
     def trial_balance(self, report_dates: list[dt.date] | None = None, all_versions: bool = False) -> DataFrame:
         dates = report_dates or [self.params.report_date]
+        last_day = max(reporting_period(d)[1] for d in dates)
         return marts.build_trial_balance(
-            self.daily_balances, self.turnover, self.tables.accounts, self.tables.ledger, dates, all_versions
+            self.balances_through(last_day), self.turnover, self.tables.accounts, self.tables.ledger, dates, all_versions
         )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import (
+    clipped_days,
     MONEY,
     zero,
     convert,
@@ -180,37 +181,8 @@ def opening_balances_max_rate(balances: DataFrame, rates: DataFrame, opening_dat
 
 # --------------------------------------------------------------------------- daily balances
 
-
-def _valid_days_with_turnover(turnover: DataFrame, accounts: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
-    """Valid account-days of ``[lo, hi]`` with that day's type and turnover (NULL if none).
-
-    The spine and the turnover are both hash-partitioned by account and
-    merged by a union and an aggregate, which reuse that partitioning.
-    """
-    spine = account_day_spine(accounts, lo, hi, columns=("char_type",))
-    moves = (
-        turnover.where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
-        .select("account_rk", "on_date", *TURNOVER_COLUMNS[2:])
-        .repartition("account_rk")
-    )
-    none = F.lit(None).cast(MONEY)
-    tagged = spine.select(
-        "account_rk", "on_date", "char_type", *[none.alias(c) for c in TURNOVER_COLUMNS[2:]], F.lit(True).alias("_day")
-    ).unionByName(
-        moves.select(
-            "account_rk",
-            "on_date",
-            F.lit(None).cast("string").alias("char_type"),
-            *TURNOVER_COLUMNS[2:],
-            F.lit(False).alias("_day"),
-        )
-    )
-    merged = tagged.groupBy("account_rk", "on_date").agg(
-        F.max("char_type").alias("char_type"),
-        *[F.max(c).alias(c) for c in TURNOVER_COLUMNS[2:]],
-        F.max("_day").alias("_day"),
-    )
-    return merged.where(F.col("_day")).drop("_day")
+# Row kinds of the balance roll: opening rows, account-day rows and turnover rows.
+_OPENING, _DAY, _TURNOVER = 0, 1, 2
 
 
 def roll_daily_balances(
@@ -223,44 +195,110 @@ def roll_daily_balances(
     over a window partitioned by account; the window has at most one row per
     day, so a hot account costs no more than any other.  The rouble balance
     accumulates rouble turnover and is never revalued.
+
+    Plan: the three compact inputs (account versions as date intervals, the
+    day's turnover, the opening rows) are shuffled once by account, the
+    versions are expanded to days only after that shuffle, and a single sort
+    by (account, day, version start) serves both windows: one resolves each
+    day's type (latest valid version) and turnover, the other rolls the sum.
     """
-    days = _valid_days_with_turnover(turnover, accounts, lo, hi)
-    moves = days.select(
+    none_money = F.lit(None).cast(MONEY)
+    none_date = F.lit(None).cast("date")
+    amounts = ("debet_amount", "credit_amount", "debet_amount_rub", "credit_amount_rub")
+
+    def shaped(df, days, start, char_type, kind, values, balances):
+        return df.select(
+            "account_rk",
+            days.alias("_days"),
+            start.alias("_start"),
+            char_type.alias("char_type"),
+            F.lit(kind).alias("_kind"),
+            *[v.alias(a) for v, a in zip(values, amounts)],
+            *[b.alias(c) for b, c in zip(balances, ("balance_out", "balance_out_rub"))],
+        )
+
+    versions = shaped(
+        accounts.where(
+            (F.col("data_actual_date") <= F.lit(hi)) & (F.col("data_actual_end_date") >= F.lit(lo))
+        ),
+        clipped_days("data_actual_date", "data_actual_end_date", lo, hi),
+        F.col("data_actual_date"),
+        F.col("char_type"),
+        _DAY,
+        [none_money] * 4,
+        [none_money] * 2,
+    )
+    moves = shaped(
+        turnover.where(F.col("on_date").between(F.lit(lo), F.lit(hi))),
+        F.array("on_date"),
+        none_date,
+        F.lit(None).cast("string"),
+        _TURNOVER,
+        [F.col(a).cast(MONEY) for a in amounts],
+        [none_money] * 2,
+    )
+    opening_rows = shaped(
+        opening.where(F.col("on_date") < F.lit(lo)),
+        F.array("on_date"),
+        none_date,
+        F.lit(None).cast("string"),
+        _OPENING,
+        [none_money] * 4,
+        [F.col("balance_out").cast(MONEY), F.col("balance_out_rub").cast(MONEY)],
+    )
+    rows = (
+        versions.unionByName(moves)
+        .unionByName(opening_rows)
+        .repartition("account_rk")
+        .select("*", F.explode("_days").alias("on_date"))
+        .drop("_days")
+    )
+    same_day = Window.partitionBy("account_rk", "on_date").orderBy(F.desc_nulls_last("_start"), "_kind")
+    whole_day = same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    day = rows.select(
         "account_rk",
         "on_date",
-        signed_movement("char_type", F.coalesce("debet_amount", zero()), F.coalesce("credit_amount", zero())).alias(
-            "_delta"
-        ),
-        signed_movement(
-            "char_type", F.coalesce("debet_amount_rub", zero()), F.coalesce("credit_amount_rub", zero())
-        ).alias("_delta_rub"),
-        F.lit(None).cast(MONEY).alias("balance_out"),
-        F.lit(None).cast(MONEY).alias("balance_out_rub"),
-        F.lit(False).alias("_opening"),
+        "_kind",
+        "_start",
+        "balance_out",
+        "balance_out_rub",
+        F.row_number().over(same_day).alias("_pick"),
+        F.first("char_type", ignorenulls=True).over(whole_day).alias("char_type"),
+        *[F.max(a).over(whole_day).alias(a) for a in amounts],
     )
-    opening_rows = (
-        opening.where(F.col("on_date") < F.lit(lo))
-        .select(
-            "account_rk",
-            "on_date",
-            F.coalesce("balance_out", zero()).alias("_delta"),
-            F.coalesce("balance_out_rub", zero()).alias("_delta_rub"),
-            "balance_out",
-            "balance_out_rub",
-            F.lit(True).alias("_opening"),
+    is_day = (F.col("_kind") == _DAY) & (F.col("_pick") == 1)
+
+    def delta(debit: str, credit: str, opening_col: str) -> Column:
+        move = signed_movement("char_type", F.coalesce(debit, zero()), F.coalesce(credit, zero()))
+        return (
+            F.when(F.col("_kind") == _OPENING, F.coalesce(opening_col, zero()))
+            .when(is_day, move)
+            .otherwise(zero())
         )
-        .repartition("account_rk")
+
+    upto = (
+        Window.partitionBy("account_rk")
+        .orderBy("on_date", F.desc_nulls_last("_start"), "_kind")
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
-    rows = moves.unionByName(opening_rows)
-    upto = Window.partitionBy("account_rk").orderBy("on_date").rowsBetween(Window.unboundedPreceding, 0)
-    return rows.select(
+    rolled = day.select(
         "on_date",
         "account_rk",
-        F.when(F.col("_opening"), F.col("balance_out"))
-        .otherwise(F.sum("_delta").over(upto).cast(MONEY))
-        .alias("balance_out"),
-        F.when(F.col("_opening"), F.col("balance_out_rub"))
-        .otherwise(F.sum("_delta_rub").over(upto).cast(MONEY))
+        "_kind",
+        is_day.alias("_is_day"),
+        "balance_out",
+        "balance_out_rub",
+        F.sum(delta("debet_amount", "credit_amount", "balance_out")).over(upto).alias("_bal"),
+        F.sum(delta("debet_amount_rub", "credit_amount_rub", "balance_out_rub")).over(upto).alias("_bal_rub"),
+    )
+    return rolled.where(F.col("_is_day") | (F.col("_kind") == _OPENING)).select(
+        "on_date",
+        "account_rk",
+        F.when(F.col("_kind") == _OPENING, F.col("balance_out")).otherwise(F.col("_bal").cast(MONEY)).alias(
+            "balance_out"
+        ),
+        F.when(F.col("_kind") == _OPENING, F.col("balance_out_rub"))
+        .otherwise(F.col("_bal_rub").cast(MONEY))
         .alias("balance_out_rub"),
     )
 
