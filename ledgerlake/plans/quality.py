@@ -169,3 +169,38 @@ def posting_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     t = LedgerTables(spark, root)
     stored = quarantine_postings(Warehouse.fresh(spark, "quarantine"), t.postings, t.accounts)
     return stored.select(*POSTING_VALUES, "source_file", "reason")
+
+
+def rate_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive days of the year on which a currency has no valid rate.
+
+    Such days convert at 1, which is almost never right for a foreign
+    currency.  The rate calendar is a fixed-size table (currencies × days),
+    so the window per currency stays small at any ledger size.
+    """
+    from pyspark.sql import Window
+
+    from ledgerlake.operators.rates import daily_rate_grid
+
+    p = DEFAULT_PARAMS
+    missing = daily_rate_grid(LedgerTables(spark, root).rates, p.period_start, p.period_end).where(~F.col("has_rate"))
+    run = F.date_sub("on_date", F.row_number().over(Window.partitionBy("currency_rk").orderBy("on_date")))
+    return (
+        missing.select("currency_rk", "on_date", run.alias("_run"))
+        .groupBy("currency_rk", "_run")
+        .agg(F.min("on_date").alias("gap_start"), F.max("on_date").alias("gap_end"), F.count("*").alias("days"))
+        .select("currency_rk", "gap_start", "gap_end", "days")
+    )
+
+
+def missing_opening_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts valid on the opening date that the opening snapshot does not mention."""
+    from ledgerlake.operators.accounts import versions_valid_on
+    from ledgerlake.plans.marts import snapshot_as_loaded
+
+    t = LedgerTables(spark, root)
+    d = DEFAULT_PARAMS.opening_date
+    snapshot = snapshot_as_loaded(t.balances).where(F.col("on_date") == F.lit(d)).select("account_rk")
+    return versions_valid_on(t.accounts, d).join(snapshot, "account_rk", "left_anti").select(
+        "account_rk", "account_number", "char_type", "currency_code"
+    )
