@@ -60,7 +60,7 @@ def priced_pairs(balances: DataFrame, calendar: DataFrame) -> DataFrame:
     dropping them here shrinks every later join.
     """
     currencies = calendar.select("currency_rk").distinct()
-    return snapshot_currency_pairs(balances).join(F.broadcast(currencies), "currency_rk", "left_semi")
+    return snapshot_currency_pairs(balances).join(broadcast_if_bounded(currencies), "currency_rk", "left_semi")
 
 
 def with_account_rate(

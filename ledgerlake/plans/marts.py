@@ -153,7 +153,7 @@ def snapshot_as_loaded(balances: DataFrame) -> DataFrame:
 def opening_balances(balances: DataFrame, rates: DataFrame, opening_date: dt.date) -> DataFrame:
     """Snapshot rows of ``opening_date`` converted at their own currency's rate that day."""
     snap = snapshot_as_loaded(balances).where(F.col("on_date") == F.lit(opening_date))
-    day_rate = F.broadcast(rate_on(rate_calendar(rates, opening_date, opening_date), opening_date))
+    day_rate = broadcast_if_bounded(rate_on(rate_calendar(rates, opening_date, opening_date), opening_date))
     return snap.join(day_rate, "currency_rk", "left").select(
         "on_date",
         "account_rk",
@@ -167,7 +167,7 @@ def opening_balances_max_rate(balances: DataFrame, rates: DataFrame, opening_dat
     snap = snapshot_as_loaded(balances).where(F.col("on_date") == F.lit(opening_date))
     per_account = (
         snapshot_currency_pairs(balances)
-        .join(F.broadcast(max_rate_ever(rates)), "currency_rk")
+        .join(broadcast_if_bounded(max_rate_ever(rates)), "currency_rk")
         .groupBy("account_rk")
         .agg(F.max("rate").alias("rate"))
     )
