@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from ledgerlake.sources.schemas import LOG, TableSpec
 
 _VERSION = re.compile(r"^v(\d{6})$")
+_APPEND_LOCK = threading.Lock()
 
 
 def work_root(spark: SparkSession) -> str:
@@ -111,8 +113,13 @@ class Warehouse:
         writer.parquet(f"{self.table_path(spec)}/v{nxt:06d}")
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Add rows to an append-only table without rewriting earlier ones."""
-        _typed(rows, spec).write.mode("append").parquet(self.table_path(spec))
+        """Add rows to an append-only table without rewriting earlier ones.
+
+        Appends to one folder share the writer's temporary commit folder, so
+        appends from concurrent jobs of this application take turns.
+        """
+        with _APPEND_LOCK:
+            _typed(rows, spec).write.mode("append").parquet(self.table_path(spec))
 
     def replace_range(self, spec: TableSpec, rows: DataFrame, date_col: str, lo, hi) -> None:
         """Make the rows dated in ``[lo, hi]`` exactly ``rows``; keep all other days.
