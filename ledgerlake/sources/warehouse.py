@@ -121,6 +121,17 @@ class Warehouse:
         with _APPEND_LOCK:
             _typed(rows, spec).write.mode("append").parquet(self.table_path(spec))
 
+    def create_tables(self, specs) -> None:
+        """Create every table not yet present as an empty table of its schema."""
+        for spec in specs:
+            if self.exists(spec):
+                continue
+            empty = self.spark.createDataFrame([], spec.schema)
+            if spec.write_mode == "append":
+                self.append(spec, empty)
+            else:
+                self.write(spec, empty)
+
     def replace_range(self, spec: TableSpec, rows: DataFrame, date_col: str, lo, hi) -> None:
         """Make the rows dated in ``[lo, hi]`` exactly ``rows``; keep all other days.
 
