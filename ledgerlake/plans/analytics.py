@@ -417,3 +417,12 @@ def trial_balance_ledger1_rollup(spark: SparkSession, root: str) -> DataFrame:
     return report.groupBy(ledger1_of("ledger_account").alias("ledger1_account")).agg(
         F.count("*").alias("n_ledgers"), *[F.sum(c).cast(MONEY).alias(c) for c in totals]
     )
+
+
+def trial_balance_chapter_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Control totals of the report per chapter (balance and off-balance accounts)."""
+    report = Ledger(spark, root).trial_balance()
+    totals = ("balance_in_total", "turn_deb_total", "turn_cre_total", "balance_out_total")
+    return report.groupBy("chapter").agg(
+        F.count("*").alias("n_ledgers"), *[F.sum(c).cast(MONEY).alias(c) for c in totals]
+    )
