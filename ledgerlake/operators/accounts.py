@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import clipped_days
+from ledgerlake.operators.joins import lookup_join
 
 ACCOUNT_COLUMNS = (
     "account_rk",
@@ -163,16 +164,13 @@ def with_day_attributes(
     ``sides`` maps each account column of ``facts`` to the prefix of the
     attached columns, so ``{"debet_account_rk": "debet_"}`` adds
     ``debet_char_type``.  The version is resolved once per distinct
-    ``(day, account)`` pair, never per fact, and the facts are then joined on
-    that compound key: a hot account's facts spread over all its days instead
-    of meeting in one task.  Spark's adaptive execution turns the join into a
-    broadcast when the pair table proves small at run time.
+    ``(day, account)`` pair, never per fact, and the facts are joined back on
+    that compound key, which spreads a hot account over its days; a single
+    (day, account) key that still holds very many facts is matched by
+    broadcast (see :func:`lookup_join`).
     """
-    pairs = None
-    for side in sides:
-        p = facts.select(F.col(date_col).alias("on_date"), F.col(side).alias("account_rk"))
-        pairs = p if pairs is None else pairs.unionByName(p)
-    attrs = version_as_of(pairs.distinct(), accounts, columns, require_valid=require_valid)
+    counts = day_account_counts(facts, list(sides), date_col)
+    attrs = version_as_of(counts.select("on_date", "account_rk"), accounts, columns, require_valid=require_valid)
     out = facts
     for side, prefix in sides.items():
         a = attrs.select(
@@ -180,7 +178,19 @@ def with_day_attributes(
             F.col("account_rk").alias("_acct_key"),
             *[F.col(c).alias(f"{prefix}{c}") for c in columns],
         )
-        out = out.join(
-            a, (F.col(date_col) == F.col("_on")) & (F.col(side) == F.col("_acct_key")), "left"
-        ).drop("_on", "_acct_key")
+        out = lookup_join(
+            out,
+            a,
+            [(date_col, "_on"), (side, "_acct_key")],
+            counts.select(F.col("on_date").alias("_on"), F.col("account_rk").alias("_acct_key"), "_n"),
+        )
     return out
+
+
+def day_account_counts(facts: DataFrame, account_cols: list[str], date_col: str = "oper_date") -> DataFrame:
+    """``(on_date, account_rk, _n)``: facts naming each account on each day, over all given columns."""
+    legs = None
+    for side in account_cols:
+        p = facts.select(F.col(date_col).alias("on_date"), F.col(side).alias("account_rk"))
+        legs = p if legs is None else legs.unionByName(p)
+    return legs.groupBy("on_date", "account_rk").agg(F.count("*").alias("_n"))

@@ -28,3 +28,47 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     (sort-merge or shuffled hash, with adaptive skew splitting).
     """
     return F.broadcast(df) if is_bounded(df, max_rows) else df
+
+
+# A lookup key carrying at least this many facts is joined by broadcast
+# instead of through a shuffle partition of its own.
+HOT_KEY_ROWS = 1_000_000
+# At most this many hot keys are split off; every other key is joined by the
+# shuffle, which stays exact for all of them.
+HOT_KEYS = 10_000
+
+
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: list[tuple[str, str]],
+    key_counts: DataFrame,
+    hot_rows: int = HOT_KEY_ROWS,
+    max_hot_keys: int = HOT_KEYS,
+) -> DataFrame:
+    """Left-join facts to a lookup holding one row per key, safe against hot keys.
+
+    ``on`` pairs fact columns with lookup key columns; ``key_counts`` holds the
+    lookup key columns and ``_n``, the number of facts per key.  Keys with at
+    least ``hot_rows`` facts (the largest ``max_hot_keys`` of them, so the set
+    has a fixed bound) are matched through a broadcast of their lookup rows,
+    so no task receives a hot key's facts; all remaining facts take the
+    ordinary shuffle join.  Every fact is matched exactly once either way.
+    The lookup key columns are dropped from the result.
+    """
+    lookup_keys = [k for _, k in on]
+    cond = None
+    for f, k in on:
+        c = F.col(f) == F.col(k)
+        cond = c if cond is None else cond & c
+    hot = (
+        key_counts.where(F.col("_n") >= hot_rows)
+        .orderBy(F.desc("_n"))
+        .limit(max_hot_keys)
+        .select(*lookup_keys)
+    )
+    hot_lookup = lookup.join(F.broadcast(hot), lookup_keys, "left_semi").withColumn("_hot", F.lit(True))
+    tagged = facts.join(F.broadcast(hot_lookup), cond, "left")
+    from_hot = tagged.where(F.col("_hot").isNotNull()).drop("_hot")
+    cold = tagged.where(F.col("_hot").isNull()).select(*facts.columns).join(lookup, cond, "left")
+    return from_hot.unionByName(cold).drop(*lookup_keys)

@@ -17,7 +17,8 @@ from pyspark.sql.types import DecimalType
 from ledgerlake.functions import ACTIVE, MONEY, PASSIVE, is_local_currency, ledger1_of, ledger_of, money, zero
 from ledgerlake.functions.accounts import signed_movement
 from ledgerlake.functions.money import convert
-from ledgerlake.operators.accounts import version_as_of, with_day_attributes
+from ledgerlake.operators.accounts import day_account_counts, version_as_of, with_day_attributes
+from ledgerlake.operators.joins import lookup_join
 from ledgerlake.operators.rates import rate_calendar, with_account_rate
 from ledgerlake.plans.ledger import Ledger
 from ledgerlake.plans.params import DEFAULT_PARAMS
@@ -246,14 +247,15 @@ def ledger_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
         require_valid=False,
     )
     p = DEFAULT_PARAMS
-    debit_days = postings.select(
-        F.col("oper_date").alias("on_date"), F.col("debet_account_rk").alias("account_rk")
-    ).distinct()
-    day_rates = with_account_rate(debit_days, t.balances, rate_calendar(t.rates, p.period_start, p.period_end))
-    priced = placed.join(
+    debit_days = day_account_counts(postings, ["debet_account_rk"])
+    day_rates = with_account_rate(
+        debit_days.select("on_date", "account_rk"), t.balances, rate_calendar(t.rates, p.period_start, p.period_end)
+    )
+    priced = lookup_join(
+        placed,
         day_rates.select(F.col("on_date").alias("_on"), F.col("account_rk").alias("_acct"), "rate"),
-        (F.col("oper_date") == F.col("_on")) & (F.col("debet_account_rk") == F.col("_acct")),
-        "left",
+        [("oper_date", "_on"), ("debet_account_rk", "_acct")],
+        debit_days.select(F.col("on_date").alias("_on"), F.col("account_rk").alias("_acct"), "_n"),
     )
     return priced.groupBy(
         _month("oper_date").alias("month"),

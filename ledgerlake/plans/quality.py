@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgerlake.functions import MONEY, money
+from ledgerlake.operators.accounts import day_account_counts
+from ledgerlake.operators.joins import lookup_join
 from ledgerlake.plans.params import DEFAULT_PARAMS
 from ledgerlake.sources.tables import LedgerTables
 
@@ -82,22 +84,18 @@ def classify_postings(postings: DataFrame, accounts: DataFrame, lo=None, hi=None
 
     Account checks run on the distinct ``(day, account)`` pairs of the
     postings and are joined back on that compound key, so a hot account's
-    postings are spread over its days.
+    postings are spread over its days, and a hot pair is matched by
+    broadcast.
     """
     lo = lo or DEFAULT_PARAMS.period_start
     hi = hi or DEFAULT_PARAMS.period_end
-    pairs = (
-        postings.select(F.col("oper_date").alias("on_date"), F.col("debet_account_rk").alias("account_rk"))
-        .unionByName(
-            postings.select(F.col("oper_date").alias("on_date"), F.col("credit_account_rk").alias("account_rk"))
-        )
-        .distinct()
-    )
+    counts = day_account_counts(postings, ["debet_account_rk", "credit_account_rk"])
     versions = accounts.select(
         F.col("account_rk").alias("_acct"), F.col("data_actual_date").alias("_s"), F.col("data_actual_end_date").alias("_e")
     )
     status = (
-        pairs.join(versions, F.col("account_rk") == F.col("_acct"), "left")
+        counts.select("on_date", "account_rk")
+        .join(versions, F.col("account_rk") == F.col("_acct"), "left")
         .groupBy("on_date", "account_rk")
         .agg(
             F.max(F.col("_acct").isNotNull()).alias("known"),
@@ -105,23 +103,19 @@ def classify_postings(postings: DataFrame, accounts: DataFrame, lo=None, hi=None
         )
     )
 
-    def side(col: str, prefix: str) -> DataFrame:
-        return status.select(
-            F.col("on_date").alias(f"{prefix}_on"),
-            F.col("account_rk").alias(f"{prefix}_acct"),
+    def side(prefix: str):
+        names = {"on_date": f"{prefix}_on", "account_rk": f"{prefix}_acct"}
+        lookup = status.select(
+            *[F.col(k).alias(v) for k, v in names.items()],
             F.col("known").alias(f"{prefix}_known"),
             F.col("valid").alias(f"{prefix}_valid"),
         )
+        return lookup, counts.select(*[F.col(k).alias(v) for k, v in names.items()], "_n")
 
-    joined = postings.join(
-        side("debet_account_rk", "d"),
-        (F.col("oper_date") == F.col("d_on")) & (F.col("debet_account_rk") == F.col("d_acct")),
-        "left",
-    ).join(
-        side("credit_account_rk", "c"),
-        (F.col("oper_date") == F.col("c_on")) & (F.col("credit_account_rk") == F.col("c_acct")),
-        "left",
-    )
+    joined = postings
+    for col, prefix in (("debet_account_rk", "d"), ("credit_account_rk", "c")):
+        lookup, key_counts = side(prefix)
+        joined = lookup_join(joined, lookup, [("oper_date", f"{prefix}_on"), (col, f"{prefix}_acct")], key_counts)
     reason = (
         F.when(F.col("credit_amount").isNull() | F.col("debet_amount").isNull(), F.lit("null_amount"))
         .when(~F.col("oper_date").between(F.lit(lo), F.lit(hi)), F.lit("out_of_period"))

@@ -1,0 +1,21 @@
+"""The hot-key-safe lookup join equals a plain left join, hot keys or not."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from ledgerlake.operators.joins import lookup_join
+
+
+def test_lookup_join_with_hot_keys_equals_left_join(spark):
+    # Made-up facts: key 1 holds most rows, key 9 has no lookup row.
+    facts = spark.createDataFrame(
+        [(1, i) for i in range(300)] + [(2, i) for i in range(5)] + [(9, 0), (3, 1)], "k bigint, v bigint"
+    )
+    lookup = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "_k bigint, name string")
+    counts = facts.groupBy(F.col("k").alias("_k")).agg(F.count("*").alias("_n"))
+    plain = facts.join(lookup, F.col("k") == F.col("_k"), "left").drop("_k")
+    for hot_rows, max_keys in ((100, 10), (1, 1), (1, 10), (10**9, 10)):
+        got = lookup_join(facts, lookup, [("k", "_k")], counts, hot_rows=hot_rows, max_hot_keys=max_keys)
+        assert got.columns == plain.columns
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
