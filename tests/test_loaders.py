@@ -117,3 +117,25 @@ def test_report_text_round_trip_is_exact(spark):
     assert first.balance_in_rub == "0.00000000" and "E" not in first.turn_deb_rub
     back = typed_from_text(text, schemas.REPORT).first()
     assert tuple(back) == tuple(df.first())
+
+
+def test_csv_extract_loads_by_header_name(spark, tmp_path):
+    folder = tmp_path / "ledger_csv"
+    folder.mkdir()
+    # Made up for the test: a chart extract with columns out of order, a name
+    # with a comma and trailing spaces, and one byte that is not UTF-8.
+    header = "LEDGER_ACCOUNT;chapter;ledger_account_name;start_date;characteristic;end_date\n"
+    body = '30102;А;"Корреспондентские счета, в банках  ";2024-01-01;А;\n40817;А;Счета физ\xfflиц;2024-01-01;П;2050-12-31\n'
+    (folder / "md_ledger_account_s.csv").write_bytes(
+        header.encode() + body.encode("utf-8").replace("\xff".encode("utf-8"), b"\xff")
+    )
+    text = read_text_table(spark, str(folder))
+    warehouse = Warehouse.fresh(spark, "test-csv-load")
+    outcome = load_table(warehouse, schemas.LEDGER, text)
+    assert outcome.status == SUCCESS and outcome.row_count == 2
+    rows = {r.ledger_account: r for r in warehouse.read(schemas.LEDGER).collect()}
+    assert rows[30102].ledger_account_name == "Корреспондентские счета, в банках  "
+    assert rows[30102].end_date is None and rows[40817].end_date == dt.date(2050, 12, 31)
+    assert "�" in rows[40817].ledger_account_name
+    assert rows[40817].is_resident is None and rows[40817].is_correct is None
+    assert len(warehouse.read(schemas.LEDGER).columns) == 28
