@@ -32,9 +32,12 @@ _APPEND_LOCK = threading.Lock()
 
 def work_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a temporary one only in local mode."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
+    context_dir = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not context_dir:
+        spark.sparkContext.setCheckpointDir(configured)
+    if configured or context_dir:
+        return (configured or context_dir).rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
     folder = tempfile.mkdtemp(prefix="ledgerlake-")
