@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import MONEY
 from ledgerlake.plans import marts
+from ledgerlake.sources.extracts import EXTRACT_SEPARATOR
 from ledgerlake.sources.schemas import POSTINGS
 from ledgerlake.sources.warehouse import Warehouse
 
@@ -24,13 +25,38 @@ LATE_AFTER_DAYS = 1
 BATCH_COLUMN = "batch_id"
 
 
-def posting_stream(spark: SparkSession, arrivals: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Stream the posting files of ``arrivals``, oldest first, a few files per micro-batch."""
-    return (
-        spark.readStream.schema(POSTINGS.schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", False)
-        .parquet(arrivals)
+# Columns of a posting extract file, in the order of its header line.
+EXTRACT_COLUMNS = ("oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount")
+
+
+def posting_stream(
+    spark: SparkSession, arrivals: str, files_per_batch: int = FILES_PER_BATCH, fmt: str = "parquet"
+) -> DataFrame:
+    """Stream the posting files of ``arrivals``, oldest first, a few files per micro-batch.
+
+    ``fmt="parquet"`` reads files that carry all posting columns.
+    ``fmt="csv"`` reads the delivered extract files: semicolon-separated text
+    with a header of the five posting columns; ``source_file`` is the file's
+    name and ``loaded_at`` its arrival (modification) time.  The header must
+    name the expected columns in order, or the stream fails instead of
+    binding values to the wrong columns.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("latestFirst", False)
+    if fmt == "parquet":
+        return reader.schema(POSTINGS.schema).parquet(arrivals)
+    if fmt != "csv":
+        raise ValueError(f"unsupported extract format: {fmt}")
+    text = (
+        reader.schema(", ".join(f"{c} string" for c in EXTRACT_COLUMNS))
+        .option("header", True)
+        .option("sep", EXTRACT_SEPARATOR)
+        .option("enforceSchema", False)
+        .csv(arrivals)
+    )
+    return text.select(
+        *[F.trim(F.col(c)).try_cast(POSTINGS.type_of(c)).alias(c) for c in EXTRACT_COLUMNS],
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
     )
 
 
@@ -72,7 +98,9 @@ STREAM_POSTING_COLUMNS = (
 )
 
 
-def ingest_arrivals(spark: SparkSession, arrivals: str, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH) -> None:
+def ingest_arrivals(
+    spark: SparkSession, arrivals: str, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH, fmt: str = "parquet"
+) -> None:
     """Append every posting file that arrived since the last run to the detail table.
 
     Each file is applied exactly once: the file source remembers the files it
@@ -86,7 +114,7 @@ def ingest_arrivals(spark: SparkSession, arrivals: str, warehouse: Warehouse, fi
         files = [r[0] for r in batch.select("source_file").distinct().collect()]
         warehouse.log_many("ds", [("INFO", f"{POSTINGS.name}: applied {f}") for f in sorted(files)])
 
-    _run_to_end(posting_stream(spark, arrivals, files_per_batch), apply, warehouse.root + "/streams/ingest")
+    _run_to_end(posting_stream(spark, arrivals, files_per_batch, fmt), apply, warehouse.root + "/streams/ingest")
 
 
 def ingested_postings(warehouse: Warehouse) -> DataFrame:
@@ -98,7 +126,9 @@ def ingested_postings(warehouse: Warehouse) -> DataFrame:
 # --------------------------------------------------------------------------- streaming turnover
 
 
-def update_turnover(spark: SparkSession, arrivals: str, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH) -> None:
+def update_turnover(
+    spark: SparkSession, arrivals: str, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH, fmt: str = "parquet"
+) -> None:
     """Fold newly arrived postings into running per-account daily sums.
 
     A stateful streaming aggregate keeps the sums of every (day, account);
@@ -106,7 +136,7 @@ def update_turnover(spark: SparkSession, arrivals: str, warehouse: Warehouse, fi
     that day.  Each micro-batch appends the sums it changed, tagged with
     the batch number; the latest tag of a key is its current value.
     """
-    sums = marts.sum_legs(marts.posting_legs(posting_stream(spark, arrivals, files_per_batch)))
+    sums = marts.sum_legs(marts.posting_legs(posting_stream(spark, arrivals, files_per_batch, fmt)))
     target = warehouse.root + "/dm/turnover_sums"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -133,9 +163,11 @@ def current_turnover(warehouse: Warehouse, balances: DataFrame, rates: DataFrame
 # --------------------------------------------------------------------------- late arrivals
 
 
-def watch_late_arrivals(spark: SparkSession, arrivals: str, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH) -> None:
+def watch_late_arrivals(
+    spark: SparkSession, arrivals: str, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH, fmt: str = "parquet"
+) -> None:
     """Keep per-file counts of postings dated more than a day before they arrived."""
-    stream = posting_stream(spark, arrivals, files_per_batch)
+    stream = posting_stream(spark, arrivals, files_per_batch, fmt)
     lag = F.datediff(F.to_date("loaded_at"), F.col("oper_date"))
     late = stream.where(lag > LATE_AFTER_DAYS).groupBy("source_file").agg(
         F.count("*").alias("late_rows"),

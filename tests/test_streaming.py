@@ -58,3 +58,27 @@ def test_streaming_turnover_equals_batch(spark):
     postings = spark.createDataFrame([*data["postings"], late], "oper_date date, credit_account_rk bigint, debet_account_rk bigint, credit_amount double, debet_amount double, source_file string, loaded_at timestamp_ntz")
     expected = sorted(map(tuple, marts.turnover_mart(postings, balances, rates).collect()), key=repr)
     assert got == expected
+
+
+def test_csv_extracts_stream_with_file_names(spark, tmp_path):
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    # Made-up extract files: a NULL amount, a negative amount and a repeated row.
+    files = {
+        "ft_posting_f_20240102.csv": "2024-01-01;1001;2002;10.5;10.5\n2024-01-01;1001;2002;10.5;10.5\n2024-01-01;3;3;;-4\n",
+        "ft_posting_f_20240103.csv": "2024-01-02;2002;1001;7;7.25\n",
+    }
+    header = "oper_date;credit_account_rk;debet_account_rk;credit_amount;debet_amount\n"
+    warehouse = Warehouse.fresh(spark, "test-csv-stream")
+    for name, body in files.items():
+        (arrivals / name).write_text(header + body, encoding="utf-8")
+        streams.ingest_arrivals(spark, str(arrivals), warehouse, files_per_batch=1, fmt="csv")
+    got = sorted(map(tuple, streams.ingested_postings(warehouse).collect()), key=repr)
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    expected = [
+        (d1, 1001, 2002, 10.5, 10.5, "ft_posting_f_20240102.csv"),
+        (d1, 1001, 2002, 10.5, 10.5, "ft_posting_f_20240102.csv"),
+        (d1, 3, 3, None, -4.0, "ft_posting_f_20240102.csv"),
+        (d2, 2002, 1001, 7.0, 7.25, "ft_posting_f_20240103.csv"),
+    ]
+    assert got == sorted(expected, key=repr)
