@@ -61,9 +61,9 @@ class Ledger:
         )
 
     @cached_property
-    def reference_balances(self) -> DataFrame:
+    def legacy_balances(self) -> DataFrame:
         p = self.params
-        return marts.roll_reference_balances(
+        return marts.roll_legacy_balances(
             self.turnover, self.opening, self.tables.accounts, p.period_start, p.period_end
         )
 

@@ -303,7 +303,7 @@ def roll_daily_balances(
     )
 
 
-def roll_reference_balances(
+def roll_legacy_balances(
     turnover: DataFrame, opening: DataFrame, accounts: DataFrame, lo: dt.date, hi: dt.date
 ) -> DataFrame:
     """Daily balances under the legacy rule: one turnover row applied on every day.

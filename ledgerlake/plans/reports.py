@@ -33,7 +33,7 @@ def daily_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_balance_reference_mode(spark: SparkSession, root: str) -> DataFrame:
     """Daily balances under the legacy rule of one turnover row applied every day."""
-    return Ledger(spark, root).reference_balances
+    return Ledger(spark, root).legacy_balances
 
 
 def trial_balance(spark: SparkSession, root: str) -> DataFrame:

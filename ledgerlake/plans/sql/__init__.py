@@ -19,7 +19,7 @@ def available() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     """The SQL text of ``name``, with placeholders expanded."""
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return _PLACEHOLDER.sub(lambda m: "\n" + reference_sql(m.group(1)) + "\n", text)
+    return _PLACEHOLDER.sub(lambda m: "\n" + query_sql(m.group(1)) + "\n", text)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerlake.plans import reports
-from ledgerlake.plans.sql import reference_sql
+from ledgerlake.plans.sql import query_sql
 from tests.compare import assert_same
 
 MARTS = [
@@ -20,4 +20,4 @@ MARTS = [
 @pytest.mark.parametrize("name", MARTS)
 def test_mart_matches_sql(spark, sf001, name):
     df = getattr(reports, name)(spark, sf001)
-    assert_same(df, reference_sql(name), sf001)
+    assert_same(df, query_sql(name), sf001)
