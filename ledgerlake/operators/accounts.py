@@ -171,6 +171,7 @@ def with_day_attributes(
     """
     counts = day_account_counts(facts, list(sides), date_col)
     attrs = version_as_of(counts.select("on_date", "account_rk"), accounts, columns, require_valid=require_valid)
+    key_counts = counts.select(F.col("on_date").alias("_on"), F.col("account_rk").alias("_acct_key"), "_n")
     out = facts
     for side, prefix in sides.items():
         a = attrs.select(
@@ -178,12 +179,7 @@ def with_day_attributes(
             F.col("account_rk").alias("_acct_key"),
             *[F.col(c).alias(f"{prefix}{c}") for c in columns],
         )
-        out = lookup_join(
-            out,
-            a,
-            [(date_col, "_on"), (side, "_acct_key")],
-            counts.select(F.col("on_date").alias("_on"), F.col("account_rk").alias("_acct_key"), "_n"),
-        )
+        out = lookup_join(out, a, [(date_col, "_on"), (side, "_acct_key")], key_counts)
     return out
 
 

@@ -30,11 +30,11 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(df) if is_bounded(df, max_rows) else df
 
 
-# A lookup key carrying at least this many facts is joined by broadcast
-# instead of through a shuffle partition of its own.
+# A lookup key carrying at least this many facts is spread over several join
+# partitions, one per this many facts.
 HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are split off; every other key is joined by the
-# shuffle, which stays exact for all of them.
+# At most this many of the largest keys are spread; every other key joins in
+# a single partition, which is exact for all of them.
 HOT_KEYS = 10_000
 
 
@@ -49,26 +49,41 @@ def lookup_join(
     """Left-join facts to a lookup holding one row per key, safe against hot keys.
 
     ``on`` pairs fact columns with lookup key columns; ``key_counts`` holds the
-    lookup key columns and ``_n``, the number of facts per key.  Keys with at
-    least ``hot_rows`` facts (the largest ``max_hot_keys`` of them, so the set
-    has a fixed bound) are matched through a broadcast of their lookup rows,
-    so no task receives a hot key's facts; all remaining facts take the
-    ordinary shuffle join.  Every fact is matched exactly once either way.
-    The lookup key columns are dropped from the result.
+    lookup key columns and ``_n``, the number of facts per key.  A key with at
+    least ``hot_rows`` facts (among the ``max_hot_keys`` largest, so the hot
+    set has a fixed bound and is broadcast) is salted: each of its facts gets
+    one of ``ceil(_n / hot_rows)`` buckets and its lookup row is repeated once
+    per bucket, so its facts spread over that many join partitions.  Other
+    keys keep bucket 0.  The facts are read once and shuffled once; every fact
+    meets exactly one copy of its lookup row.  The lookup key columns are
+    dropped from the result.
     """
     lookup_keys = [k for _, k in on]
-    cond = None
-    for f, k in on:
-        c = F.col(f) == F.col(k)
-        cond = c if cond is None else cond & c
     hot = (
         key_counts.where(F.col("_n") >= hot_rows)
         .orderBy(F.desc("_n"))
         .limit(max_hot_keys)
-        .select(*lookup_keys)
+        .select(*lookup_keys, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_buckets"))
     )
-    hot_lookup = lookup.join(F.broadcast(hot), lookup_keys, "left_semi").withColumn("_hot", F.lit(True))
-    tagged = facts.join(F.broadcast(hot_lookup), cond, "left")
-    from_hot = tagged.where(F.col("_hot").isNotNull()).drop("_hot")
-    cold = tagged.where(F.col("_hot").isNull()).select(*facts.columns).join(lookup, cond, "left")
-    return from_hot.unionByName(cold).drop(*lookup_keys)
+    # Both sides join the identical broadcast, so Spark computes it once.
+    mark = None
+    for f, k in on:
+        c = F.col(f) == F.col(k)
+        mark = c if mark is None else mark & c
+    marked = facts.join(F.broadcast(hot), mark, "left")
+    bucket = F.when(
+        F.col("_buckets").isNotNull(),
+        F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_buckets").cast("long")),
+    ).otherwise(F.lit(0).cast("long"))
+    salted_facts = marked.select(*facts.columns, bucket.alias("_salt_f"))
+
+    copies = F.when(
+        F.col("_buckets").isNotNull(), F.sequence(F.lit(0).cast("long"), (F.col("_buckets") - 1).cast("long"))
+    ).otherwise(F.array(F.lit(0).cast("long")))
+    salted_lookup = lookup.join(F.broadcast(hot), lookup_keys, "left").select(
+        *lookup.columns, F.explode(copies).alias("_salt_l")
+    )
+    cond = F.col("_salt_f") == F.col("_salt_l")
+    for f, k in on:
+        cond = cond & (F.col(f) == F.col(k))
+    return salted_facts.join(salted_lookup, cond, "left").drop(*lookup_keys, "_salt_f", "_salt_l")

@@ -103,19 +103,16 @@ def classify_postings(postings: DataFrame, accounts: DataFrame, lo=None, hi=None
         )
     )
 
-    def side(prefix: str):
-        names = {"on_date": f"{prefix}_on", "account_rk": f"{prefix}_acct"}
+    key_counts = counts.select(F.col("on_date").alias("_on"), F.col("account_rk").alias("_acct"), "_n")
+    joined = postings
+    for col, prefix in (("debet_account_rk", "d"), ("credit_account_rk", "c")):
         lookup = status.select(
-            *[F.col(k).alias(v) for k, v in names.items()],
+            F.col("on_date").alias("_on"),
+            F.col("account_rk").alias("_acct"),
             F.col("known").alias(f"{prefix}_known"),
             F.col("valid").alias(f"{prefix}_valid"),
         )
-        return lookup, counts.select(*[F.col(k).alias(v) for k, v in names.items()], "_n")
-
-    joined = postings
-    for col, prefix in (("debet_account_rk", "d"), ("credit_account_rk", "c")):
-        lookup, key_counts = side(prefix)
-        joined = lookup_join(joined, lookup, [("oper_date", f"{prefix}_on"), (col, f"{prefix}_acct")], key_counts)
+        joined = lookup_join(joined, lookup, [("oper_date", "_on"), (col, "_acct")], key_counts)
     reason = (
         F.when(F.col("credit_amount").isNull() | F.col("debet_amount").isNull(), F.lit("null_amount"))
         .when(~F.col("oper_date").between(F.lit(lo), F.lit(hi)), F.lit("out_of_period"))
