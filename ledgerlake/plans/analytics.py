@@ -373,10 +373,10 @@ def revaluation_difference(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """The later snapshot's balances against the computed balances of that day."""
-    from ledgerlake.plans.marts import snapshot_as_loaded
+    from ledgerlake.plans.marts import snapshot_rows
 
     ledger = Ledger(spark, root)
-    snap = snapshot_as_loaded(ledger.tables.balances).where(F.col("on_date") == F.lit(RECONCILE_DATE))
+    snap = snapshot_rows(ledger.tables.balances).where(F.col("on_date") == F.lit(RECONCILE_DATE))
     computed = ledger.daily_balances.where(F.col("on_date") == F.lit(RECONCILE_DATE)).select(
         "account_rk", F.col("balance_out").alias("computed_balance")
     )

@@ -143,13 +143,33 @@ def price_turnover(
 # --------------------------------------------------------------------------- opening balances
 
 
-def snapshot_as_loaded(balances: DataFrame) -> DataFrame:
+def snapshot_rows(balances: DataFrame) -> DataFrame:
     """The balance snapshot with its text dates parsed and exact repeats removed."""
     return balances.select(
         parse_date_text("on_date").alias("on_date"), "account_rk", "currency_rk", "balance_out"
     ).distinct()
 
 
+def snapshot_as_loaded(balances: DataFrame) -> DataFrame:
+    """The snapshot as the balance load leaves an empty detail table.
+
+    The load accepts the extract only when every date parses, the key
+    columns are filled and no two different rows share (on_date,
+    account_rk); otherwise it is rejected and the table stays empty.  The
+    check is part of the plan: the defects are reduced to at most one
+    marker row, which is broadcast to an anti-join, so no action runs
+    before the result is asked for.
+    """
+    rows = snapshot_rows(balances)
+    conflicts = rows.groupBy("on_date", "account_rk").count().where(F.col("count") > 1).select(F.lit(1).alias("_k"))
+    text = F.col("on_date").cast("string")
+    defects = balances.where(
+        F.col("account_rk").isNull() | text.isNull() | parse_date_text(text).isNull()
+    ).select(F.lit(1).alias("_k"))
+    rejected = conflicts.unionByName(defects).limit(1)
+    return rows.withColumn("_k", F.lit(1)).join(F.broadcast(rejected), "_k", "left_anti").drop("_k")
+
+
 def opening_balances(balances: DataFrame, rates: DataFrame, opening_date: dt.date) -> DataFrame:
     """Snapshot rows of ``opening_date`` converted at their own currency's rate that day."""
     snap = snapshot_as_loaded(balances).where(F.col("on_date") == F.lit(opening_date))

@@ -187,11 +187,11 @@ def rate_gaps(spark: SparkSession, root: str) -> DataFrame:
 def missing_opening_balances(spark: SparkSession, root: str) -> DataFrame:
     """Accounts valid on the opening date that the opening snapshot does not mention."""
     from ledgerlake.operators.accounts import versions_valid_on
-    from ledgerlake.plans.marts import snapshot_as_loaded
+    from ledgerlake.plans.marts import snapshot_rows
 
     t = LedgerTables(spark, root)
     d = DEFAULT_PARAMS.opening_date
-    snapshot = snapshot_as_loaded(t.balances).where(F.col("on_date") == F.lit(d)).select("account_rk")
+    snapshot = snapshot_rows(t.balances).where(F.col("on_date") == F.lit(d)).select("account_rk")
     return versions_valid_on(t.accounts, d).join(snapshot, "account_rk", "left_anti").select(
         "account_rk", "account_number", "char_type", "currency_code"
     )

@@ -1,10 +1,16 @@
 -- Opening snapshot (2023-12-31, either text format, repeats removed) at the
 -- highest rate of the row's own currency valid that day, 1 when none.
-WITH snap AS (
-    SELECT DISTINCT
-           COALESCE(TRY_STRPTIME(TRIM(on_date), '%d.%m.%Y'), TRY_STRPTIME(TRIM(on_date), '%Y-%m-%d'))::DATE AS on_date,
-           account_rk, currency_rk, balance_out
+WITH raw AS (
+    SELECT COALESCE(TRY_STRPTIME(TRIM(on_date), '%d.%m.%Y'), TRY_STRPTIME(TRIM(on_date), '%Y-%m-%d'))::DATE AS on_date,
+           on_date AS on_text, account_rk, currency_rk, balance_out
     FROM ft_balance_f
+), snap_all AS (
+    SELECT DISTINCT on_date, account_rk, currency_rk, balance_out FROM raw
+), snap AS (
+    -- The load rejects the whole snapshot on a conflicting key or an unreadable date.
+    SELECT * FROM snap_all
+    WHERE NOT EXISTS (SELECT 1 FROM snap_all GROUP BY on_date, account_rk HAVING COUNT(*) > 1)
+      AND NOT EXISTS (SELECT 1 FROM raw WHERE account_rk IS NULL OR on_date IS NULL)
 ), r AS (
     SELECT currency_rk, MAX(CAST(CAST(reduced_cource AS VARCHAR) AS DECIMAL(14,8))) AS rate
     FROM md_exchange_rate_d

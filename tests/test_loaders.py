@@ -139,3 +139,14 @@ def test_csv_extract_loads_by_header_name(spark, tmp_path):
     assert "�" in rows[40817].ledger_account_name
     assert rows[40817].is_resident is None and rows[40817].is_correct is None
     assert len(warehouse.read(schemas.LEDGER).columns) == 28
+
+
+def test_snapshot_as_loaded_follows_the_load_rules(spark):
+    from ledgerlake.plans.marts import snapshot_as_loaded
+
+    schema = "on_date string, account_rk bigint, currency_rk bigint, balance_out double"
+    clean = [("31.12.2023", 7, 101, 1.0), ("2023-12-31", 7, 101, 1.0), ("31.12.2023", 8, None, None)]
+    assert snapshot_as_loaded(spark.createDataFrame(clean, schema)).count() == 2
+    # Made up for the test: one account and day with two different balances, then an unreadable date.
+    for bad in (("2023-12-31", 7, 101, 2.0), ("2023/12/31", 9, 101, 1.0)):
+        assert snapshot_as_loaded(spark.createDataFrame([*clean, bad], schema)).count() == 0
