@@ -156,9 +156,8 @@ def snapshot_as_loaded(balances: DataFrame) -> DataFrame:
     The load accepts the extract only when every date parses, the key
     columns are filled and no two different rows share (on_date,
     account_rk); otherwise it is rejected and the table stays empty.  The
-    check is part of the plan: the defects are reduced to at most one
-    marker row, which is broadcast to an anti-join, so no action runs
-    before the result is asked for.
+    check is part of the plan, an uncorrelated ``NOT EXISTS`` that Spark
+    evaluates once, so no action runs before the result is asked for.
     """
     rows = snapshot_rows(balances)
     conflicts = rows.groupBy("on_date", "account_rk").count().where(F.col("count") > 1).select(F.lit(1).alias("_k"))
@@ -166,8 +165,8 @@ def snapshot_as_loaded(balances: DataFrame) -> DataFrame:
     defects = balances.where(
         F.col("account_rk").isNull() | text.isNull() | parse_date_text(text).isNull()
     ).select(F.lit(1).alias("_k"))
-    rejected = conflicts.unionByName(defects).limit(1)
-    return rows.withColumn("_k", F.lit(1)).join(F.broadcast(rejected), "_k", "left_anti").drop("_k")
+    rejected = conflicts.unionByName(defects)
+    return rows.where(~rejected.exists())
 
 
 def opening_balances(balances: DataFrame, rates: DataFrame, opening_date: dt.date) -> DataFrame:
