@@ -82,3 +82,28 @@ def test_csv_extracts_stream_with_file_names(spark, tmp_path):
         (d2, 2002, 1001, 7.0, 7.25, "ft_posting_f_20240103.csv"),
     ]
     assert got == sorted(expected, key=repr)
+
+
+def test_late_arrival_alerts_match_a_direct_count(spark):
+    data = random_ledger(13, days=12)
+    # Made up for the test: rows delivered well after their business day.
+    late = [
+        (data["lo"], 1000, 1001, 5.0, 5.0, "ft_posting_f_20240301.csv", dt.datetime(2024, 3, 1, 2)),
+        (data["lo"] + dt.timedelta(days=3), 1002, 1003, 6.0, 6.0, "ft_posting_f_20240301.csv", dt.datetime(2024, 3, 1, 3)),
+        (dt.date(2024, 2, 28), 1002, 1003, 6.0, 6.0, "ft_posting_f_20240301.csv", dt.datetime(2024, 3, 1, 4)),
+    ]
+    rows = [*data["postings"], *late]
+    warehouse = Warehouse.fresh(spark, "test-late")
+    folder = warehouse.scratch_path("arrivals")
+    first, second = _waves({"postings": rows})
+    for wave in (first, second):
+        _arrive(spark, folder, wave)
+        streams.watch_late_arrivals(spark, folder, warehouse, files_per_batch=2)
+    expected = {}
+    for day, *_, source, loaded in rows:
+        lag = (loaded.date() - day).days
+        if lag > 1:
+            n, worst, earliest = expected.get(source, (0, lag, day))
+            expected[source] = (n + 1, max(worst, lag), min(earliest, day))
+    got = {r.source_file: (r.late_rows, r.max_lag_days, r.earliest_oper_date) for r in streams.late_arrival_report(warehouse).collect()}
+    assert got == expected and "ft_posting_f_20240301.csv" in got
