@@ -29,7 +29,6 @@ from ledgerlake.functions import (
     signed_movement,
     sum_money,
 )
-from ledgerlake.operators.accounts import account_day_spine
 from ledgerlake.operators.joins import broadcast_if_bounded
 from ledgerlake.operators.ledger import latest_chart_version, ledger_characteristic, ledger_text
 from ledgerlake.operators.rates import (
@@ -204,26 +203,23 @@ def opening_balances_max_rate(balances: DataFrame, rates: DataFrame, opening_dat
 _OPENING, _DAY, _TURNOVER = 0, 1, 2
 
 
-def roll_daily_balances(
-    turnover: DataFrame, opening: DataFrame, accounts: DataFrame, lo: dt.date, hi: dt.date
-) -> DataFrame:
-    """Closing balance of every valid account on every day of ``[lo, hi]``, plus the opening rows.
+_AMOUNTS = ("debet_amount", "credit_amount", "debet_amount_rub", "credit_amount_rub")
 
-    ``balance(d) = balance(previous row) + signed movement(d)``, starting from
-    the opening balance (NULL counts as 0).  The recursion is a running sum
-    over a window partitioned by account; the window has at most one row per
-    day, so a hot account costs no more than any other.  The rouble balance
-    accumulates rouble turnover and is never revalued.
 
-    Plan: the three compact inputs (account versions as date intervals, the
-    day's turnover, the opening rows) are shuffled once by account, the
-    versions are expanded to days only after that shuffle, and a single sort
-    by (account, day, version start) serves both windows: one resolves each
-    day's type (latest valid version) and turnover, the other rolls the sum.
+def _account_day_rows(turnover: DataFrame, opening: DataFrame, accounts: DataFrame, lo: dt.date, hi: dt.date):
+    """Account versions, turnover and opening rows of ``[lo, hi]`` on one sorted account partitioning.
+
+    The three compact inputs (versions as date intervals, the day's
+    turnover, the opening rows) are shuffled once by account; versions are
+    expanded to days only after that shuffle.  Every row carries its day's
+    type (from the valid version with the latest start) and turnover, and
+    ``_pick`` is 1 on the one version row that stands for the account-day.
+    Returns the rows and the ordering shared by all windows over them, so a
+    single sort serves every window.
     """
     none_money = F.lit(None).cast(MONEY)
     none_date = F.lit(None).cast("date")
-    amounts = ("debet_amount", "credit_amount", "debet_amount_rub", "credit_amount_rub")
+    amounts = _AMOUNTS
 
     def shaped(df, days, start, char_type, kind, values, balances):
         return df.select(
@@ -285,6 +281,28 @@ def roll_daily_balances(
         F.first("char_type", ignorenulls=True).over(whole_day).alias("char_type"),
         *[F.max(a).over(whole_day).alias(a) for a in amounts],
     )
+    order = Window.partitionBy("account_rk").orderBy("on_date", F.desc_nulls_last("_start"), "_kind")
+    return day, order
+
+
+def roll_daily_balances(
+    turnover: DataFrame, opening: DataFrame, accounts: DataFrame, lo: dt.date, hi: dt.date
+) -> DataFrame:
+    """Closing balance of every valid account on every day of ``[lo, hi]``, plus the opening rows.
+
+    ``balance(d) = balance(previous row) + signed movement(d)``, starting from
+    the opening balance (NULL counts as 0).  The recursion is a running sum
+    over a window partitioned by account; the window has at most one row per
+    day, so a hot account costs no more than any other.  The rouble balance
+    accumulates rouble turnover and is never revalued.
+
+    Plan: the three compact inputs (account versions as date intervals, the
+    day's turnover, the opening rows) are shuffled once by account, the
+    versions are expanded to days only after that shuffle, and a single sort
+    by (account, day, version start) serves both windows: one resolves each
+    day's type (latest valid version) and turnover, the other rolls the sum.
+    """
+    day, order = _account_day_rows(turnover, opening, accounts, lo, hi)
     is_day = (F.col("_kind") == _DAY) & (F.col("_pick") == 1)
 
     def delta(debit: str, credit: str, opening_col: str) -> Column:
@@ -295,11 +313,7 @@ def roll_daily_balances(
             .otherwise(zero())
         )
 
-    upto = (
-        Window.partitionBy("account_rk")
-        .orderBy("on_date", F.desc_nulls_last("_start"), "_kind")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
     rolled = day.select(
         "on_date",
         "account_rk",
@@ -331,55 +345,74 @@ def roll_legacy_balances(
     period, signed by the type valid on each day.  On the k-th day of a run
     of consecutive valid days the balance is ``p + δ1 + … + δk`` when the day
     before the run is the opening row with balance p, else ``δ2 + … + δk``;
-    accounts with no turnover in the period stay at 0.  Runs are found with
-    the gaps-and-islands trick (day minus row number), all within windows
-    partitioned by account.
+    accounts with no turnover in the period stay at 0.
+
+    It uses the same single shuffle and sort as the daily balance: the
+    earliest turnover row, the opening row, the start of each run and the
+    sums within a run all come from windows over one account ordering
+    (running sums and the last run start), never from a second partitioning.
     """
-    spine = account_day_spine(accounts, lo, hi, columns=("char_type",))
-    first = (
-        turnover.where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
-        .groupBy("account_rk")
-        .agg(
-            F.min_by(
-                F.struct("debet_amount", "credit_amount", "debet_amount_rub", "credit_amount_rub"), "on_date"
-            ).alias("_t")
-        )
-    )
-    open_rows = opening.where(F.col("on_date") < F.lit(lo)).select(
+    day, order = _account_day_rows(turnover, opening, accounts, lo, hi)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    is_turn = F.col("_kind") == _TURNOVER
+    is_open = F.col("_kind") == _OPENING
+    first = F.min_by(F.when(is_turn, F.struct(*_AMOUNTS)), F.when(is_turn, F.col("on_date")))
+    stage1 = day.select(
         "account_rk",
-        F.col("on_date").alias("_open_date"),
-        F.coalesce("balance_out", zero()).alias("_p"),
-        F.coalesce("balance_out_rub", zero()).alias("_p_rub"),
+        "on_date",
+        "_kind",
+        "_start",
+        "char_type",
+        ((F.col("_kind") == _DAY) & (F.col("_pick") == 1)).alias("_is_day"),
+        first.over(whole).alias("_t"),
+        F.max(F.when(is_open, F.col("on_date"))).over(whole).alias("_open_date"),
+        F.max(F.when(is_open, F.coalesce("balance_out", zero()))).over(whole).alias("_p"),
+        F.max(F.when(is_open, F.coalesce("balance_out_rub", zero()))).over(whole).alias("_p_rub"),
+        F.max(F.when((F.col("_kind") == _DAY) & (F.col("_pick") == 1), F.col("on_date"))).over(before).alias("_prev_day"),
     )
-    days = spine.join(first, "account_rk", "left").join(open_rows, "account_rk", "left")
     has_turn = F.col("_t").isNotNull()
-    delta = F.when(has_turn, signed_movement("char_type", "_t.debet_amount", "_t.credit_amount")).otherwise(zero())
-    delta_rub = F.when(
-        has_turn, signed_movement("char_type", "_t.debet_amount_rub", "_t.credit_amount_rub")
-    ).otherwise(zero())
-    by_day = Window.partitionBy("account_rk").orderBy("on_date")
-    days = days.select(
+
+    def delta(debit: str, credit: str) -> Column:
+        return F.when(F.col("_is_day") & has_turn, signed_movement("char_type", debit, credit)).otherwise(zero())
+
+    is_start = F.col("_is_day") & (
+        F.col("_prev_day").isNull() | (F.col("_prev_day") != F.date_sub("on_date", 1))
+    )
+    stage2 = stage1.select(
         "*",
-        delta.alias("_d"),
-        delta_rub.alias("_d_rub"),
-        F.date_sub("on_date", F.row_number().over(by_day)).alias("_run"),
+        is_start.alias("_is_start"),
+        delta("_t.debet_amount", "_t.credit_amount").alias("_d"),
+        delta("_t.debet_amount_rub", "_t.credit_amount_rub").alias("_d_rub"),
+    ).select(
+        "*",
+        F.sum("_d").over(upto).alias("_s"),
+        F.sum("_d_rub").over(upto).alias("_s_rub"),
     )
-    run = Window.partitionBy("account_rk", "_run").orderBy("on_date")
-    upto = run.rowsBetween(Window.unboundedPreceding, 0)
-    run_start = F.min("on_date").over(Window.partitionBy("account_rk", "_run"))
-    has_prev = F.col("_open_date").isNotNull() & (F.date_sub(run_start, 1) == F.col("_open_date"))
 
-    def balance(d: str, p: str) -> Column:
-        cum = F.sum(d).over(upto)
-        return (
-            F.when(~has_turn, zero())
-            .when(has_prev, F.col(p) + cum)
-            .otherwise(cum - F.first(d).over(upto))
-            .cast(MONEY)
-        )
+    def last_at_start(c: Column) -> Column:
+        return F.last(F.when(F.col("_is_start"), c), ignorenulls=True).over(upto)
 
-    period_rows = days.select(
-        "on_date", "account_rk", balance("_d", "_p").alias("balance_out"), balance("_d_rub", "_p_rub").alias("balance_out_rub")
+    stage3 = stage2.where(F.col("_is_day")).select(
+        "*",
+        last_at_start(F.col("on_date")).alias("_run_start"),
+        last_at_start(F.col("_s") - F.col("_d")).alias("_s0"),
+        last_at_start(F.col("_s_rub") - F.col("_d_rub")).alias("_s0_rub"),
+        last_at_start(F.col("_d")).alias("_d1"),
+        last_at_start(F.col("_d_rub")).alias("_d1_rub"),
+    )
+    has_prev = F.col("_open_date").isNotNull() & (F.date_sub("_run_start", 1) == F.col("_open_date"))
+
+    def balance(s: str, s0: str, d1: str, p: str) -> Column:
+        in_run = F.col(s) - F.col(s0)
+        return F.when(~has_turn, zero()).when(has_prev, F.col(p) + in_run).otherwise(in_run - F.col(d1)).cast(MONEY)
+
+    period_rows = stage3.where(F.col("_is_day")).select(
+        "on_date",
+        "account_rk",
+        balance("_s", "_s0", "_d1", "_p").alias("balance_out"),
+        balance("_s_rub", "_s0_rub", "_d1_rub", "_p_rub").alias("balance_out_rub"),
     )
     return opening.select(*BALANCE_COLUMNS).unionByName(period_rows)
 
