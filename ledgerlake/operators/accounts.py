@@ -62,13 +62,16 @@ def account_day_spine(
     """One row per account and day of ``[lo, hi]`` covered by a version.
 
     The small version table is hash-partitioned by account before it is
-    expanded, so the expansion (accounts × days rows) and the pick of the
-    latest version run without another shuffle, and the result stays
+    expanded, so the expansion (accounts × days rows) never crosses the
+    network; the version valid with the latest start is kept by a window
+    over (account, day) inside each partition, and the result stays
     partitioned by ``account_rk`` for the windows that follow.
     """
     cols = list(columns)
-    versions = accounts.select("account_rk", "data_actual_date", "data_actual_end_date", *cols).repartition(
-        "account_rk"
+    versions = (
+        accounts.where((F.col("data_actual_date") <= F.lit(hi)) & (F.col("data_actual_end_date") >= F.lit(lo)))
+        .select("account_rk", "data_actual_date", "data_actual_end_date", *cols)
+        .repartition("account_rk")
     )
     days = versions.select(
         "account_rk",
@@ -76,9 +79,11 @@ def account_day_spine(
         *cols,
         F.explode(clipped_days("data_actual_date", "data_actual_end_date", lo, hi)).alias("on_date"),
     )
-    picked = F.max_by(F.struct(*cols), "data_actual_date").alias("_v")
-    return days.groupBy("account_rk", "on_date").agg(picked).select(
-        "account_rk", "on_date", *[F.col(f"_v.{c}").alias(c) for c in cols]
+    latest = Window.partitionBy("account_rk", "on_date").orderBy(F.desc("data_actual_date"))
+    return (
+        days.withColumn("_n", F.row_number().over(latest))
+        .where(F.col("_n") == 1)
+        .select("account_rk", "on_date", *cols)
     )
 
 
