@@ -349,21 +349,23 @@ def previous_day_balance(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def revaluation_difference(spark: SparkSession, root: str) -> DataFrame:
-    """Year-end foreign-currency balances at the day's rate against their rouble balance."""
-    ledger = Ledger(spark, root)
+def _revaluation(ledger: Ledger) -> DataFrame:
+    """Year-end foreign-currency account rows with their ledger account, revalued at the day's rate."""
     t = ledger.tables
     d = REVALUATION_DATE
     rows = ledger.daily_balances.where(F.col("on_date") == F.lit(d))
-    placed = _account_day_versions(rows, t.accounts, ("currency_code",)).where(
+    placed = _account_day_versions(rows, t.accounts, ("currency_code", "account_number")).where(
         F.col("currency_code").isNotNull() & ~is_local_currency("currency_code")
     )
     priced = with_account_rate(
-        placed.select("on_date", "account_rk", "balance_out", "balance_out_rub"), t.balances, rate_calendar(t.rates, d, d)
+        placed.select("on_date", "account_rk", "account_number", "balance_out", "balance_out_rub"),
+        t.balances,
+        rate_calendar(t.rates, d, d),
     )
     revalued = convert(F.coalesce("balance_out", zero()), "rate")
     return priced.select(
         "account_rk",
+        ledger_of("account_number").alias("ledger_account"),
         "balance_out",
         "balance_out_rub",
         revalued.alias("revalued_rub"),
@@ -371,6 +373,21 @@ def revaluation_difference(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def revaluation_difference(spark: SparkSession, root: str) -> DataFrame:
+    """Year-end foreign-currency balances at the day's rate against their rouble balance."""
+    return _revaluation(Ledger(spark, root)).drop("ledger_account")
+
+
+def revaluation_by_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The year-end revaluation summed per ledger account: the amount a revaluation entry would book."""
+    return _revaluation(Ledger(spark, root)).groupBy("ledger_account").agg(
+        F.count("*").alias("accounts"),
+        F.sum(F.coalesce("balance_out_rub", zero())).cast(MONEY).alias("balance_out_rub"),
+        F.sum("revalued_rub").cast(MONEY).alias("revalued_rub"),
+        F.sum("difference").cast(MONEY).alias("difference"),
+    )
+
+
 def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """The later snapshot's balances against the computed balances of that day."""
     from ledgerlake.plans.marts import snapshot_rows
