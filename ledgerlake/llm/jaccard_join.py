@@ -37,6 +37,9 @@ SIMILARITY = 75
 SLICE = 3
 #: ... and all shingles do for sets up to this size, which a slice may miss.
 SMALL_SET = 128
+#: Bits that mark the documents to compare; see _marks.
+MARKS = 1 << 27
+_NO_MARKS = bytes(4096)
 #: Shingles of a vertical fragment.
 FRAGMENT = 2048
 
@@ -60,6 +63,10 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
             start = end
 
 
+def _set_id(shingles: np.ndarray) -> int:
+    return int((mix(shingles + np.uint64(1)).sum() + np.uint64(len(shingles))).view(np.int64)) if len(shingles) else 0
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
     values = np.concatenate([*arrays, np.empty(0, np.uint64)]).view(np.int64)
@@ -73,7 +80,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, ids, looked_at, slices = [], [], [], []
         for shingles in shingle_sets(batch.column(1)):
             n = len(shingles)
-            set_id = int((mix(shingles + np.uint64(1)).sum() + np.uint64(n)).view(np.int64)) if n else 0
+            set_id = _set_id(shingles)
             inside = shingles[shingles % np.uint64(8) < SLICE]
             sizes.append(n)
             ids.append(set_id)
@@ -109,7 +116,7 @@ def _candidate_links(sets: DataFrame) -> DataFrame:
         "n_shared", F.max("place").over(Window.partitionBy("set_id"))
     )
     # Shingles found in one set only come first in the global order.
-    rare = ranked.where("place + looked_at - n_shared <= quarter + 1").select("set_id", "shingle").distinct()
+    rare = stored(ranked.where("place + looked_at - n_shared <= quarter + 1").select("set_id", "shingle").distinct())
     hubs = rare.groupBy("shingle").agg(F.min("set_id").alias("hub"))
     return rare.join(hubs, "shingle").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
 
@@ -141,10 +148,25 @@ def _similar(sets: pa.ChunkedArray) -> np.ndarray:
     return 100 * common >= SIMILARITY * union
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = list(shingle_sets(batch.column(0)))
-        yield pa.record_batch([*batch.columns[1:], _lists(sets)], [*batch.schema.names[1:], "shingles"])
+def _marks(ids: DataFrame) -> dict[int, bytes]:
+    """A bit for each id modulo MARKS, in pieces of 32,768 bits: 16 MB at most, however many ids there are."""
+    place = F.pmod(F.col(ids.columns[0]), F.lit(MARKS)) + 1
+    pieces = ids.groupBy(F.bitmap_bucket_number(place).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    return {r.piece - 1: bytes(r.bits) for r in pieces.collect()}
+
+
+def _sets_of(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """(member, shingles): the sets of at least the documents named in ``ids``; few others pass, and no text is shuffled."""
+    marks = ids.sparkSession.sparkContext.broadcast(_marks(ids))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = [(i % MARKS) for i in batch.column(0).to_pylist()]
+            marked = [p for p, i in enumerate(places) if marks.value.get(i >> 15, _NO_MARKS)[(i & 32767) >> 3] >> (i & 7) & 1]
+            sets = list(shingle_sets(batch.column(1).take(pa.array(marked, pa.int64()))))
+            yield pa.record_batch([pa.array(map(_set_id, sets), pa.int64()), _lists(sets)], ["member", "shingles"])
+
+    return documents.where("doc_id is not null").mapInArrow(scan, "member long, shingles array<long>")
 
 
 def link_documents(documents: DataFrame) -> DataFrame:
@@ -169,12 +191,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
     candidates = families.select(F.col("id").alias("member"), F.col("component").alias("family"))
     members = stored(assign_blocks(candidates.join(classes.withColumnRenamed("set_id", "member"), "member")))
     groups = members.count() // BLOCK_MEMBERS + 1
-    texts = columns.join(members, F.col("doc_id") == F.col("first_id")).select(
-        "text", "member", "family", "copies", "blocks", "block"
-    )
-    with_sets = texts.mapInArrow(
-        _full_sets, "member long, family long, copies long, blocks int, block int, shingles array<long>"
-    ).dropDuplicates(["member"])
+    with_sets = _sets_of(members.select("first_id"), columns).dropDuplicates(["member"]).join(members, "member")
     found = stored(compare_families(with_sets, "shingles", _similar, groups))
     linked = connected_components(found.select(F.col("member").alias("a"), F.col("linked_to").alias("b")))
     ids = classes.join(linked.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
