@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import clipped_days
-from ledgerlake.operators.joins import lookup_join
 
 ACCOUNT_COLUMNS = (
     "account_rk",
@@ -47,12 +46,6 @@ def versions_valid_on(accounts: DataFrame, day: dt.date) -> DataFrame:
     return _latest_per_account(valid, ["account_rk"]).select(*ACCOUNT_COLUMNS)
 
 
-def versions_started_by(accounts: DataFrame, day: dt.date) -> DataFrame:
-    """Each account's latest version starting on or before ``day``, valid or not."""
-    started = accounts.where(F.col("data_actual_date") <= F.lit(day))
-    return _latest_per_account(started, ["account_rk"]).select(*ACCOUNT_COLUMNS)
-
-
 def account_day_spine(
     accounts: DataFrame,
     lo: dt.date,
@@ -156,6 +149,51 @@ def version_overlaps(accounts: DataFrame) -> DataFrame:
     )
 
 
+def version_periods(accounts: DataFrame, columns: tuple[str, ...], require_valid: bool = True) -> DataFrame:
+    """The versions of every account as periods that do not overlap and leave no day out.
+
+    Columns: account_rk, first_day, last_day, valid (some version covers the
+    period) and ``columns`` of the version that counts there: of those valid,
+    or with ``require_valid`` off of those started, the one that started last.
+    Where there is none the columns are NULL.
+    """
+    starts = accounts.select("account_rk", F.col("data_actual_date").alias("first_day"))
+    breaks = starts.unionByName(accounts.select("account_rk", F.date_add("data_actual_end_date", 1).alias("first_day")))
+    breaks = breaks.unionByName(accounts.select("account_rk", F.to_date(F.lit("0001-01-01")).alias("first_day"))).distinct()
+    following = F.lead("first_day").over(Window.partitionBy("account_rk").orderBy("first_day"))
+    periods = breaks.withColumn("last_day", F.coalesce(F.date_sub(following, 1), F.to_date(F.lit("9999-12-31"))))
+    versions = accounts.select(
+        F.col("account_rk").alias("_account"),
+        F.col("data_actual_date").alias("_start"),
+        F.col("data_actual_end_date").alias("_end"),
+        F.struct(*columns).alias("_version"),
+    )
+    started = (F.col("account_rk") == F.col("_account")) & (F.col("_start") <= F.col("first_day"))
+    covered = F.col("first_day") <= F.col("_end")
+    joined = periods.join(versions, started & covered if require_valid else started, "left")
+    return (
+        joined.groupBy("account_rk", "first_day", "last_day")
+        .agg(F.max(F.coalesce(covered, F.lit(False))).alias("valid"), F.max_by("_version", "_start").alias("_version"))
+        .select("account_rk", "first_day", "last_day", "valid", *[F.col(f"_version.{c}").alias(c) for c in columns])
+    )
+
+
+def join_periods(facts: DataFrame, periods: DataFrame, account_col: str, date_col: str, names: dict[str, str]) -> DataFrame:
+    """Left-join facts to the period of their account and day; ``names`` maps period columns to new ones.
+
+    A fact meets one period at most, so no fact is lost or repeated, and a
+    hot account's facts can be split over tasks by adaptive execution.
+    """
+    renamed = periods.select(
+        F.col("account_rk").alias("_account"),
+        F.col("first_day").alias("_first"),
+        F.col("last_day").alias("_last"),
+        *[F.col(c).alias(n) for c, n in names.items()],
+    )
+    same = (F.col(account_col) == F.col("_account")) & F.col(date_col).between(F.col("_first"), F.col("_last"))
+    return facts.join(renamed, same, "left").drop("_account", "_first", "_last")
+
+
 def with_day_attributes(
     facts: DataFrame,
     accounts: DataFrame,
@@ -168,30 +206,9 @@ def with_day_attributes(
 
     ``sides`` maps each account column of ``facts`` to the prefix of the
     attached columns, so ``{"debet_account_rk": "debet_"}`` adds
-    ``debet_char_type``.  The version is resolved once per distinct
-    ``(day, account)`` pair, never per fact, and the facts are joined back on
-    that compound key, which spreads a hot account over its days; a single
-    (day, account) key that still holds very many facts is matched by
-    broadcast (see :func:`lookup_join`).
+    ``debet_char_type``.  The facts are read once.
     """
-    counts = day_account_counts(facts, list(sides), date_col)
-    attrs = version_as_of(counts.select("on_date", "account_rk"), accounts, columns, require_valid=require_valid)
-    key_counts = counts.select(F.col("on_date").alias("_on"), F.col("account_rk").alias("_acct_key"), "_n")
-    out = facts
+    periods = version_periods(accounts, columns, require_valid)
     for side, prefix in sides.items():
-        a = attrs.select(
-            F.col("on_date").alias("_on"),
-            F.col("account_rk").alias("_acct_key"),
-            *[F.col(c).alias(f"{prefix}{c}") for c in columns],
-        )
-        out = lookup_join(out, a, [(date_col, "_on"), (side, "_acct_key")], key_counts)
-    return out
-
-
-def day_account_counts(facts: DataFrame, account_cols: list[str], date_col: str = "oper_date") -> DataFrame:
-    """``(on_date, account_rk, _n)``: facts naming each account on each day, over all given columns."""
-    legs = None
-    for side in account_cols:
-        p = facts.select(F.col(date_col).alias("on_date"), F.col(side).alias("account_rk"))
-        legs = p if legs is None else legs.unionByName(p)
-    return legs.groupBy("on_date", "account_rk").agg(F.count("*").alias("_n"))
+        facts = join_periods(facts, periods, side, date_col, {c: f"{prefix}{c}" for c in columns})
+    return facts

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import ledger_of
 from ledgerlake.functions.accounts import MIXED_CHARACTERISTIC
-from ledgerlake.operators.joins import broadcast_if_bounded
 
 CHART_COLUMNS = ("chapter", "ledger1_account", "ledger_account_name", "characteristic")
 
@@ -49,7 +48,7 @@ def chart_as_of(ledger: DataFrame, day: dt.date) -> DataFrame:
 
 def account_ledger_map(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every account version with its ledger account, chapter and ledger name."""
-    chart = broadcast_if_bounded(latest_chart_version(ledger))
+    chart = latest_chart_version(ledger)
     versions = accounts.select(
         "account_rk", "data_actual_date", ledger_of("account_number").alias("ledger_account")
     )

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import clipped_days, one_rate, rate
-from ledgerlake.operators.joins import broadcast_if_bounded
 
 
 def rate_calendar(rates: DataFrame, lo: dt.date | None = None, hi: dt.date | None = None) -> DataFrame:
@@ -60,7 +59,7 @@ def priced_pairs(balances: DataFrame, calendar: DataFrame) -> DataFrame:
     dropping them here shrinks every later join.
     """
     currencies = calendar.select("currency_rk").distinct()
-    return snapshot_currency_pairs(balances).join(broadcast_if_bounded(currencies), "currency_rk", "left_semi")
+    return snapshot_currency_pairs(balances).join(currencies, "currency_rk", "left_semi")
 
 
 def with_account_rate(
@@ -77,10 +76,8 @@ def with_account_rate(
     twice and folded back to one row by the final aggregate, which reuses the
     partitioning of the join and adds no shuffle.
     """
-    pairs = broadcast_if_bounded(
-        priced_pairs(balances, calendar).withColumnRenamed("account_rk", account_col)
-    )
-    cal = broadcast_if_bounded(calendar.withColumnRenamed("on_date", date_col))
+    pairs = priced_pairs(balances, calendar).withColumnRenamed("account_rk", account_col)
+    cal = calendar.withColumnRenamed("on_date", date_col)
     carried = [c for c in facts.columns if c not in (account_col, date_col)]
     joined = facts.join(pairs, account_col, "left").join(cal, ["currency_rk", date_col], "left")
     return joined.groupBy(date_col, account_col).agg(
@@ -89,6 +86,16 @@ def with_account_rate(
     )
 
 
+def account_currencies(balances: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each account's set of priced currencies, and the highest rate of every such set by day.
+
+    The second table has a row for each set and day and so stays small.
+    """
+    sets = priced_pairs(balances, calendar).groupBy("account_rk").agg(F.sort_array(F.collect_set("currency_rk")).alias("currencies"))
+    members = sets.select("currencies").distinct().withColumn("currency_rk", F.explode("currencies"))
+    return sets, members.join(calendar, "currency_rk").groupBy("currencies", "on_date").agg(F.max("rate").alias("rate"))
+
+
 def rate_on(calendar: DataFrame, day: dt.date) -> DataFrame:
     """``(currency_rk, rate)`` valid on one day."""
     return calendar.where(F.col("on_date") == F.lit(day)).select("currency_rk", "rate")

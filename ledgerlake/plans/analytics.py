@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerlake.functions import ACTIVE, MONEY, PASSIVE, is_local_currency, ledger1_of, ledger_of, money, zero
+from ledgerlake.functions import ACTIVE, MONEY, PASSIVE, is_local_currency, ledger1_of, ledger_of, money, one_rate, zero
 from ledgerlake.functions.accounts import signed_movement
 from ledgerlake.functions.money import convert
-from ledgerlake.operators.accounts import day_account_counts, version_as_of, with_day_attributes
-from ledgerlake.operators.joins import lookup_join
-from ledgerlake.operators.rates import rate_calendar, with_account_rate
+from ledgerlake.operators.accounts import version_as_of, with_day_attributes
+from ledgerlake.operators.rates import account_currencies, rate_calendar, with_account_rate
 from ledgerlake.plans.ledger import Ledger
 from ledgerlake.plans.params import DEFAULT_PARAMS
 from ledgerlake.sources.tables import LedgerTables
@@ -230,9 +229,9 @@ def posting_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def ledger_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Monthly postings and rouble debit amounts per (debit ledger, credit ledger) pair.
 
-    Ledger placement and the debit account's rate are resolved once per
-    distinct (day, account) pair and joined back on that compound key; each
-    posting's product is rounded before the sum.
+    Ledger placement comes from periods of the accounts, the rate from the
+    debit account's currencies, so the postings are read once; each posting's
+    product is rounded before the sum.
     """
     ledger = Ledger(spark, root)
     t = ledger.tables
@@ -247,15 +246,11 @@ def ledger_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
         require_valid=False,
     )
     p = DEFAULT_PARAMS
-    debit_days = day_account_counts(postings, ["debet_account_rk"])
-    day_rates = with_account_rate(
-        debit_days.select("on_date", "account_rk"), t.balances, rate_calendar(t.rates, p.period_start, p.period_end)
-    )
-    priced = lookup_join(
-        placed,
-        day_rates.select(F.col("on_date").alias("_on"), F.col("account_rk").alias("_acct"), "rate"),
-        [("oper_date", "_on"), ("debet_account_rk", "_acct")],
-        debit_days.select(F.col("on_date").alias("_on"), F.col("account_rk").alias("_acct"), "_n"),
+    sets, rates = account_currencies(t.balances, rate_calendar(t.rates, p.period_start, p.period_end))
+    priced = (
+        placed.join(sets.withColumnRenamed("account_rk", "debet_account_rk"), "debet_account_rk", "left")
+        .join(rates.withColumnRenamed("on_date", "oper_date"), ["currencies", "oper_date"], "left")
+        .withColumn("rate", F.coalesce("rate", one_rate()))
     )
     return priced.groupBy(
         _month("oper_date").alias("month"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import accounts as acct
 from ledgerlake.operators import ledger as chart
 from ledgerlake.operators import rates
-from ledgerlake.operators.joins import broadcast_if_bounded
 from ledgerlake.plans.params import DEFAULT_PARAMS
 from ledgerlake.sources.tables import LedgerTables
 
@@ -37,7 +36,7 @@ def snapshot_currency_rates(spark: SparkSession, root: str) -> DataFrame:
     return (
         t.rates.select("data_actual_date", "data_actual_end_date", "currency_rk", "reduced_cource", "code_iso_num")
         .distinct()
-        .join(broadcast_if_bounded(used), "currency_rk", "left_semi")
+        .join(used, "currency_rk", "left_semi")
         .select("data_actual_date", "data_actual_end_date", "currency_rk", "reduced_cource", "code_iso_num")
     )
 

@@ -29,7 +29,6 @@ from ledgerlake.functions import (
     signed_movement,
     sum_money,
 )
-from ledgerlake.operators.joins import broadcast_if_bounded
 from ledgerlake.operators.ledger import latest_chart_version, ledger_characteristic, ledger_text
 from ledgerlake.operators.rates import (
     max_rate_ever,
@@ -149,29 +148,10 @@ def snapshot_rows(balances: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def snapshot_as_loaded(balances: DataFrame) -> DataFrame:
-    """The snapshot as the balance load leaves an empty detail table.
-
-    The load accepts the extract only when every date parses, the key
-    columns are filled and no two different rows share (on_date,
-    account_rk); otherwise it is rejected and the table stays empty.  The
-    check is part of the plan, an uncorrelated ``NOT EXISTS`` that Spark
-    evaluates once, so no action runs before the result is asked for.
-    """
-    rows = snapshot_rows(balances)
-    conflicts = rows.groupBy("on_date", "account_rk").count().where(F.col("count") > 1).select(F.lit(1).alias("_k"))
-    text = F.col("on_date").cast("string")
-    defects = balances.where(
-        F.col("account_rk").isNull() | text.isNull() | parse_date_text(text).isNull()
-    ).select(F.lit(1).alias("_k"))
-    rejected = conflicts.unionByName(defects)
-    return rows.where(~rejected.exists())
-
-
 def opening_balances(balances: DataFrame, rates: DataFrame, opening_date: dt.date) -> DataFrame:
     """Snapshot rows of ``opening_date`` converted at their own currency's rate that day."""
-    snap = snapshot_as_loaded(balances).where(F.col("on_date") == F.lit(opening_date))
-    day_rate = broadcast_if_bounded(rate_on(rate_calendar(rates, opening_date, opening_date), opening_date))
+    snap = snapshot_rows(balances).where(F.col("on_date") == F.lit(opening_date))
+    day_rate = rate_on(rate_calendar(rates, opening_date, opening_date), opening_date)
     return snap.join(day_rate, "currency_rk", "left").select(
         "on_date",
         "account_rk",
@@ -182,10 +162,10 @@ def opening_balances(balances: DataFrame, rates: DataFrame, opening_date: dt.dat
 
 def opening_balances_max_rate(balances: DataFrame, rates: DataFrame, opening_date: dt.date) -> DataFrame:
     """Opening balances converted at the highest rate ever recorded for the account's snapshot currencies."""
-    snap = snapshot_as_loaded(balances).where(F.col("on_date") == F.lit(opening_date))
+    snap = snapshot_rows(balances).where(F.col("on_date") == F.lit(opening_date))
     per_account = (
         snapshot_currency_pairs(balances)
-        .join(broadcast_if_bounded(max_rate_ever(rates)), "currency_rk")
+        .join(max_rate_ever(rates), "currency_rk")
         .groupBy("account_rk")
         .agg(F.max("rate").alias("rate"))
     )
@@ -294,7 +274,8 @@ def roll_daily_balances(
     the opening balance (NULL counts as 0).  The recursion is a running sum
     over a window partitioned by account; the window has at most one row per
     day, so a hot account costs no more than any other.  The rouble balance
-    accumulates rouble turnover and is never revalued.
+    accumulates rouble turnover and is never revalued.  An account with two
+    different openings fails the query with its number and date.
 
     Plan: the three compact inputs (account versions as date intervals, the
     day's turnover, the opening rows) are shuffled once by account, the
@@ -314,14 +295,17 @@ def roll_daily_balances(
         )
 
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    openings = F.count(F.when(F.col("_kind") == _OPENING, 1)).over(upto)
+    conflict = F.concat(F.lit("different opening balances for account "), "account_rk", F.lit(" on "), "on_date")
+    balance = F.sum(delta("debet_amount", "credit_amount", "balance_out")).over(upto)
     rolled = day.select(
         "on_date",
         "account_rk",
-        "_kind",
+        F.when(openings > 1, F.raise_error(conflict)).otherwise(F.col("_kind")).alias("_kind"),
         is_day.alias("_is_day"),
         "balance_out",
         "balance_out_rub",
-        F.sum(delta("debet_amount", "credit_amount", "balance_out")).over(upto).alias("_bal"),
+        balance.alias("_bal"),
         F.sum(delta("debet_amount_rub", "credit_amount_rub", "balance_out_rub")).over(upto).alias("_bal_rub"),
     )
     return rolled.where(F.col("_is_day") | (F.col("_kind") == _OPENING)).select(
@@ -526,7 +510,7 @@ def build_trial_balance(
     else:
         rows = latest_chart_version(ledger, columns=("chapter",))
     rows = rows.select("ledger_account", "chapter", F.inline(months))
-    chars = broadcast_if_bounded(ledger_characteristic(accounts, ledger).select("ledger_account", "characteristic"))
+    chars = ledger_characteristic(accounts, ledger).select("ledger_account", "characteristic")
     report = rows.join(per_ledger, ["from_date", "ledger_account"], "left").join(chars, "ledger_account", "left")
 
     amounts = []

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgerlake.functions import MONEY, money
-from ledgerlake.operators.accounts import day_account_counts
-from ledgerlake.operators.joins import lookup_join
+from ledgerlake.operators.accounts import join_periods, version_periods
 from ledgerlake.plans.params import DEFAULT_PARAMS
 from ledgerlake.sources.tables import LedgerTables
 
@@ -82,41 +81,19 @@ def extract_file_summary(spark: SparkSession, root: str) -> DataFrame:
 def classify_postings(postings: DataFrame, accounts: DataFrame, lo=None, hi=None) -> DataFrame:
     """Postings with ``reason``: the first quarantine rule they fail, NULL if none.
 
-    Account checks run on the distinct ``(day, account)`` pairs of the
-    postings and are joined back on that compound key, so a hot account's
-    postings are spread over its days, and a hot pair is matched by
-    broadcast.
+    Every known account has a period for any day, so a posting without one
+    names an unknown account.
     """
     lo = lo or DEFAULT_PARAMS.period_start
     hi = hi or DEFAULT_PARAMS.period_end
-    counts = day_account_counts(postings, ["debet_account_rk", "credit_account_rk"])
-    versions = accounts.select(
-        F.col("account_rk").alias("_acct"), F.col("data_actual_date").alias("_s"), F.col("data_actual_end_date").alias("_e")
-    )
-    status = (
-        counts.select("on_date", "account_rk")
-        .join(versions, F.col("account_rk") == F.col("_acct"), "left")
-        .groupBy("on_date", "account_rk")
-        .agg(
-            F.max(F.col("_acct").isNotNull()).alias("known"),
-            F.max(F.coalesce(F.col("on_date").between(F.col("_s"), F.col("_e")), F.lit(False))).alias("valid"),
-        )
-    )
-
-    key_counts = counts.select(F.col("on_date").alias("_on"), F.col("account_rk").alias("_acct"), "_n")
+    periods = version_periods(accounts, ("char_type",))
     joined = postings
-    for col, prefix in (("debet_account_rk", "d"), ("credit_account_rk", "c")):
-        lookup = status.select(
-            F.col("on_date").alias("_on"),
-            F.col("account_rk").alias("_acct"),
-            F.col("known").alias(f"{prefix}_known"),
-            F.col("valid").alias(f"{prefix}_valid"),
-        )
-        joined = lookup_join(joined, lookup, [("oper_date", "_on"), (col, "_acct")], key_counts)
+    for column, side in (("debet_account_rk", "d"), ("credit_account_rk", "c")):
+        joined = join_periods(joined, periods, column, "oper_date", {"valid": f"{side}_valid"})
     reason = (
         F.when(F.col("credit_amount").isNull() | F.col("debet_amount").isNull(), F.lit("null_amount"))
         .when(~F.col("oper_date").between(F.lit(lo), F.lit(hi)), F.lit("out_of_period"))
-        .when(~(F.col("d_known") & F.col("c_known")), F.lit("unknown_account"))
+        .when(F.col("d_valid").isNull() | F.col("c_valid").isNull(), F.lit("unknown_account"))
         .when(~(F.col("d_valid") & F.col("c_valid")), F.lit("not_valid"))
         .when((F.col("credit_amount") <= 0) & (F.col("debet_amount") <= 0), F.lit("non_positive"))
     )

@@ -7,10 +7,7 @@ WITH raw AS (
 ), snap_all AS (
     SELECT DISTINCT on_date, account_rk, currency_rk, balance_out FROM raw
 ), snap AS (
-    -- The load rejects the whole snapshot on a conflicting key or an unreadable date.
     SELECT * FROM snap_all
-    WHERE NOT EXISTS (SELECT 1 FROM snap_all GROUP BY on_date, account_rk HAVING COUNT(*) > 1)
-      AND NOT EXISTS (SELECT 1 FROM raw WHERE account_rk IS NULL OR on_date IS NULL)
 ), r AS (
     SELECT currency_rk, MAX(CAST(CAST(reduced_cource AS VARCHAR) AS DECIMAL(14,8))) AS rate
     FROM md_exchange_rate_d

@@ -84,6 +84,12 @@ class Warehouse:
                 out.append(int(m.group(1)))
         return sorted(out)
 
+    def _next_version(self, spec: TableSpec) -> int:
+        """A number no earlier write has used, whether that write was finished or not."""
+        p, fs = self._fs(self.table_path(spec))
+        found = [_VERSION.match(s.getPath().getName()) for s in fs.listStatus(p)] if fs.exists(p) else []
+        return max((int(m.group(1)) for m in found if m), default=0) + 1
+
     def _log_exists(self, spec: TableSpec) -> bool:
         p, fs = self._fs(self.table_path(spec))
         return bool(fs.exists(p))
@@ -108,12 +114,10 @@ class Warehouse:
 
     def write(self, spec: TableSpec, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
         """Replace a table's content with ``rows`` as a new version."""
-        versions = self._committed_versions(spec)
-        nxt = (versions[-1] + 1) if versions else 1
         writer = _typed(rows, spec).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.table_path(spec)}/v{nxt:06d}")
+        writer.parquet(f"{self.table_path(spec)}/v{self._next_version(spec):06d}")
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add rows to an append-only table without rewriting earlier ones.

@@ -80,10 +80,10 @@ def _run_to_end(stream: DataFrame, sink, checkpoint: str, output_mode: str = "ap
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All batch folders of ``path``, with the batch number as a column."""
-    try:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
         return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
+    return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
 
 
 # --------------------------------------------------------------------------- incremental ingest

@@ -141,12 +141,12 @@ def test_csv_extract_loads_by_header_name(spark, tmp_path):
     assert len(warehouse.read(schemas.LEDGER).columns) == 28
 
 
-def test_snapshot_as_loaded_follows_the_load_rules(spark):
-    from ledgerlake.plans.marts import snapshot_as_loaded
+def test_opening_balances_keep_every_distinct_row_of_the_date(spark):
+    from ledgerlake.plans.marts import opening_balances
 
     schema = "on_date string, account_rk bigint, currency_rk bigint, balance_out double"
-    clean = [("31.12.2023", 7, 101, 1.0), ("2023-12-31", 7, 101, 1.0), ("31.12.2023", 8, None, None)]
-    assert snapshot_as_loaded(spark.createDataFrame(clean, schema)).count() == 2
-    # Made up for the test: one account and day with two different balances, then an unreadable date.
-    for bad in (("2023-12-31", 7, 101, 2.0), ("2023/12/31", 9, 101, 1.0)):
-        assert snapshot_as_loaded(spark.createDataFrame([*clean, bad], schema)).count() == 0
+    # Made up for the test: a repeated row, one account with two balances, and an unreadable date.
+    rows = [("31.12.2023", 7, 101, 1.0), ("2023-12-31", 7, 101, 1.0), ("2023-12-31", 8, 101, 2.0), ("31.12.2023", 8, 101, 3.0), ("?", 9, 101, 1.0)]
+    rates = spark.createDataFrame([], "currency_rk bigint, data_actual_date date, data_actual_end_date date, reduced_cource double")
+    got = opening_balances(spark.createDataFrame(rows, schema), rates, dt.date(2023, 12, 31))
+    assert sorted((r.account_rk, float(r.balance_out)) for r in got.collect()) == [(7, 1.0), (8, 2.0), (8, 3.0)]
