@@ -165,8 +165,12 @@ def link_vectors(embeddings: DataFrame) -> DataFrame:
         )
     )
     return (
-        usable.join(by_vector, "vector")
-        .select("vec_id", "n_links", "component_id")
+        usable.join(by_vector, "vector", "left")
+        .select(
+            "vec_id",
+            F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+            F.coalesce("component_id", "vec_id").alias("component_id"),
+        )
         .unionByName(
             rows.where(~F.coalesce(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))).select(
                 "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")
