@@ -59,8 +59,16 @@ class Node:
     def nodes(self) -> list[Node]:
         return [p for p in self.parts if isinstance(p, Node)]
 
-    def own_text(self) -> str:
-        return " ".join(" ".join(p for p in self.parts if isinstance(p, str)).split())
+    def _texts(self) -> Iterator[str]:
+        for part in self.parts:
+            if isinstance(part, str):
+                yield part
+            else:
+                yield from part._texts()
+
+    def text(self) -> str:
+        """All text in the node, white space reduced to single blanks."""
+        return " ".join(" ".join(self._texts()).split())
 
     def left_out(self, in_article: bool) -> bool:
         if self.tag in _LEFT_OUT or self.tag == "header" and not in_article:
@@ -138,15 +146,15 @@ def learn_template(pages: list[Node]) -> frozenset[tuple[str, str, str]]:
     first, same = distinct[0], Counter()
     for page in distinct[1:]:
         for a, b in match(first, page)[1]:
-            text = a.own_text()
-            if text and text == b.own_text():
+            text = a.text()
+            if text and text == b.text():
                 same[id(a)] += 1
     constant, waiting = set(), [first]
     while waiting:
         node = waiting.pop()
         waiting += node.nodes
         if same[id(node)] + 1 >= max(5, CONSTANT * len(distinct)):
-            constant.add((node.tag, node.cues, node.own_text()))
+            constant.add((node.tag, node.cues, node.text()))
     return frozenset(constant)
 
 
@@ -180,7 +188,7 @@ def blocks(page: Node, template: frozenset[tuple[str, str, str]]) -> str:
                     line.append(part)
                 elif part.tag == "br":
                     line.append(" ")
-                elif not part.left_out(bool(articles)) and not (template and (part.tag, part.cues, part.own_text()) in template):
+                elif not part.left_out(bool(articles)) and not (template and (part.tag, part.cues, part.text()) in template):
                     if part.tag in _BLOCKS:
                         end()
                         walk(part)
