@@ -440,3 +440,31 @@ def trial_balance_chapter_totals(spark: SparkSession, root: str) -> DataFrame:
     return report.groupBy("chapter").agg(
         F.count("*").alias("n_ledgers"), *[F.sum(c).cast(MONEY).alias(c) for c in totals]
     )
+
+
+def balance_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end balances summed per ledger account, against the closing totals of the reports.
+
+    Balances are placed by the account version valid on the day, reports by the
+    latest version started; a difference shows accounts placed differently or
+    ledger accounts that the chart, and so the report, leaves out.
+    """
+    ledger = Ledger(spark, root)
+    rows = ledger.daily_balances.where(F.col("on_date").isin(_month_ends()))
+    placed = _account_day_versions(rows, ledger.tables.accounts, ("account_number",))
+    mart = placed.groupBy("on_date", ledger_of("account_number").alias("ledger_account")).agg(
+        F.count("*").alias("accounts"), F.sum("balance_out_rub").cast(MONEY).alias("mart_total")
+    )
+    report = ledger.trial_balance(ledger.params.month_report_dates()).select(
+        F.col("to_date").alias("on_date"), "ledger_account", F.col("balance_out_total").alias("report_total")
+    )
+    total = F.coalesce("mart_total", zero()).cast(MONEY)
+    return mart.join(report, ["on_date", "ledger_account"], "full").select(
+        "on_date",
+        "ledger_account",
+        F.coalesce("accounts", F.lit(0)).cast("long").alias("accounts"),
+        total.alias("mart_total"),
+        "report_total",
+        (total - F.coalesce("report_total", zero())).cast(MONEY).alias("difference"),
+        F.coalesce(F.col("report_total") == total, F.lit(False)).alias("matches"),
+    )

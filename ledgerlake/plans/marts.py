@@ -411,42 +411,31 @@ def _periods(report_dates: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
 
 
 def _account_measures(daily_balances: DataFrame, turnover: DataFrame, periods) -> DataFrame:
-    """Per account and period: opening and closing rouble balance, debit and credit turnover."""
+    """Per account and period: opening and closing rouble balance, debit and credit turnover.
+
+    The balance rows of a period's last day close it and open the next one, so
+    one pass over the balances, and one run of their windows, gives both.
+    """
     froms = [f for f, _ in periods]
-    tos = [t for _, t in periods]
-    day_before = [f - dt.timedelta(days=1) for f in froms]
+    boundaries = {f - dt.timedelta(days=1) for f in froms} | {t for _, t in periods}
     none = F.lit(None).cast(MONEY)
-    bal_in = daily_balances.where(F.col("on_date").isin(day_before)).select(
-        "account_rk",
-        F.date_add("on_date", 1).alias("from_date"),
-        F.col("balance_out_rub").alias("balance_in"),
-        none.alias("turn_deb"),
-        none.alias("turn_cre"),
-        none.alias("balance_out"),
+    balance = F.col("balance_out_rub").cast(MONEY)
+    opens = F.struct(F.date_add("on_date", 1).alias("from_date"), balance.alias("balance_in"), none.alias("balance_out"))
+    closes = F.struct(F.trunc("on_date", "month").alias("from_date"), none.alias("balance_in"), balance.alias("balance_out"))
+    balances = daily_balances.where(F.col("on_date").isin(sorted(boundaries))).select(
+        "account_rk", F.inline(F.array(opens, closes)), none.alias("turn_deb"), none.alias("turn_cre")
     )
-    bal_out = daily_balances.where(F.col("on_date").isin(tos)).select(
+    turns = turnover.where(F.col("on_date").between(F.lit(min(froms)), F.lit(max(t for _, t in periods)))).select(
         "account_rk",
         F.trunc("on_date", "month").alias("from_date"),
         none.alias("balance_in"),
-        none.alias("turn_deb"),
-        none.alias("turn_cre"),
-        F.col("balance_out_rub").alias("balance_out"),
-    )
-    turns = (
-        turnover.where(F.col("on_date").between(F.lit(min(froms)), F.lit(max(tos))))
-        .select(
-            "account_rk",
-            F.trunc("on_date", "month").alias("from_date"),
-            none.alias("balance_in"),
-            F.col("debet_amount_rub").alias("turn_deb"),
-            F.col("credit_amount_rub").alias("turn_cre"),
-            none.alias("balance_out"),
-        )
-        .where(F.col("from_date").isin(froms))
+        none.alias("balance_out"),
+        F.col("debet_amount_rub").alias("turn_deb"),
+        F.col("credit_amount_rub").alias("turn_cre"),
     )
     return (
-        bal_in.unionByName(turns)
-        .unionByName(bal_out)
+        balances.unionByName(turns)
+        .where(F.col("from_date").isin(froms))
         .groupBy("account_rk", "from_date")
         .agg(*[F.sum(m).cast(MONEY).alias(m) for m in _MEASURES])
     )
