@@ -24,6 +24,8 @@ LEARN_PAGES = 12
 CONSTANT = 0.9
 #: Larger trees are not used to learn from, as matching takes the product of two trees' sizes.
 LEARN_NODES = 300
+#: Levels of a tree.  What lies deeper counts as text of its ancestor on the last level.
+DEEPEST = 400
 #: Hosts with more than this share of all pages are spread over several groups.
 LARGE_HOST = 0.001
 
@@ -82,9 +84,16 @@ def parse(page: str) -> Node:
     """The tree of a page.  Missing end tags are supplied; character references are decoded."""
     root = Node("html")
     stack, read = [root], 0
+
+    def add(part: Node | str) -> None:
+        if isinstance(part, str) or len(stack) < DEEPEST:
+            stack[min(len(stack), DEEPEST) - 1].parts.append(part)
+        elif part.tag in _BLOCKS or part.tag == "br":
+            stack[DEEPEST - 1].parts.append(" ")
+
     for m in _TAG.finditer(page):
         if m.start() > read:
-            stack[-1].parts.append(html.unescape(page[read : m.start()]))
+            add(html.unescape(page[read : m.start()]))
         read = m.end()
         name = (m["name"] or "").lower()
         if not name:
@@ -96,7 +105,7 @@ def parse(page: str) -> Node:
                     break
             continue
         ends = _ENDS.get(name, {"p"} if name in _BLOCKS else set())
-        for depth in range(len(stack) - 1, 0, -1):
+        for depth in range(len(stack) - 1, 0, -1) if ends else ():
             if stack[depth].tag in ends:
                 del stack[depth:]
                 break
@@ -104,11 +113,11 @@ def parse(page: str) -> Node:
                 break
         rest = m["rest"]
         node = Node(name, " ".join("".join(c) for c in _CUE.findall(rest)) if rest else "")
-        stack[-1].parts.append(node)
+        add(node)
         if name not in _VOID and not rest.endswith("/"):
             stack.append(node)
     if read < len(page):
-        stack[-1].parts.append(html.unescape(page[read:]))
+        add(html.unescape(page[read:]))
     return root
 
 
@@ -172,6 +181,7 @@ def _articles(node: Node) -> Iterator[Node]:
 def blocks(page: Node, template: frozenset[tuple[str, str, str]]) -> str:
     """The main text: one line for each block of the article that is not part of the template."""
     articles = list(_articles(page))
+    constant = {(tag, cues) for tag, cues, _ in template}
 
     def lines(top: Node) -> str:
         out: list[str] = []
@@ -188,7 +198,9 @@ def blocks(page: Node, template: frozenset[tuple[str, str, str]]) -> str:
                     line.append(part)
                 elif part.tag == "br":
                     line.append(" ")
-                elif not part.left_out(bool(articles)) and not (template and (part.tag, part.cues, part.text()) in template):
+                elif not part.left_out(bool(articles)) and not (
+                    (part.tag, part.cues) in constant and (part.tag, part.cues, part.text()) in template
+                ):
                     if part.tag in _BLOCKS:
                         end()
                         walk(part)
