@@ -38,6 +38,9 @@ QUANTILE_ACCURACY = 10_000
 # log2 of the register count of the counterparty sketch: 2^14 registers give a
 # relative standard error of about 0.8%.
 COUNTERPARTY_SKETCH_LG_K = 14
+# Accounts with an estimate up to this are counted exactly, which covers every
+# true count of 100 or less.
+COUNTED_COUNTERPARTIES = 110
 
 
 def _in_year(c: str):
@@ -194,19 +197,27 @@ def dormant_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_counterparties(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct credit counterparties and exact posting count per debit account.
+    """Distinct credit counterparties, estimated where there are many, and exact posting count per debit account.
 
     Each map task builds a mergeable HyperLogLog sketch per debit account, so
-    a hot account's counterparties are never shuffled as pairs.  Small
-    counts stay exact: the sketch keeps single coupons until it fills up.
+    a hot account's counterparties are never shuffled as pairs.  Two
+    counterparties may look alike to a sketch, so accounts with few of them
+    are counted exactly.
     """
     postings = LedgerTables(spark, root).postings
-    return postings.groupBy("debet_account_rk").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("credit_account_rk", COUNTERPARTY_SKETCH_LG_K))
-        .cast("double")
-        .alias("counterparties"),
+    estimates = postings.groupBy("debet_account_rk").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("credit_account_rk", COUNTERPARTY_SKETCH_LG_K)).alias("estimate"),
         F.count("*").alias("legs"),
     )
+    few = estimates.where(F.col("estimate") <= COUNTED_COUNTERPARTIES).select("debet_account_rk")
+    counted = (
+        postings.join(few, "debet_account_rk", "left_semi")
+        .groupBy("debet_account_rk")
+        .agg(F.count_distinct("credit_account_rk").alias("counted"))
+    )
+    return estimates.join(counted, "debet_account_rk", "left").select(
+        "debet_account_rk", F.coalesce("counted", "estimate").cast("double").alias("counterparties"), "legs"
+    )
 
 
 def posting_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:

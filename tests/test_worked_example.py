@@ -113,3 +113,12 @@ def test_reconciliation_shows_ledgers_the_chart_lacks(spark, tmp_path):
         ("22222", 2, 685, 685, 0, True),
         ("33333", 0, 0, 0, 0, True),
     ]
+
+
+def test_two_counterparties_that_a_sketch_confuses_count_as_two(spark, tmp_path):
+    sketches = spark.range(40_000).groupBy("id").agg(F.hll_sketch_agg("id", 14).alias("sketch"))
+    alike = sketches.groupBy("sketch").agg(F.sort_array(F.collect_list("id")).alias("ids")).where(F.size("ids") > 1).first()
+    postings = [(JAN_9, k, 1, 5.0, 5.0, "f", None) for k in alike.ids]
+    folder = write_ledger(spark, str(tmp_path), LEDGER | {"postings": postings})
+    found = analytics.approx_distinct_counterparties(spark, folder).collect()
+    assert [tuple(r) for r in found] == [(1, float(len(alike.ids)), len(alike.ids))]
