@@ -1,33 +1,33 @@
 """Extract the main text of web pages by learning each site's template.
 
-Pages of a host are laid on one another by simple tree matching.  Nodes that
-keep their text on page after page belong to the template; slots whose text
-varies hold content.  Together with what tags and class names say about menus,
-adverts and the like, this leaves the article.
+Nodes that stand in the same kind of place with the same text on page after
+page of a host belong to its template; they are counted over all pages.
+Together with what tags and class names say about menus, adverts and the like,
+this leaves the article.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Pages a host's template is learned from; a page waits in memory only until so many have come.
-LEARN_PAGES = 12
-#: A text is part of the template if at least this share of the pages, and five at least, have it in the same place.
+from ledgerlake.llm.storage import stored
+
+#: A node is part of the template if at least this share of a host's different pages, and LEAST_PAGES of them, have it.
 CONSTANT = 0.9
-#: Larger trees are not used to learn from, as matching takes the product of two trees' sizes.
-LEARN_NODES = 300
+LEAST_PAGES = 5
 #: Levels of a tree.  What lies deeper counts as text of its ancestor on the last level.
 DEEPEST = 400
-#: Hosts with more than this share of all pages are spread over several groups.
+#: Hosts with more than this share of all pages, and LARGE_PAGES at least, are spread over several groups.
 LARGE_HOST = 0.001
+LARGE_PAGES = 48
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|title|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -61,17 +61,6 @@ class Node:
     def nodes(self) -> list[Node]:
         return [p for p in self.parts if isinstance(p, Node)]
 
-    def _texts(self) -> Iterator[str]:
-        for part in self.parts:
-            if isinstance(part, str):
-                yield part
-            else:
-                yield from part._texts()
-
-    def text(self) -> str:
-        """All text in the node, white space reduced to single blanks."""
-        return " ".join(" ".join(self._texts()).split())
-
     def left_out(self, in_article: bool) -> bool:
         if self.tag in _LEFT_OUT or self.tag == "header" and not in_article:
             return True
@@ -121,151 +110,138 @@ def parse(page: str) -> Node:
     return root
 
 
-def _size(node: Node) -> int:
-    return 1 + sum(map(_size, node.nodes))
-
-
-def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most pairs of equal nodes that keep order and parents, and these pairs."""
-    if a.tag != b.tag:
-        return 0, []
-    left, right = a.nodes, b.nodes
-    inner = [[match(x, y) for y in right] for x in left]
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i in range(len(left)):
-        for j in range(len(right)):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + inner[i][j][0])
-    pairs, i, j = [(a, b)], len(left), len(right)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs += inner[i][j][1]
-    return 1 + best[-1][-1], pairs
-
-
-def learn_template(pages: list[Node]) -> frozenset[tuple[str, str, str]]:
-    """(tag, cues, text) of the nodes that stay the same on nearly all of a host's pages."""
-    distinct = list({blocks(p, frozenset()): p for p in pages if _size(p) <= LEARN_NODES}.values())
-    if len(distinct) < 5:
-        return frozenset()
-    first, same = distinct[0], Counter()
-    for page in distinct[1:]:
-        for a, b in match(first, page)[1]:
-            text = a.text()
-            if text and text == b.text():
-                same[id(a)] += 1
-    constant, waiting = set(), [first]
-    while waiting:
-        node = waiting.pop()
-        waiting += node.nodes
-        if same[id(node)] + 1 >= max(5, CONSTANT * len(distinct)):
-            constant.add((node.tag, node.cues, node.text()))
-    return frozenset(constant)
-
-
 def _articles(node: Node) -> Iterator[Node]:
+    """The outermost articles; what they hold, nested articles included, is theirs."""
     for child in node.nodes:
         if child.left_out(False):
             continue
         if child.tag in ("article", "main"):
-            inner = list(_articles(child)) if child.tag == "main" else []
-            yield from inner or [child]
+            yield child
         else:
             yield from _articles(child)
 
 
-def blocks(page: Node, template: frozenset[tuple[str, str, str]]) -> str:
-    """The main text: one line for each block of the article that is not part of the template."""
+def _content(page: Node) -> tuple[Node, bool]:
+    """A node that holds all articles, or the page if it has none, and whether it has."""
     articles = list(_articles(page))
-    constant = {(tag, cues) for tag, cues, _ in template}
-
-    def lines(top: Node) -> str:
-        out: list[str] = []
-        line: list[str] = []
-
-        def end() -> None:
-            if text := " ".join("".join(line).split()):
-                out.append(text)
-            line.clear()
-
-        def walk(node: Node) -> None:
-            for part in node.parts:
-                if isinstance(part, str):
-                    line.append(part)
-                elif part.tag == "br":
-                    line.append(" ")
-                elif not part.left_out(bool(articles)) and not (
-                    (part.tag, part.cues) in constant and (part.tag, part.cues, part.text()) in template
-                ):
-                    if part.tag in _BLOCKS:
-                        end()
-                        walk(part)
-                        end()
-                    else:
-                        walk(part)
-
-        walk(top)
-        end()
-        return "\n".join(out)
-
-    return max(map(lines, articles), key=len) if articles else lines(page)
-
-
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages arrive by host; the first of a host teach its template."""
-    host, template, waiting = None, None, []
-
-    def flush() -> pa.RecordBatch:
-        nonlocal waiting
-        known = learn_template([p for _, _, p in waiting]) if template is None else template
-        rows = [(key, url, blocks(page, known)) for key, url, page in waiting]
-        waiting = []
-        columns = zip(*rows, strict=True) if rows else ([], [], [])
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string()), strict=True)], ["page_id", "url", "text"])
-
-    for batch in batches:
-        for name, key, url, page in zip(*(c for c in batch.columns), strict=True):
-            if name.as_py() != host:
-                if waiting:
-                    yield flush()
-                host, template = name.as_py(), None
-            waiting.append((key.as_py(), url.as_py(), parse(page.as_py() or "")))
-            if len(waiting) >= LEARN_PAGES:
-                if template is None:
-                    template = learn_template([p for _, _, p in waiting])
-                yield flush()
-    yield flush()
+    return (Node("html", parts=articles), True) if articles else (page, False)
+
+
+def _hash(*texts: str) -> int:
+    digest = blake2b("\0".join(texts).encode("utf-8", "surrogatepass"), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
+
+
+def node_keys(top: Node, in_article: bool) -> tuple[int, dict[int, int]]:
+    """A hash of all text in ``top``, and by id() of each node in it one of the node's tags from ``top``, cues and text."""
+    words: list[str] = []
+    keys: dict[int, int] = {}
+    last = (0, 0, "")
+
+    def text_since(start: int) -> str:
+        nonlocal last
+        if last[:2] != (start, len(words)):  # a node often holds just one other
+            last = (start, len(words), str(_hash(" ".join(words[start:]))))
+        return last[2]
+
+    def walk(node: Node, place: str) -> None:
+        for part in node.parts:
+            if isinstance(part, str):
+                words.extend(part.split())
+            elif not part.left_out(in_article):
+                start, inner = len(words), f"{place} {part.tag}"
+                walk(part, inner)
+                if len(words) > start:
+                    keys[id(part)] = _hash(inner, part.cues, text_since(start))
+
+    walk(top, "")
+    return _hash(" ".join(words)), keys
+
+
+def blocks(page: Node, template: Collection[int]) -> str:
+    """The main text: one line for each block of the articles whose key is not in ``template``."""
+    top, in_article = _content(page)
+    keys = node_keys(top, in_article)[1] if template else {}
+    out: list[str] = []
+    line: list[str] = []
+
+    def end() -> None:
+        if text := " ".join("".join(line).split()):
+            out.append(text)
+        line.clear()
+
+    def walk(node: Node) -> None:
+        for part in node.parts:
+            if isinstance(part, str):
+                line.append(part)
+            elif part.tag == "br":
+                line.append(" ")
+            elif not part.left_out(in_article) and keys.get(id(part)) not in template:
+                if part.tag in _BLOCKS:
+                    end()
+                    walk(part)
+                    end()
+                else:
+                    walk(part)
+
+    walk(top)
+    end()
+    return "\n".join(out)
+
+
+def _describe(pages: pa.Array) -> pa.Array:
+    """Per page a hash of its main text and the distinct keys of its nodes."""
+    rows = [node_keys(*_content(parse(page or ""))) for page in pages.to_pylist()]
+    return pa.array(
+        [{"content": content, "nodes": list(set(keys.values()))} for content, keys in rows],
+        pa.struct([("content", pa.int64()), ("nodes", pa.list_(pa.int64()))]),
+    )
+
+
+def _extract(pages: pa.Array, templates: pa.Array) -> pa.Array:
+    rows = zip(pages.to_pylist(), templates.to_pylist(), strict=True)
+    return pa.array([blocks(parse(page or ""), frozenset(template or ())) for page, template in rows], pa.string())
+
+
+def learn_templates(rows: DataFrame) -> DataFrame:
+    """(host, template): keys of the nodes that nearly all different pages of a host have.
+
+    Reads host and html.  Pages with the same main text count as one, so an
+    article that a host repeats is not taken for its template.
+    """
+    described = rows.select("host", F.arrow_udf(_describe, "struct<content: long, nodes: array<long>>")("html").alias("page"))
+    # A null node stands for the page itself.
+    nodes = described.select("host", "page.content", F.explode(F.concat("page.nodes", F.array(F.lit(None).cast("long")))).alias("node"))
+    counts = stored(nodes.distinct().groupBy("host", "node").count().where(F.col("count") >= LEAST_PAGES))
+    different = counts.where("node is null").select("host", F.col("count").alias("pages"))
+    constant = counts.where("node is not null").join(different, "host").where(F.col("count") >= CONSTANT * F.col("pages"))
+    return stored(constant.groupBy("host").agg(F.collect_list("node").alias("template")))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every row of ``pages``; ``text`` is empty if a page has none.
 
-    Reads page_id, url and html.  Pages of one host, of which the largest are
-    spread by page, meet in sorted partitions and stream through, so a host
-    may hold any share of the pages.  Pages without a url count as one host;
-    null html is an empty page.  Repeated rows come out repeatedly.
+    Reads page_id, url and html.  Every page of a host counts for its
+    template, whatever its size.  Pages of the largest hosts are spread, so a
+    host may hold any share of the pages.  Pages without a url count as one
+    host; null html is an empty page.  Repeated rows come out repeatedly.
     """
     rows = pages.select(
-        F.coalesce(F.regexp_extract(F.lower("url"), r"^(?:[a-z]+:)?//([^/:?#]+)", 1), F.lit("")).alias("host"),
+        F.xxhash64(F.coalesce(F.regexp_extract(F.lower("url"), r"^(?:[a-z]+:)?//([^/:?#]+)", 1), F.lit(""))).alias("host"),
         F.col("page_id").cast("long").alias("page_id"),
         F.col("url").cast("string").alias("url"),
         F.col("html").cast("string").alias("html"),
     )
-    least = rows.count() * LARGE_HOST
+    templates = learn_templates(rows)
+    most = max(rows.count() * LARGE_HOST, LARGE_PAGES)
     # At most 1 / LARGE_HOST hosts can be that large.
-    large = rows.groupBy("host").count().where(F.col("count") > max(least, 4 * LEARN_PAGES)).select(
-        "host", F.ceil(F.col("count") / F.lit(max(least, 4 * LEARN_PAGES))).alias("groups")
-    )
-    spread = rows.join(F.broadcast(large), "host", "left").withColumn(
+    large = F.broadcast(rows.groupBy("host").count().where(F.col("count") > most).select("host", F.ceil(F.col("count") / most).alias("groups")))
+    spread = rows.join(large, "host", "left").withColumn(
         "group", F.coalesce(F.pmod(F.xxhash64("page_id", "url"), F.col("groups")), F.lit(0))
     )
-    return (
-        spread.repartition("host", "group")
-        .sortWithinPartitions("host", "group")
-        .select("host", "page_id", "url", "html")
-        .mapInArrow(_extract, "page_id long, url string, text string")
+    known = templates.join(large, "host", "left").select(
+        "host", "template", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("groups", F.lit(1)) - 1)).alias("group")
+    )
+    return spread.join(known, ["host", "group"], "left").select(
+        "page_id", "url", F.arrow_udf(_extract, "string")("html", "template").alias("text")
     )
