@@ -59,13 +59,13 @@ def plain_identifiers(text: str) -> Iterator[tuple[int, int, int]]:
             yield *m.span(), 3
 
 
-#: Cyrillic and Greek letters that look like Latin ones.
-_LOOK_ALIKES = dict(zip("асеорхуіјѕԁһАВЕКМНОРСТХІЈЅαονρτικΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aceopxyijsdhABEKMHOPCTXIJSaovptikABEZHIKMNOPTYX", strict=True))
+#: Letters, most of them Cyrillic or Greek, that look like Latin ones.
+_LOOK_ALIKES = dict(zip("асеорхуіјѕԁһАВЕКМНОРСТХІЈЅαονρτικΑΒΕΖΗΙΚΜΝΟΡΤΥΧİıſ", "aceopxyijsdhABEKMHOPCTXIJSaovptikABEZHIKMNOPTYXIis", strict=True))
 _UNDISGUISED = {ord(a): b for a, b in _LOOK_ALIKES.items()}
 _UNDISGUISED |= {0xFF01 + k: chr(0x21 + k) for k in range(94)}  # full-width forms
 _UNDISGUISED |= {0x1D7CE + k: str(k % 10) for k in range(50)}  # mathematical digits
 _UNDISGUISED |= {zero + k: str(k) for zero in (0x660, 0x6F0, 0x966) for k in range(10)}  # Arabic-Indic, Persian, Devanagari digits
-_MAY_LOOK_ALIKE = re.compile("[Α-χЅ-ԁ٠-٩۰-۹०-९！-～\U0001d7ce-\U0001d7ff]")
+_MAY_LOOK_ALIKE = re.compile("[İıſΑ-χЅ-ԁ٠-٩۰-۹०-९！-～\U0001d7ce-\U0001d7ff]")
 
 #: Digits in English, Spanish, French and German words.
 _SPELLED = (
@@ -77,21 +77,47 @@ _SPELLED = (
 _VALUES = {word: str(k) for line in _SPELLED for k, word in enumerate(line.split())} | {"oh": "0", "plus": "+"}
 _NUMBER = "(?:" + "|".join(sorted(set(_VALUES) - {"plus"}, key=len, reverse=True)) + ")"
 _NUMBERS = re.compile(rf"(?i)\b(?:plus[\s-]+)?{_NUMBER}(?:[\s,-]+{_NUMBER}){{6,}}\b")
-_OFTEN_SPELLED = [(line.split()[a], line.split()[b]) for line in _SPELLED for a, b in ((5, 7), (3, 4), (8, 9), (1, 2), (0, 6))]
-
-_OPEN, _SHUT = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
-_DOT = rf"(?:{_OPEN}(?:dot|\.){_SHUT}|\s+dot\s+|\.)"
+# White space is matched from the start of a run only, which keeps long runs cheap.
+_OPEN, _SHUT = r"(?<!\s)\s*[\[({<]\s*", r"\s*[\])}>]\s*"
+_BRACKETED_DOT = rf"{_OPEN}(?:dot|\.){_SHUT}"
+_DOT = rf"(?:{_BRACKETED_DOT}|(?<!\s)\s+dot\s+|\.)"
 _LABEL = r"[A-Za-z0-9-]+"
-#: Endings that tell an address from a sentence with the words "at" and "dot".
+_ANY_ENDING = r"[A-Za-z][A-Za-z0-9-]*[A-Za-z0-9]\b"
+#: Endings that tell an address from a sentence with the words "at" and "dot"; brackets around either tell it too.
 _ENDINGS = "com|net|org|edu|gov|info|biz|io|co|uk|de|fr|es|it|eu|us|ca|ch|at|nl|ru"
-_AT_DOMAIN = re.compile(
-    rf"(?i)(?:{_OPEN}(?:at|@){_SHUT}|\s+at\s+|@){_LABEL}(?:{_DOT}{_LABEL})*{_DOT}(?:{_ENDINGS})\b"
-)
+_AT = re.compile(r"@|\b[aA][tT]\b")
+_SHUT_AND_DOMAIN = re.compile(rf"(?i){_SHUT}{_LABEL}(?:{_DOT}{_LABEL})*{_DOT}{_ANY_ENDING}")
+_KNOWN_DOMAIN = re.compile(rf"(?i)\s*{_LABEL}(?:{_DOT}{_LABEL})*(?:{_BRACKETED_DOT}{_ANY_ENDING}|{_DOT}(?:{_ENDINGS})\b)")
 _NAME = re.compile(rf"(?i)[A-Za-z0-9%+_-]+(?:{_DOT}[A-Za-z0-9%+_-]+)*$")
 #: Characters before the "at" among which a disguised address begins.
 _NAME_CHARS = 100
-_AT_OR_DOT = re.compile(rf"(?i){_OPEN}(at|@|dot|\.){_SHUT}|\s+(at|dot)\s+")
-_BRACKETED_AT = re.compile(r"[\[({<]\s*(?:at|@)\s*[\])}>]")
+_AT_OR_DOT = re.compile(rf"(?i){_OPEN}(at|@|dot|\.){_SHUT}|(?<!\s)\s+(at|dot)\s+")
+
+
+def _may_spell_number(text: str) -> bool:
+    """Whether five number words follow each other; of the seven or more in a number, the first and last may touch other signs."""
+    words = text.lower().replace(",", " ").replace("-", " ").split()
+    return b"\1" * 5 in bytes(map(_VALUES.__contains__, words))
+
+
+def _before_space(text: str, end: int) -> int:
+    while end and text[end - 1].isspace():
+        end -= 1
+    return end
+
+
+def _worded_domains(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of each "at", in words, brackets or as a sign, with the domain behind it."""
+    for m in _AT.finditer(text):
+        start, end = m.span()
+        before = _before_space(text, start)
+        if before and text[before - 1] in "[({<" and (domain := _SHUT_AND_DOMAIN.match(text, end)):
+            yield _before_space(text, before - 1), domain.end()
+        elif m[0] == "@":
+            if text[end : end + 1].isalnum() and (domain := _KNOWN_DOMAIN.match(text, end)):
+                yield start, domain.end()
+        elif before < start and text[end : end + 1].isspace() and (domain := _KNOWN_DOMAIN.match(text, end)):
+            yield before, domain.end()
 
 
 class _Rewritten:
@@ -129,24 +155,16 @@ def disguised_identifiers(text: str) -> Iterator[tuple[int, int, int]]:
     """(start, end, kind), in the original's positions, of what only rewriting the text reveals."""
     beyond_latin = len(text.encode("latin-1", "ignore")) < len(text)
     plain = text.translate(_UNDISGUISED) if beyond_latin and _MAY_LOOK_ALIKE.search(text) else text
-    low = plain.lower()
-    spelled = any(a in low and b in low for a, b in _OFTEN_SPELLED)
-    worded = "dot" in low or any(c in low for c in "[({<") and _BRACKETED_AT.search(low) is not None
-    if plain is text and not spelled and not worded:
-        return
     changes = []
-    if worded:
-        for domain in _AT_DOMAIN.finditer(plain):
-            before = plain[max(0, domain.start() - _NAME_CHARS) : domain.start()]
-            name = _NAME.search(before)
-            if not name:
-                continue
-            for m in _AT_OR_DOT.finditer(plain, domain.start() - len(name[0]), domain.end()):
+    for start, end in _worded_domains(plain):
+        if name := _NAME.search(plain[max(0, start - _NAME_CHARS) : start]):
+            for m in _AT_OR_DOT.finditer(plain, start - len(name[0]), end):
                 changes.append((*m.span(), "@" if (m[1] or m[2]).lower() in ("at", "@") else "."))
-    if spelled:
-        for m in _NUMBERS.finditer(plain):
-            value = "".join(_VALUES[w] for w in re.findall(r"\w+", m[0].lower()))
-            changes.append((*m.span(), value if value[0] == "+" or passes_luhn(_digits(value)) else "+" + value))
+    for m in _NUMBERS.finditer(plain) if _may_spell_number(plain) else ():
+        value = "".join(_VALUES[w] for w in re.findall(r"\w+", m[0].lower()))
+        changes.append((*m.span(), value if value[0] == "+" or passes_luhn(_digits(value)) else "+" + value))
+    if plain is text and not changes:
+        return
     rewritten = _Rewritten(plain)
     for start, end, part in sorted(changes):
         if start >= rewritten.read:
