@@ -24,9 +24,11 @@ from ledgerlake.llm.families import BLOCK_MEMBERS, assign_blocks, compare_famili
 from ledgerlake.llm.storage import stored
 
 COSINE = 0.95
-#: Vectors that the rotations are learned from, chosen by a hash of their ids.
+#: Vectors of a length that the rotations are learned from, chosen by a hash.
 SAMPLE_VECTORS = 5000
 TABLES = 8
+#: Up to so many vectors of a length are all compared with each other, without codes.
+FEW_VECTORS = 1024
 #: Vectors that meet are tied together if at most this share of their codes' bits differ.
 CLOSE_BITS = 0.25
 
@@ -115,6 +117,21 @@ def _similar(vectors: pa.ChunkedArray) -> np.ndarray:
     return (values @ values.T) / norms[:, None] / norms[None, :] >= COSINE
 
 
+def _ties_by_code(classes: DataFrame, count: int) -> DataFrame:
+    """Pairs (a, b) that tie together the members with close codes among ``count`` vectors of one length."""
+    key_bits = max(16, math.ceil(math.log2(count)))
+    scaled = _matrix(classes.orderBy("member").limit(SAMPLE_VECTORS).select("vector").toArrow()["vector"])
+    rotations = learn_rotations(scaled / np.abs(scaled).max(axis=1, keepdims=True), TABLES * key_bits)
+    buckets = classes.select("member", "vector").mapInArrow(
+        _bucket_rows(rotations, key_bits), "bucket long, vec_id long, code binary"
+    )
+    return (
+        buckets.repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_tie(int(CLOSE_BITS * TABLES * key_bits)), "a long, b long")
+    )
+
+
 def link_vectors(embeddings: DataFrame) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row of ``embeddings``.
 
@@ -122,7 +139,7 @@ def link_vectors(embeddings: DataFrame) -> DataFrame:
     smallest vec_id reachable and ``kept`` marks its row.  Vectors that are
     null, empty or zero, or hold a null or non-finite component, link with
     nothing, and neither do rows without a vec_id, whose component is null.
-    Vectors are only compared with others of the most common length.
+    Vectors of each length are compared among themselves.
     """
     rows = embeddings.select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector")
@@ -131,38 +148,28 @@ def link_vectors(embeddings: DataFrame) -> DataFrame:
     usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     # Equal vectors are compared once; they stand for all their rows.
     classes = stored(
-        usable.groupBy("vector").agg(F.min("vec_id").alias("member"), F.count("*").alias("copies")).withColumn("dims", F.size("vector"))
-    )
-    lengths = classes.groupBy("dims").count().orderBy(F.desc("count"), "dims").first()
-    if lengths is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
-    classes = classes.where(F.col("dims") == lengths["dims"])
-    key_bits = max(16, math.ceil(math.log2(lengths["count"])))
-    sample = classes.orderBy(F.xxhash64("member"), "member").limit(SAMPLE_VECTORS).select("vector").toArrow()
-    scaled = _matrix(sample["vector"])
-    rotations = learn_rotations(scaled / np.abs(scaled).max(axis=1, keepdims=True), TABLES * key_bits)
-    buckets = classes.select("member", "vector").mapInArrow(
-        _bucket_rows(rotations, key_bits), "bucket long, vec_id long, code binary"
-    )
-    ties = (
-        buckets.repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(_tie(int(CLOSE_BITS * TABLES * key_bits)), "a long, b long")
+        usable.groupBy("vector")
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .select("*", F.xxhash64("vector").alias("member"), F.size("vector").alias("dims"))
     )
+    lengths = classes.groupBy("dims").agg(F.count("*").alias("count"), F.min("member").alias("hub"))
+    common = {r["dims"]: r["count"] for r in lengths.where(F.col("count") > FEW_VECTORS).collect()}
+    rare = classes.where(~F.col("dims").isin(list(common)))
+    ties = rare.join(lengths.where(F.col("count") <= FEW_VECTORS), "dims").select(F.col("member").alias("a"), F.col("hub").alias("b"))
+    for dims, count in common.items():
+        ties = ties.unionByName(_ties_by_code(classes.where(F.col("dims") == dims), count))
     families = connected_components(ties).select(F.col("id").alias("member"), F.col("component").alias("family"))
     members = stored(assign_blocks(families))
     groups = members.count() // BLOCK_MEMBERS + 1
     found = stored(compare_families(members.join(classes, "member"), "vector", _similar, groups))
     linked = connected_components(found.select(F.col("member").alias("a"), F.col("linked_to").alias("b")))
     others = found.groupBy("member").agg(F.sum("n_links").alias("others"))
-    by_vector = (
-        classes.join(others, "member", "left")
-        .join(linked.withColumnRenamed("id", "member"), "member", "left")
-        .select(
-            "vector",
-            (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component", "member").alias("component_id"),
-        )
+    ids = classes.join(linked.withColumnRenamed("id", "member"), "member", "left").withColumn(
+        "component", F.coalesce("component", "member")
+    )
+    smallest = ids.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    by_vector = ids.join(smallest, "component").join(others, "member", "left").select(
+        "vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
     )
     return (
         usable.join(by_vector, "vector", "left")

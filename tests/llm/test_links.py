@@ -70,7 +70,9 @@ def test_odd_documents_link_with_their_repeats_only(odd_documents, no_documents)
     assert jaccard_join.link_documents(no_documents).count() == 0
 
 
-def test_vectors_link_as_in_comparing_all_pairs(spark):
+@pytest.mark.parametrize("few", [vector_dedup.FEW_VECTORS, 1])
+def test_vectors_link_as_in_comparing_all_pairs(spark, monkeypatch, few):
+    monkeypatch.setattr(vector_dedup, "FEW_VECTORS", few)
     random_rows = np.random.default_rng(2)
     centres = random_rows.normal(size=(12, 24))
     vectors = [(c + random_rows.normal(size=24) * spread).tolist() for c in centres for spread in (0.05, 0.1, 0.2, 0.3)]
@@ -85,3 +87,14 @@ def test_vectors_link_as_in_comparing_all_pairs(spark):
     assert [got[i].n_links for i in want] == (near.sum(axis=1) - 1).tolist()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(len(vectors), len(rows)))
     assert vector_dedup.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+@pytest.mark.parametrize("few", [vector_dedup.FEW_VECTORS, 1])
+def test_vectors_of_every_length_are_linked(spark, monkeypatch, few):
+    monkeypatch.setattr(vector_dedup, "FEW_VECTORS", few)
+    draw = np.random.default_rng(3)
+    long, short = draw.normal(size=(6, 24)).tolist(), draw.normal(size=(3, 10)).tolist()
+    rows = list(enumerate(long)) + [(10 + i, v) for i, v in enumerate(short + short)] + [(0, short[0])]
+    got = vector_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    want = [(i, 0, i) for i in range(6)] + [(0, 2, 0), (10, 2, 0), (13, 2, 0)] + [(i, 1, 11 + (i - 11) % 3) for i in (11, 12, 14, 15)]
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == sorted(want)
