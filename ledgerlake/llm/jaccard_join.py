@@ -35,7 +35,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 #: Shingles with a hash below SLICE, modulo 8, serve to find candidates ...
 SLICE = 3
-#: ... and all shingles do for sets up to this size, which a slice may miss.
+#: ... and all shingles do for sets up to this size, which a slice may miss.  Sets up to a third larger use both.
 SMALL_SET = 128
 #: Bits that mark the documents to compare; see _marks.
 MARKS = 1 << 27
@@ -77,43 +77,48 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document its set's size and identity; the first document of a set in a task also carries the slice."""
     seen: set[int] = set()
     for batch in batches:
-        sizes, ids, looked_at, slices = [], [], [], []
+        sizes, ids, in_slice, slices = [], [], [], []
         for shingles in shingle_sets(batch.column(1)):
             n = len(shingles)
             set_id = _set_id(shingles)
             inside = shingles[shingles % np.uint64(8) < SLICE]
             sizes.append(n)
             ids.append(set_id)
-            looked_at.append(n if n <= SMALL_SET else len(inside))
+            in_slice.append(len(inside))
             if not n or set_id in seen:
                 slices.append(shingles[:0])
             else:
                 seen.add(set_id)  # partners of a small set may be a third larger
                 slices.append(shingles if 3 * n <= 4 * SMALL_SET else inside)
         yield pa.record_batch(
-            [batch.column(0), *(pa.array(x, pa.int64()) for x in (sizes, ids, looked_at)), _lists(slices)],
-            ["doc_id", "n_shingles", "set_id", "looked_at", "slice"],
+            [batch.column(0), *(pa.array(x, pa.int64()) for x in (sizes, ids, in_slice)), _lists(slices)],
+            ["doc_id", "n_shingles", "set_id", "in_slice", "slice"],
         )
 
 
 def _candidate_links(sets: DataFrame) -> DataFrame:
     """Pairs of sets (a, b) that tie together all sets which may be linked."""
-    postings = sets.select(
-        "set_id",
-        F.expr("n_shingles div 4").alias("quarter"),
-        F.when(F.col("n_shingles") <= SMALL_SET, F.lit(8)).otherwise(SLICE).alias("within"),
-        "looked_at",
-        F.explode("slice").alias("shingle"),
-    )
-    same_shingle = Window.partitionBy("shingle")
+    postings = sets.select("set_id", "n_shingles", "in_slice", F.explode("slice").alias("shingle"))
+    n, everything, part = F.col("n_shingles"), F.lit(8), F.lit(SLICE)
+    # A set is ranked once among sets that show all their shingles and once among those that show a slice.
+    within = F.when(n <= SMALL_SET, F.array(everything)).when(3 * n <= 4 * SMALL_SET, F.array(everything, part)).otherwise(F.array(part))
     shared = (
-        postings.withColumn("frequency", F.count("*").over(same_shingle))
-        .where("frequency > 1 and pmod(shingle, 8) < within")
-        .drop("within")
+        postings.withColumn("frequency", F.count("*").over(Window.partitionBy("shingle")))
+        .where("frequency > 1")
+        .select("*", F.explode(within).alias("within"))
+        .where("pmod(shingle, 8) < within")
+        .select(
+            "set_id",
+            "within",
+            "shingle",
+            "frequency",
+            F.expr("n_shingles div 4").alias("quarter"),
+            F.when(F.col("within") == 8, n).otherwise(F.col("in_slice")).alias("looked_at"),
+        )
     )
-    in_order = Window.partitionBy("set_id").orderBy("frequency", "shingle")
+    in_order = Window.partitionBy("set_id", "within").orderBy("frequency", "shingle")
     ranked = shared.withColumn("place", F.dense_rank().over(in_order)).withColumn(
-        "n_shared", F.max("place").over(Window.partitionBy("set_id"))
+        "n_shared", F.max("place").over(Window.partitionBy("set_id", "within"))
     )
     # Shingles found in one set only come first in the global order.
     rare = stored(ranked.where("place + looked_at - n_shared <= quarter + 1").select("set_id", "shingle").distinct())
@@ -180,7 +185,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
     """
     columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sets = stored(
-        columns.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, looked_at long, slice array<long>")
+        columns.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, in_slice long, slice array<long>")
     )
     families = connected_components(_candidate_links(sets.where("doc_id is not null")))
     classes = (

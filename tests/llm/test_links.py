@@ -62,6 +62,17 @@ def test_documents_link_as_in_comparing_all_pairs(spark, monkeypatch, block):
     assert max(r.n_links for r in got.values()) > 3
 
 
+def test_sets_on_both_sides_of_the_small_size_are_linked(spark):
+    # Texts of 127 and 129 shingles, 110 in common, of which the 15 least hashes lie outside the slice.
+    rows = []
+    for n in (2463, 3476):
+        common = [f"{n}-{k}" for k in range(114)]
+        rows += [(2 * n + own, " ".join(common + [f"{n}-{own}-{k}" for k in range(17 + 2 * own)])) for own in (0, 1)]
+    got = jaccard_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.n_shingles for r in got} == {127, 129}
+    assert all(r.n_links == 1 and r.component_id == r.doc_id // 2 * 2 for r in got)
+
+
 def test_odd_documents_link_with_their_repeats_only(odd_documents, no_documents):
     got = sorted((r.doc_id if r.doc_id is not None else -1, r.component_id, r.n_links) for r in jaccard_join.link_documents(odd_documents).collect())
     assert len(got) == 12 and got[0] == (-1, None, 0)
