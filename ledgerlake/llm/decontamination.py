@@ -8,6 +8,8 @@ distance.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable
 from functools import cache
@@ -36,6 +38,21 @@ def plain(text: str) -> str:
     return low
 
 
+def _way_back(text: str) -> Callable[[int], int]:
+    """From a place in ``" ".join(text.split())`` to that of the same character in ``text``; a blank leads to the first of its run."""
+    reduced, original, length = [], [], 0
+    for word in re.finditer(r"\S+", text):
+        reduced.append(length)
+        original.append(word.start())
+        length += len(word[0]) + 1
+
+    def back(place: int) -> int:
+        k = bisect_right(reduced, place) - 1
+        return original[k] + place - reduced[k]
+
+    return back
+
+
 def closest_end(pattern: str, text: str) -> tuple[int, int]:
     """(edits, end) of the best occurrence of ``pattern`` anywhere in ``text``; the first of equals."""
     places: dict[str, int] = defaultdict(int)
@@ -79,7 +96,8 @@ class Finder:
 
     def find(self, automaton: ahocorasick.Automaton, text: str) -> list[tuple[int, int, int, int]]:
         """(item, start, end, edits) of every separate occurrence, by item and start."""
-        text = plain(text)
+        source = plain(text)
+        text = " ".join(source.split())
         hits = sorted({(n, end + 1 - size - at) for end, (size, places) in automaton.iter(text) for n, at in places})
         found, item, done = [], -1, 0
         for n, start in hits:
@@ -99,6 +117,9 @@ class Finder:
             if whole:  # very short items only count as whole words
                 found.append((key, low + end - length, low + end, edits))
                 done = low + end
+        if found and len(text) < len(source):
+            back = _way_back(source)
+            found = [(key, back(start), back(end - 1) + 1, edits) for key, start, end, edits in found]
         return found
 
 
@@ -123,7 +144,8 @@ def _automaton(finder: Broadcast) -> ahocorasick.Automaton:
 def find_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Add ``matches`` to ``documents``: item_id, start, end and edits of each benchmark item found in text.
 
-    The whole text is searched; positions are characters, the end exclusive.
+    The whole text is searched, and any run of white space counts as one
+    blank; positions are characters of the text as it is, the end exclusive.
     Null or empty texts have no matches.  Null or empty items match nothing,
     and of equal items each is reported.  Items without an id are reported
     with a null one.
