@@ -9,6 +9,7 @@ left, by their dot product.  An example is only cut where none fits whole.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Names the tokens that stand for a whole literal, whatever surrounds it.
+ADDED_TOKENS = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 #: Examples that wait for a bin; a task holds the tokens of no more.
 WAITING = 256
@@ -38,17 +41,19 @@ class Limits:
 
 
 def tokenizer(folder: str) -> Callable[[str], np.ndarray]:
-    """Text to token ids with the public byte-level vocabulary in ``folder``; special tokens count as plain text."""
+    """Text to token ids with the public byte-level vocabulary in ``folder``; literals of added tokens become these."""
     import regex
 
     with open(os.path.join(folder, VOCABULARY), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    with open(os.path.join(folder, ADDED_TOKENS), encoding="utf-8") as description:
+        added = {token["content"]: token["id"] for token in json.load(description)["added_tokens"]}
     general, simple = (
-        tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=added)
         for name, pattern in (("general", _ANY_SPACE), ("simple", _SINGLE_SPACES))
     )
     double_space = regex.compile(r"\s\s")
-    return lambda text: (general if double_space.search(text) else simple).encode_to_numpy(text)
+    return lambda text: (general if double_space.search(text) else simple).encode_to_numpy(text, allowed_special="all")
 
 
 class _Packer:
