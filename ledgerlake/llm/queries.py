@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, html_text, jaccard_join, language_id, licenses, packing, pii, quality, secret_scan, vector_dedup
+from ledgerlake.llm import (
+    decontamination,
+    html_text,
+    jaccard_join,
+    language_id,
+    licenses,
+    merkle,
+    packing,
+    pii,
+    quality,
+    secret_scan,
+    token_alignment,
+    vector_dedup,
+    vector_search,
+)
 from ledgerlake.sources.tables import read_table
 
 
@@ -120,3 +134,29 @@ def pack_documents(documents: DataFrame) -> DataFrame:
 def pack_all_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
     return pack_documents(read_table(spark, sf_dir, "documents"))
+
+
+def verify_copies(documents: DataFrame) -> DataFrame:
+    """Prove every document against a manifest of all, and check the copy of its text in ``delivered_text``."""
+    leaf, delivered = (
+        merkle.leaf_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars", text))) for text in ("text", "delivered_text")
+    )
+    changed = ~F.col("text").eqNullSafe(F.col("delivered_text"))
+    leaves = documents.select(
+        F.col("source").alias("group"), F.col("doc_id").alias("key"), leaf.alias("leaf"), F.when(changed, delivered).alias("claimed")
+    )
+    return merkle.prove(leaves).withColumnRenamed("key", "doc_id")
+
+
+def search_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return vector_search.nearest_vectors(embeddings, embeddings.where("vec_id % 20 = 0"))
+
+
+def align_vocabularies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies correspond in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokenizers(
+        read_table(spark, sf_dir, "documents"), lambda: token_alignment.byte_level(folder), lambda: token_alignment.pieces(folder)
+    )
