@@ -54,16 +54,18 @@ REPORT_COLUMNS = tuple(REPORT.column_names)
 # --------------------------------------------------------------------------- turnover
 
 
-def posting_legs(postings: DataFrame) -> DataFrame:
+def posting_legs(postings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Unpivot each posting into its credit leg and its debit leg.
 
     ``(on_date, account_rk, credit, debit)``: each leg carries its own amount,
     rounded to 8 places, and NULL on the other side.  A self-posting yields
-    two legs on the same account, so it counts on both sides.
+    two legs on the same account, so it counts on both sides.  Columns in
+    ``keep`` are carried along.
     """
     none = F.lit(None).cast(MONEY)
     return postings.select(
         F.col("oper_date").alias("on_date"),
+        *keep,
         F.inline(
             F.array(
                 F.struct(
@@ -441,7 +443,7 @@ def _account_measures(daily_balances: DataFrame, turnover: DataFrame, periods) -
     )
 
 
-def _account_placement(accounts: DataFrame, periods, all_versions: bool) -> DataFrame:
+def account_placement(accounts: DataFrame, periods, all_versions: bool) -> DataFrame:
     """``(account_rk, from_date, ledger_account, is_local)`` for each period.
 
     By default an account counts once, by its version with the latest start
@@ -482,7 +484,7 @@ def build_trial_balance(
     """
     periods = _periods(report_dates)
     measures = _account_measures(daily_balances, turnover, periods)
-    placement = _account_placement(accounts, periods, all_versions)
+    placement = account_placement(accounts, periods, all_versions)
     placed = measures.join(placement, ["account_rk", "from_date"])
     sums = []
     for m in _MEASURES:

@@ -117,12 +117,13 @@ def quarantine_postings(warehouse, postings: DataFrame, accounts: DataFrame) ->
     from ledgerlake.sources.schemas import POSTINGS, TableSpec
 
     classified = classify_postings(postings, accounts).checkpoint()
-    clean_spec = TableSpec(name="ft_posting_f_clean", layer="ds", columns=POSTINGS.columns, write_mode="replace")
+    clean_spec = TableSpec(name="ft_posting_f_clean", layer="ds", columns=POSTINGS.columns, write_mode="replace", month_of="oper_date")
     quarantine_spec = TableSpec(
         name="ft_posting_f_quarantine",
         layer="ds",
         columns=(*POSTINGS.columns, ("reason", StringType())),
         write_mode="replace",
+        month_of="oper_date",
     )
     warehouse.write(clean_spec, classified.where(F.col("reason").isNull()))
     warehouse.write(quarantine_spec, classified.where(F.col("reason").isNotNull()))

@@ -38,6 +38,10 @@ class TableSpec:
     write_mode: str = "upsert"
     # Text columns holding dates, parsed by the listed formats.
     date_text: tuple[str, ...] = ()
+    # Date column by whose month the stored table is partitioned; part of the key, if there is one.
+    month_of: str = ""
+    # Columns that written rows may lack.
+    optional: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -58,6 +62,7 @@ def _cols(*pairs):
 BALANCES = TableSpec(
     name="ft_balance_f",
     layer="ds",
+    month_of="on_date",
     columns=_cols(
         ("on_date", DateType()),
         ("account_rk", LongType()),
@@ -72,6 +77,7 @@ BALANCES = TableSpec(
 POSTINGS = TableSpec(
     name="ft_posting_f",
     layer="ds",
+    month_of="oper_date",
     columns=_cols(
         ("oper_date", DateType()),
         ("credit_account_rk", LongType()),
@@ -88,6 +94,7 @@ POSTINGS = TableSpec(
 ACCOUNTS = TableSpec(
     name="md_account_d",
     layer="ds",
+    month_of="data_actual_date",
     columns=_cols(
         ("data_actual_date", DateType()),
         ("data_actual_end_date", DateType()),
@@ -113,6 +120,7 @@ ACCOUNTS = TableSpec(
 CURRENCIES = TableSpec(
     name="md_currency_d",
     layer="ds",
+    month_of="data_actual_date",
     columns=_cols(
         ("currency_rk", LongType()),
         ("data_actual_date", DateType()),
@@ -128,6 +136,7 @@ CURRENCIES = TableSpec(
 RATES = TableSpec(
     name="md_exchange_rate_d",
     layer="ds",
+    month_of="data_actual_date",
     columns=_cols(
         ("data_actual_date", DateType()),
         ("data_actual_end_date", DateType()),
@@ -144,6 +153,7 @@ RATES = TableSpec(
 LEDGER = TableSpec(
     name="md_ledger_account_s",
     layer="ds",
+    month_of="start_date",
     columns=_cols(
         ("chapter", StringType()),
         ("chapter_name", StringType()),
@@ -200,6 +210,7 @@ DETAIL_SPECS = {s.name: s for s in (BALANCES, POSTINGS, ACCOUNTS, CURRENCIES, RA
 TURNOVER_MART = TableSpec(
     name="dm_account_turnover_f",
     layer="dm",
+    month_of="on_date",
     columns=_cols(
         ("on_date", DateType()),
         ("account_rk", LongType()),
@@ -214,6 +225,7 @@ TURNOVER_MART = TableSpec(
 BALANCE_MART = TableSpec(
     name="dm_account_balance_f",
     layer="dm",
+    month_of="on_date",
     columns=_cols(
         ("on_date", DateType()),
         ("account_rk", LongType()),
@@ -235,6 +247,7 @@ REPORT_AMOUNT_COLUMNS = tuple(
 REPORT = TableSpec(
     name="dm_f101_round_f",
     layer="dm",
+    month_of="from_date",
     columns=_cols(
         ("from_date", DateType()),
         ("to_date", DateType()),
@@ -250,6 +263,7 @@ REPORT = TableSpec(
 REPORT_COPY = TableSpec(
     name="dm_f101_round_f_v2",
     layer="dm",
+    month_of="from_date",
     columns=REPORT.columns,
     key=REPORT.key,
     max_lengths=REPORT.max_lengths,
@@ -263,7 +277,9 @@ LOG = TableSpec(
         ("log_date", TimestampNTZType()),
         ("log_layer", StringType()),
         ("log_message", StringType()),
+        ("run_id", StringType()),
     ),
+    optional=("run_id",),
     required=("log_level", "log_date", "log_layer"),
     max_lengths={"log_level": 10},
     write_mode="append",

@@ -10,6 +10,12 @@ class DuplicateSourceKeys(ValueError):
     """The source holds two different rows with one key."""
 
 
+def check_source_keys(source: DataFrame, keys: list[str] | tuple[str, ...]) -> None:
+    """Raise if the source holds two different rows with one key."""
+    if not source.distinct().groupBy(*keys).count().where(F.col("count") > 1).isEmpty():
+        raise DuplicateSourceKeys(f"source rows disagree on key ({', '.join(keys)})")
+
+
 def merge_upsert(
     target: DataFrame, source: DataFrame, keys: list[str] | tuple[str, ...], check_keys: bool = True
 ) -> DataFrame:
@@ -24,7 +30,7 @@ def merge_upsert(
     """
     keys = list(keys)
     src = source.select(*target.columns).distinct()
-    if check_keys and src.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count():
-        raise DuplicateSourceKeys(f"source rows disagree on key ({', '.join(keys)})")
+    if check_keys:
+        check_source_keys(src, keys)
     kept = target.join(src.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(src)

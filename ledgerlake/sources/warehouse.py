@@ -1,12 +1,12 @@
-"""A folder of versioned Parquet tables: the detail, mart and log layers.
+"""The detail, mart and log layers as Spark tables, partitioned by month.
 
-Plain Parquet has no transactions, and Spark refuses to overwrite a path it
-is reading in the same plan.  Each write of a table therefore goes to a new
-version folder ``<layer>/<table>/v<NNNNNN>``; a version counts once Spark has
-committed it (its ``_SUCCESS`` marker exists), and readers take the highest
-committed version.  A failed or interrupted write leaves the previous version
-current.  Logs are append-only and written in place.  Old versions are kept;
-removing them is an operator's decision.
+Tables lie in the session's catalog, so SQL can name them, and their files
+under one folder, so a later session that opens the folder finds them again.
+Every table but the log is partitioned by the month of its date column.  A
+write replaces only the months that it brings rows for: Spark stages the new
+files and moves them into place when the whole job has succeeded, so a failed
+write leaves the stored rows as they were, and a plan may read the table that
+it writes.  A frame read before a write must be read again after it.
 
 The folder lives under the session's ``spark.checkpoint.dir``, the shared
 location a cluster names for such data.  Only a local session without that
@@ -15,18 +15,25 @@ setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import tempfile
 import threading
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.sources.schemas import LOG, TableSpec
+from ledgerlake.sources.upsert import merge_upsert
 
-_VERSION = re.compile(r"^v(\d{6})$")
+MONTH = "month"
+#: The month of rows without a date.
+NO_MONTH = dt.date(1900, 1, 1)
+ERROR, SUCCESS, FAILED = "ERROR", "SUCCESS", "FAILED"
 _APPEND_LOCK = threading.Lock()
 
 
@@ -45,22 +52,36 @@ def work_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def _month_of(spec: TableSpec) -> Column:
+    if not spec.month_of:
+        return F.lit(NO_MONTH)
+    return F.coalesce(F.to_date(F.trunc(spec.month_of, "month")), F.lit(NO_MONTH))
+
+
 def _typed(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The spec's columns in order, each cast to its declared type."""
-    return rows.select(*[F.col(n).cast(t).alias(n) for n, t in spec.columns])
+    """The spec's columns in order, each cast to its declared type; optional ones may be missing."""
+    missing = [n for n in spec.optional if n not in rows.columns]
+    return rows.select(*[(F.lit(None) if n in missing else F.col(n)).cast(t).alias(n) for n, t in spec.columns])
 
 
 @dataclass
 class Warehouse:
     spark: SparkSession
     root: str
+    #: The run that log rows are marked with, if one is open.
+    run_id: str | None = field(default=None, compare=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str = "run") -> "Warehouse":
         """A new, empty warehouse under the session's shared work folder."""
         return cls(spark, f"{work_root(spark)}/ledgerlake-{purpose}-{uuid.uuid4().hex[:12]}")
 
-    # ------------------------------------------------------------------ paths
+    # ------------------------------------------------------------------ names and paths
+
+    @property
+    def schema(self) -> str:
+        """The catalog schema that holds the tables."""
+        return re.sub(r"\W", "_", self.root.rstrip("/").rsplit("/", 1)[-1])
 
     def table_path(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.layer}/{spec.name}"
@@ -68,85 +89,98 @@ class Warehouse:
     def scratch_path(self, name: str) -> str:
         return f"{self.root}/files/{name}"
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _committed_versions(self, spec: TableSpec) -> list[int]:
-        p, fs = self._fs(self.table_path(spec))
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(m.group(1)))
-        return sorted(out)
-
-    def _next_version(self, spec: TableSpec) -> int:
-        """A number no earlier write has used, whether that write was finished or not."""
-        p, fs = self._fs(self.table_path(spec))
-        found = [_VERSION.match(s.getPath().getName()) for s in fs.listStatus(p)] if fs.exists(p) else []
-        return max((int(m.group(1)) for m in found if m), default=0) + 1
-
-    def _log_exists(self, spec: TableSpec) -> bool:
-        p, fs = self._fs(self.table_path(spec))
-        return bool(fs.exists(p))
+    def table_name(self, spec: TableSpec) -> str:
+        """The table's name for SQL; the table is created, or found again in its folder, if the catalog lacks it."""
+        name = f"{self.schema}.{spec.name}"
+        if self.spark.catalog.tableExists(name):
+            return name
+        columns = ", ".join(f"`{n}` {t.simpleString()}" for n, t in spec.columns)
+        path = self.table_path(spec).replace("\\", "\\\\").replace("'", "\\'")
+        month = (f", {MONTH} date", f"PARTITIONED BY ({MONTH})") if spec.write_mode != "append" else ("", "")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}{month[0]}) USING parquet "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') {month[1]} LOCATION '{path}'"
+        )
+        if month[0] and self._has_files(path):
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        return name
+
+    def _has_files(self, path: str) -> bool:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
     # ------------------------------------------------------------------ tables
 
-    def exists(self, spec: TableSpec) -> bool:
-        if spec.write_mode == "append":
-            return self._log_exists(spec)
-        return bool(self._committed_versions(spec))
-
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The current content of a table; an empty frame of its schema if never written."""
-        if spec.write_mode == "append":
-            if not self._log_exists(spec):
-                return self.spark.createDataFrame([], spec.schema)
-            return self.spark.read.schema(spec.schema).parquet(self.table_path(spec))
-        versions = self._committed_versions(spec)
-        if not versions:
-            return self.spark.createDataFrame([], spec.schema)
-        return self.spark.read.schema(spec.schema).parquet(f"{self.table_path(spec)}/v{versions[-1]:06d}")
-
-    def write(self, spec: TableSpec, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
-        """Replace a table's content with ``rows`` as a new version."""
-        writer = _typed(rows, spec).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.table_path(spec)}/v{self._next_version(spec):06d}")
+    def months(self, spec: TableSpec) -> list[dt.date]:
+        """The months that the table has had rows of."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.table_name(spec)}").collect()
+        return sorted(dt.date.fromisoformat(r[0].split("=")[1]) for r in rows)
+
+    def read(self, spec: TableSpec, lo: dt.date | None = None, hi: dt.date | None = None) -> DataFrame:
+        """The stored rows; with bounds only files of the months from ``lo``'s to ``hi``'s are read."""
+        rows = self.spark.table(self.table_name(spec))
+        if lo is not None:
+            rows = rows.where(F.col(MONTH) >= F.lit(lo.replace(day=1)))
+        if hi is not None:
+            rows = rows.where(F.col(MONTH) <= F.lit(hi))
+        return rows.select(*spec.column_names)
+
+    def _insert(self, spec: TableSpec, rows: DataFrame, overwrite: bool) -> set[dt.date]:
+        """Write rows to their months, in files of even size; return these months."""
+        seen = Observation()
+        rows = _typed(rows, spec).withColumn(MONTH, _month_of(spec)).hint("rebalance", MONTH)
+        rows.observe(seen, F.collect_set(MONTH).alias("months")).write.insertInto(self.table_name(spec), overwrite=overwrite)
+        return set(seen.get["months"])
+
+    def _clear(self, spec: TableSpec, months: list[dt.date]) -> None:
+        nothing = ", ".join("NULL" for _ in spec.columns)
+        for month in months:
+            part = f"PARTITION ({MONTH} = DATE'{month.isoformat()}')"
+            self.spark.sql(f"INSERT OVERWRITE {self.table_name(spec)} {part} SELECT {nothing} WHERE false")
+
+    def write(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of a table."""
+        written = self._insert(spec, rows, overwrite=True)
+        self._clear(spec, [m for m in self.months(spec) if m not in written])
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Add rows to an append-only table without rewriting earlier ones.
+        """Add rows and leave the files of earlier ones alone.
 
-        Appends to one folder share the writer's temporary commit folder, so
+        Appends to one log share the writer's temporary commit folder, so
         appends from concurrent jobs of this application take turns.
         """
+        if spec.write_mode != "append":
+            self._insert(spec, rows, overwrite=False)
+            return
         with _APPEND_LOCK:
-            _typed(rows, spec).write.mode("append").parquet(self.table_path(spec))
+            _typed(rows, spec).write.insertInto(self.table_name(spec))
+
+    def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Merge rows on the table's key, which names its date; only months among ``rows`` are rewritten.
+
+        The rows must have been checked for different rows with one key.
+        """
+        touched = [r[0] for r in rows.select(_month_of(spec)).distinct().collect()]
+        stored = self.spark.table(self.table_name(spec)).where(F.col(MONTH).isin(touched)).select(*spec.column_names)
+        self._insert(spec, merge_upsert(stored, _typed(rows, spec), spec.key, check_keys=False), overwrite=True)
 
     def create_tables(self, specs) -> None:
         """Create every table not yet present as an empty table of its schema."""
         for spec in specs:
-            if self.exists(spec):
-                continue
-            empty = self.spark.createDataFrame([], spec.schema)
-            if spec.write_mode == "append":
-                self.append(spec, empty)
-            else:
-                self.write(spec, empty)
+            self.table_name(spec)
 
-    def replace_range(self, spec: TableSpec, rows: DataFrame, date_col: str, lo, hi) -> None:
-        """Make the rows dated in ``[lo, hi]`` exactly ``rows``; keep all other days.
+    def replace_range(self, spec: TableSpec, rows: DataFrame, lo: dt.date, hi: dt.date) -> None:
+        """Make the rows dated in ``[lo, hi]`` exactly ``rows``; other months are neither read nor written.
 
         Days of the range that have no new rows lose their old ones.
         """
-        inside = F.col(date_col).between(F.lit(lo), F.lit(hi))
-        kept = self.read(spec).where(~inside | F.col(date_col).isNull())
-        self.write(spec, kept.unionByName(rows.select(*spec.column_names).where(inside)))
+        inside = F.col(spec.month_of).between(F.lit(lo), F.lit(hi))
+        cut = {d.replace(day=1) for d in (lo, hi + dt.timedelta(days=1)) if d.day > 1}
+        kept = self.spark.table(self.table_name(spec)).where(F.col(MONTH).isin(sorted(cut)) & ~inside)
+        columns = spec.column_names
+        written = self._insert(spec, kept.select(*columns).unionByName(rows.select(*columns).where(inside)), overwrite=True)
+        self._clear(spec, [m for m in self.months(spec) if lo.replace(day=1) <= m <= hi and m not in written])
 
     # ------------------------------------------------------------------ log
 
@@ -160,12 +194,40 @@ class Warehouse:
             F.localtimestamp().alias("log_date"),
             F.lit(layer).alias("log_layer"),
             "log_message",
+            F.lit(self.run_id).alias("run_id"),
         )
         self.append(LOG, rows)
 
     def read_log(self) -> DataFrame:
         return self.read(LOG)
 
+    @contextmanager
+    def run(self, layer: str, title: str) -> Iterator["Run"]:
+        """Mark the log rows written inside as one run, and end it with a row that holds its outcome.
+
+        The outcome is FAILED if any of the run's own rows is an ERROR, else
+        SUCCESS; errors of earlier runs do not count.  An exception is logged
+        as an ERROR and passed on.
+        """
+        run, self.run_id = Run(), uuid.uuid4().hex
+        try:
+            yield run
+        except Exception as err:
+            self.log(layer, ERROR, f"{title}: {err}")
+            raise
+        finally:
+            own = self.read_log().where((F.col("run_id") == self.run_id) & (F.col("log_level") == ERROR))
+            run.status = SUCCESS if own.isEmpty() else FAILED
+            self.log(layer, run.status, f"{title}: {'finished' if run.status == SUCCESS else 'ended with errors'}")
+            self.run_id = None
+
+
+@dataclass
+class Run:
+    """A run of a job; its status is known once it has ended."""
+
+    status: str | None = None
+
 
 class WarehouseTables:
     """The detail layer of a warehouse, with the same properties as raw tables."""

@@ -1,9 +1,11 @@
-"""Versioned tables: each write is a new version, readers see the last committed one."""
+"""Stored tables are replaced by month, and the log tells how each run ended."""
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.sources import schemas
@@ -12,30 +14,65 @@ from ledgerlake.sources.warehouse import Warehouse
 TURNOVER_ROW = "on_date date, account_rk bigint, credit_amount double, credit_amount_rub double, debet_amount double, debet_amount_rub double"
 
 
-def test_reads_see_the_latest_committed_version(spark):
-    warehouse = Warehouse.fresh(spark, "test-versions")
+def _turnover(spark, *days: dt.date, amount: float = 1.0):
+    return spark.createDataFrame([(d, 1, amount, amount, 0.0, 0.0) for d in days], TURNOVER_ROW)
+
+
+def _stored(warehouse):
+    return sorted((r.on_date, float(r.credit_amount)) for r in warehouse.read(schemas.TURNOVER_MART).collect())
+
+
+def _files(warehouse, month: str) -> set[str]:
+    folder = warehouse.table_path(schemas.TURNOVER_MART).removeprefix("file:")
+    return {f for f in os.listdir(f"{folder}/month={month}") if f.endswith(".parquet")}
+
+
+JAN, FEB, MAR = (dt.date(2024, month, 10) for month in (1, 2, 3))
+
+
+def test_a_write_replaces_the_whole_table_and_may_read_it(spark):
+    warehouse = Warehouse.fresh(spark, "test-write")
     spec = schemas.TURNOVER_MART
-    assert warehouse.read(spec).count() == 0 and not warehouse.exists(spec)
-    one = spark.createDataFrame([(dt.date(2024, 1, 1), 1, 1.0, 1.0, 0.0, 0.0)], TURNOVER_ROW)
-    two = spark.createDataFrame([(dt.date(2024, 1, 2), 2, 2.0, 2.0, 0.0, 0.0)], TURNOVER_ROW)
-    warehouse.write(spec, one)
-    before = warehouse.read(spec)
-    warehouse.write(spec, before.unionByName(two.select(*before.columns)))
-    assert before.count() == 1
-    assert warehouse.read(spec).count() == 2
-    assert dict(warehouse.read(spec).dtypes)["credit_amount"] == "decimal(23,8)"
-
-
-def test_replace_range_clears_empty_days_and_keeps_others(spark):
+    assert warehouse.read(spec).count() == 0
+    warehouse.write(spec, _turnover(spark, JAN, FEB))
+    stored = warehouse.read(spec)
+    assert dict(stored.dtypes)["credit_amount"] == "decimal(23,8)" and stored.columns == spec.column_names
+    warehouse.write(spec, stored.where(F.col("on_date") == F.lit(FEB)).withColumn("credit_amount", F.col("credit_amount") + 1))
+    assert _stored(warehouse) == [(FEB, 2.0)]
+    assert spark.sql(f"select count(*) from {warehouse.schema}.{spec.name}").first()[0] == 1
+
+
+def test_replace_range_clears_empty_days_and_leaves_other_months_alone(spark):
     warehouse = Warehouse.fresh(spark, "test-range")
     spec = schemas.TURNOVER_MART
-    rows = [(dt.date(2024, 1, d), 1, float(d), float(d), 0.0, 0.0) for d in range(1, 6)]
-    warehouse.write(spec, spark.createDataFrame(rows, TURNOVER_ROW))
-    new = spark.createDataFrame([(dt.date(2024, 1, 3), 1, 30.0, 30.0, 0.0, 0.0)], TURNOVER_ROW)
+    days = [dt.date(2024, 2, d) for d in range(1, 6)]
+    warehouse.write(spec, _turnover(spark, JAN, *days, MAR))
+    before = _files(warehouse, "2024-01-01")
     for _ in range(2):
-        warehouse.replace_range(spec, new, "on_date", dt.date(2024, 1, 2), dt.date(2024, 1, 4))
-    got = sorted((r.on_date.day, float(r.credit_amount)) for r in warehouse.read(spec).collect())
-    assert got == [(1, 1.0), (3, 30.0), (5, 5.0)]
+        warehouse.replace_range(spec, _turnover(spark, days[2], amount=30.0), days[1], dt.date(2024, 3, 31))
+    assert _stored(warehouse) == [(JAN, 1.0), (days[0], 1.0), (days[2], 30.0)]
+    assert _files(warehouse, "2024-01-01") == before
+
+
+def test_a_later_session_finds_the_stored_tables(spark):
+    warehouse = Warehouse.fresh(spark, "test-reopen")
+    warehouse.write(schemas.TURNOVER_MART, _turnover(spark, JAN, FEB))
+    spark.sql(f"DROP TABLE {warehouse.table_name(schemas.TURNOVER_MART)}")
+    assert _stored(Warehouse(spark, warehouse.root)) == [(JAN, 1.0), (FEB, 1.0)]
+
+
+def test_a_run_ends_with_the_outcome_of_its_own_log_rows(spark):
+    warehouse = Warehouse.fresh(spark, "test-run")
+    outcomes = []
+    for level in ("ERROR", "INFO"):
+        with warehouse.run("ds", "load") as run:
+            warehouse.log("ds", level, "message")
+        outcomes.append(run.status)
+    with pytest.raises(ValueError, match="made up"), warehouse.run("ds", "load"):
+        raise ValueError("made up for the test")
+    assert outcomes == ["FAILED", "SUCCESS"]
+    levels = [r.log_level for r in warehouse.read_log().orderBy("log_date").collect()]
+    assert levels == ["ERROR", "FAILED", "INFO", "SUCCESS", "ERROR", "FAILED"]
 
 
 def test_log_is_append_only(spark):
