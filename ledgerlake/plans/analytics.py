@@ -18,7 +18,7 @@ from ledgerlake.functions import ACTIVE, MONEY, PASSIVE, is_local_currency, ledg
 from ledgerlake.functions.accounts import signed_movement
 from ledgerlake.functions.money import convert
 from ledgerlake.operators.accounts import version_as_of, with_day_attributes
-from ledgerlake.operators.rates import account_currencies, rate_calendar, with_account_rate
+from ledgerlake.operators.rates import account_currencies, rate_calendar, snapshot_currency_pairs, with_account_rate
 from ledgerlake.plans.ledger import Ledger
 from ledgerlake.plans.params import DEFAULT_PARAMS
 from ledgerlake.sources.tables import LedgerTables
@@ -417,6 +417,35 @@ def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def turnover_conversion_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Turnover booked at another currency's rate than the account's own, per month, currency and cause.
+
+    The balance snapshot decides at which rate turnover is booked.  ``cause``
+    is ``missing`` if it names no currency for the account on any date, and
+    ``different`` if it names another than the account table.
+    """
+    ledger = Ledger(spark, root)
+    t, p = ledger.tables, DEFAULT_PARAMS
+    owned = with_day_attributes(_turnover_2024(ledger), t.accounts, ("currency_rk",), {"account_rk": ""}, date_col="on_date")
+    priced = owned.where(F.col("currency_rk").isNotNull()).join(
+        rate_calendar(t.rates, p.period_start, p.period_end), ["currency_rk", "on_date"], "left"
+    )
+    sides = ("credit_amount", "debet_amount")
+    wrong = priced.withColumns({f"{s}_expected": convert(s, "rate") for s in sides}).where(
+        (F.col("credit_amount_rub") != F.col("credit_amount_expected")) | (F.col("debet_amount_rub") != F.col("debet_amount_expected"))
+    )
+    known = snapshot_currency_pairs(t.balances).select("account_rk", F.lit("different").alias("cause")).distinct()
+    booked, expected = (
+        F.sum(F.col(f"credit_amount_{kind}") + F.col(f"debet_amount_{kind}")).cast(MONEY) for kind in ("rub", "expected")
+    )
+    return (
+        wrong.join(known, "account_rk", "left")
+        .groupBy(_month("on_date").alias("month"), "currency_rk", F.coalesce("cause", F.lit("missing")).alias("cause"))
+        .agg(F.count("*").alias("account_days"), booked.alias("booked_rub"), expected.alias("expected_rub"))
+        .withColumn("difference", (F.col("booked_rub") - F.col("expected_rub")).cast(MONEY))
+    )
+
+
 # --------------------------------------------------------------------------- report views
 
 

@@ -7,7 +7,7 @@ WITH v AS (
     UNION ALL
     SELECT 'ft_balance_f', 'bad_date', 'on_date', COUNT(*) FILTER (WHERE on_date IS NOT NULL AND COALESCE(TRY_STRPTIME(TRIM(on_date), '%d.%m.%Y'), TRY_STRPTIME(TRIM(on_date), '%Y-%m-%d'))::DATE IS NULL) FROM ft_balance_f
     UNION ALL
-    SELECT 'ft_balance_f', 'duplicate_key', 'on_date,account_rk', COALESCE(SUM(n), 0) FROM (SELECT COUNT(*) AS n FROM (SELECT COALESCE(TRY_STRPTIME(TRIM(on_date), '%d.%m.%Y'), TRY_STRPTIME(TRIM(on_date), '%Y-%m-%d'))::DATE AS on_date, account_rk FROM ft_balance_f) GROUP BY on_date, account_rk HAVING COUNT(*) > 1)
+    SELECT 'ft_balance_f', 'duplicate_key', 'on_date,account_rk', COALESCE(SUM(n), 0) FROM (SELECT COUNT(*) AS n FROM (SELECT COALESCE(TRY_STRPTIME(TRIM(on_date), '%d.%m.%Y'), TRY_STRPTIME(TRIM(on_date), '%Y-%m-%d'))::DATE AS on_date, account_rk FROM ft_balance_f) WHERE on_date IS NOT NULL GROUP BY on_date, account_rk HAVING COUNT(*) > 1)
     UNION ALL
     SELECT 'ft_posting_f' AS table_name, 'not_null' AS rule, 'oper_date' AS column_name, COUNT(*) FILTER (WHERE oper_date IS NULL) AS violations FROM ft_posting_f
     UNION ALL

@@ -116,7 +116,9 @@ def check_constraints(raw: DataFrame, spec: TableSpec, date_formats=SNAPSHOT_DAT
                     for k in spec.key
                 ]
             )
-            n = int(_duplicate_key_rows(keyed, spec.key).first()["n"])
+            # An unreadable date is a violation of its own and says nothing about the key.
+            readable = keyed.dropna(subset=[k for k in spec.key if k in spec.date_text]) if spec.date_text else keyed
+            n = int(_duplicate_key_rows(readable, spec.key).first()["n"])
             if n:
                 out.append(("duplicate_key", ",".join(spec.key), n))
     return out

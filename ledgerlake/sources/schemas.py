@@ -269,6 +269,36 @@ REPORT_COPY = TableSpec(
     max_lengths=REPORT.max_lengths,
 )
 
+STATEMENTS = TableSpec(
+    name="dm_account_statement_f",
+    layer="dm",
+    month_of="oper_date",
+    columns=_cols(
+        ("account_rk", LongType()),
+        ("account_number", StringType()),
+        ("oper_date", DateType()),
+        ("side", StringType()),
+        ("counterparty_rk", LongType()),
+        ("amount", MONEY),
+        ("opening_balance", MONEY),
+        ("closing_balance", MONEY),
+    ),
+    write_mode="replace",
+)
+
+RATE_CORRECTION = TableSpec(
+    name="dm_rate_correction_f",
+    layer="dm",
+    month_of="first_changed_day",
+    columns=_cols(
+        ("account_rk", LongType()),
+        ("first_changed_day", DateType()),
+        ("old_balance_rub", MONEY),
+        ("new_balance_rub", MONEY),
+    ),
+    write_mode="replace",
+)
+
 LOG = TableSpec(
     name="audit_log",
     layer="logs",
