@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +32,16 @@ WAITING = 256
 _SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
 #: How byte-level vocabularies split a text.  Both patterns split alike if no two white-space characters meet.
 _ANY_SPACE, _SINGLE_SPACES = _SPLIT + r"|\s+(?!\S)|\s+", _SPLIT + r"|\s"
+#: The fast tokenizer keeps a stack entry for each character of a run of white space.
+_LONG_BLANK = r"(?<!\s)\s{10000}"
 
 
 @dataclass(frozen=True)
 class Limits:
+    """What one sequence may hold.  By default only its tokens are limited."""
+
     tokens: int = 2048
-    segments: int = 64
+    segments: int = 2048
     loss_tokens: int = 2048
 
 
@@ -52,8 +57,17 @@ def tokenizer(folder: str) -> Callable[[str], np.ndarray]:
         tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=added)
         for name, pattern in (("general", _ANY_SPACE), ("simple", _SINGLE_SPACES))
     )
-    double_space = regex.compile(r"\s\s")
-    return lambda text: (general if double_space.search(text) else simple).encode_to_numpy(text, allowed_special="all")
+    safe = tokenizers.Tokenizer.from_file(os.path.join(folder, ADDED_TOKENS))
+    double_space, long_blank = regex.compile(r"\s\s"), regex.compile(_LONG_BLANK)
+
+    def encode(text: str) -> np.ndarray:
+        if not double_space.search(text):
+            return simple.encode_to_numpy(text, allowed_special="all")
+        if long_blank.search(text):
+            return np.array(safe.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        return general.encode_to_numpy(text, allowed_special="all")
+
+    return encode
 
 
 class _Packer:
@@ -137,8 +151,10 @@ def pack(
     Columns: the id as doc_id, start and length in the example's tokens, ids
     (little-endian unsigned 32-bit), doc_tokens, sequence_id and the offset
     within that sequence.  ``encode`` makes the tokenizer inside a task.  An
-    end token follows every text, and a null text is that token alone.  All
-    tokens bear loss.  Each task packs the rows it reads, so nothing is
+    end token follows every text, and a null text is that token alone.  For
+    instruction data the text column is an array of structs with the text of
+    each turn and ``loss``, whether its tokens bear loss; the end token bears
+    loss if the last turn does.  All tokens of plain text do.  Each task packs the rows it reads, so nothing is
     shuffled, and a task that runs again gives the same sequences.
     """
 
@@ -160,16 +176,25 @@ def pack(
 
         pieces: list[tuple] = []
         for batch in batches:
-            for key, text in zip(batch.column(0), batch.column(1), strict=True):
-                ids = np.append(tokens(text.as_py() or ""), np.uint32(END_OF_DOCUMENT))
-                for piece in packer.add(key.as_py(), ids, np.ones(len(ids), dtype=bool)):
+            for key, turns in zip(batch.column(0), batch.column(1), strict=True):
+                turns = turns.as_py()
+                if not isinstance(turns, list):
+                    turns = [{"text": turns, "loss": True}]
+                encoded = [tokens(turn["text"] or "") for turn in turns]
+                ids = np.concatenate([*encoded, [END_OF_DOCUMENT]]).astype(np.uint32)
+                bears = [bool(turn["loss"]) for turn in turns] or [True]
+                loss = np.repeat([*bears, bears[-1]], [*map(len, encoded or [[]]), 1])
+                for piece in packer.add(key.as_py(), ids, loss):
                     pieces.append(piece)
                     if len(pieces) >= 1000:
                         yield table(pieces)
                         pieces = []
         yield table(pieces + list(packer.finish()))
 
-    rows = examples.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
+    turns = dict(examples.dtypes)[text_column].startswith("array")
+    kind = "array<struct<text: string, loss: boolean>>" if turns else "string"
+    text = F.transform(text_column, lambda turn: F.struct(turn["text"], turn["loss"])) if turns else F.col(text_column)
+    rows = examples.select(F.col(id_column).cast("long").alias("id"), text.cast(kind).alias("text"))
     return rows.mapInArrow(
         run, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )
