@@ -12,6 +12,7 @@ import html
 import re
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -31,7 +32,8 @@ LARGE_PAGES = 48
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|title|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>",
+    # Quotes enclose a value only behind an equals sign; elsewhere they are ordinary characters.
+    r"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]*))*+)>|<[!?][^>]*>",
     re.S | re.I,
 )
 _CUE = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
@@ -49,6 +51,22 @@ _NOT_ARTICLE = frozenset(
     "login menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply respond search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside those in one name, as in "site-footer"; "has-comments" or "share-of-votes" name something else.
+_PARTS_OF_PAGES = frozenset(
+    "area bar block blog body bottom box buttons column container first form global header icons inner item items last left links list "
+    "main media outer page panel post posts primary right section secondary site slot thread title top wrap wrapper".split()
+)
+#: Names of elements that hold the article, whatever else they are called.
+_ARTICLE = frozenset("article body content entry main post story text".split())
+
+
+@lru_cache(maxsize=4096)
+def _marks_boilerplate(cues: str) -> bool:
+    """Whether an element's class, id and role say that it is no part of the article."""
+    names = [set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())) - {""} for name in cues.split()]
+    if any(len(name) == 1 and name <= _ARTICLE for name in names):
+        return False
+    return any(name & _NOT_ARTICLE and name <= _NOT_ARTICLE | _PARTS_OF_PAGES for name in names)
 
 
 @dataclass
@@ -56,6 +74,8 @@ class Node:
     tag: str
     cues: str = ""
     parts: list[Node | str] = field(default_factory=list)
+    #: Whether the page's main element lies inside.
+    holds_main: bool = False
 
     @property
     def nodes(self) -> list[Node]:
@@ -64,9 +84,9 @@ class Node:
     def left_out(self, in_article: bool) -> bool:
         if self.tag in _LEFT_OUT or self.tag == "header" and not in_article:
             return True
-        return bool(self.cues) and self.tag not in ("html", "body", "article", "main") and not _NOT_ARTICLE.isdisjoint(
-            re.split(r"[^a-z]+", self.cues.lower())
-        ) or self.tag == "article" and "comment" in self.cues.lower()
+        if self.tag == "article":
+            return "comment" in self.cues.lower()
+        return bool(self.cues) and self.tag not in ("html", "body", "main") and not self.holds_main and _marks_boilerplate(self.cues)
 
 
 def parse(page: str) -> Node:
@@ -103,6 +123,11 @@ def parse(page: str) -> Node:
         rest = m["rest"]
         node = Node(name, " ".join("".join(c) for c in _CUE.findall(rest)) if rest else "")
         add(node)
+        if name == "main":
+            for above in reversed(stack):
+                if above.holds_main:
+                    break
+                above.holds_main = True
         if name not in _VOID and not rest.endswith("/"):
             stack.append(node)
     if read < len(page):
