@@ -394,6 +394,32 @@ def revaluation_by_ledger(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def balance_ageing(spark: SparkSession, root: str) -> DataFrame:
+    """Year-end balances split by the month their money came in, the oldest spent first.
+
+    Going back from the year's end, each day's increase counts until the
+    balance is covered.  The windows reuse the account order of the daily
+    balances.
+    """
+    by_day = Window.partitionBy("account_rk").orderBy("on_date")
+    balance = F.coalesce("balance_out", zero())
+    at_end = F.max(F.when(F.col("on_date") == F.lit(DEFAULT_PARAMS.period_end), balance)).over(Window.partitionBy("account_rk"))
+    days = Ledger(spark, root).daily_balances.select(
+        "account_rk",
+        "on_date",
+        F.greatest(balance - F.lag(balance, 1, 0).over(by_day), zero()).cast(MONEY).alias("inflow"),
+        at_end.alias("due"),
+    )
+    later = F.coalesce(F.sum("inflow").over(by_day.rowsBetween(1, Window.unboundedFollowing)), zero())
+    left = F.least("inflow", F.greatest(F.col("due") - later, zero())).cast(MONEY)
+    return (
+        days.withColumn("left", left)
+        .where("due > 0 and left > 0")
+        .groupBy("account_rk", F.to_date(_month("on_date")).alias("month"))
+        .agg(F.sum("left").cast(MONEY).alias("amount"))
+    )
+
+
 def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """The later snapshot's balances against the computed balances of that day."""
     from ledgerlake.plans.marts import snapshot_rows

@@ -1,15 +1,13 @@
-"""Bringing stored marts up to date after exchange rates were corrected."""
+"""Bringing stored marts up to date after exchange rates or posting extracts were corrected."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.rates import rate_calendar, snapshot_currency_pairs
 from ledgerlake.plans import marts
-from ledgerlake.plans.jobs import MARTS_LAYER, last_balances
+from ledgerlake.plans.jobs import MARTS_LAYER, backfill_balance, last_balances
 from ledgerlake.plans.params import DEFAULT_PARAMS, LedgerParams
 from ledgerlake.sources import schemas
 from ledgerlake.sources.upsert import check_source_keys, merge_upsert
@@ -70,9 +68,7 @@ def _roll_changed(warehouse: Warehouse, tables, rates: DataFrame, currencies: Da
         concerned(warehouse.read(schemas.TURNOVER_MART, lo, end)), concerned(opening), concerned(tables.accounts), lo, end
     ).where(F.col("on_date") >= F.lit(start))
     # Used twice, and the second use overwrites what the first compares it with.
-    path = warehouse.scratch_path(f"rolled_{uuid.uuid4().hex}")
-    rolled.write.parquet(path)
-    rolled = warehouse.spark.read.schema(rolled.schema).parquet(path)
+    rolled = warehouse.stage(rolled, "rolled")
     stored = warehouse.read(spec, start, end).where(F.col("on_date") >= F.lit(start))
     before = stored.select("account_rk", "on_date", F.col("balance_out_rub").alias("old"))
     changed_day = F.when(~F.col("old").eqNullSafe(F.col("balance_out_rub")), F.col("on_date"))
@@ -89,3 +85,48 @@ def _roll_changed(warehouse: Warehouse, tables, rates: DataFrame, currencies: Da
     warehouse.write(schemas.RATE_CORRECTION, changes)
     others = stored.join(accounts, "account_rk", "left_anti").select(*spec.column_names)
     warehouse.replace_range(spec, others.unionByName(rolled.select(*spec.column_names)), start, end)
+
+
+def replace_files(warehouse: Warehouse, delivered: DataFrame, params: LedgerParams = DEFAULT_PARAMS) -> DataFrame:
+    """Replace the stored postings of every extract file in ``delivered`` and update both marts.
+
+    Only months with postings of these files are rewritten; turnover is summed
+    again over their days, and balances roll on from the first.  Returns a row
+    for each account-day whose turnover changed, with its sums and balance
+    before and after.  Files that hold what is stored already change nothing.
+    """
+    tables, spec = WarehouseTables(warehouse), schemas.POSTINGS
+    delivered = delivered.select(*spec.column_names)
+    files = delivered.select("source_file").distinct()
+    replaced = warehouse.read(spec).join(files, "source_file", "left_semi").select("oper_date")
+    days = replaced.unionByName(delivered.select("oper_date")).groupBy(F.to_date(F.trunc("oper_date", "month")).alias("month"))
+    spans = days.agg(F.min("oper_date"), F.max("oper_date")).collect()
+    months = [r[0] for r in spans]
+    lo, hi = min((r[1] for r in spans), default=params.period_start), max((r[2] for r in spans), default=params.period_start)
+    others = warehouse.read_months(spec, months).join(files, "source_file", "left_anti").select(*spec.column_names)
+    names = [f"{spec.name}: replaced {r[0]}" for r in files.orderBy("source_file").collect()]
+    warehouse.replace_months(spec, others.unionByName(delivered), months)
+    warehouse.log_many("ds", [("INFO", name) for name in names])
+
+    turnover = marts.turnover_mart(warehouse.read(spec, lo, hi), tables.balances, tables.rates, lo, hi)
+    turnover = warehouse.stage(turnover, "turnover")
+    keys, amounts = ["on_date", "account_rk"], ("debet_amount", "credit_amount")
+
+    def sums(rows: DataFrame, state: str) -> DataFrame:
+        return rows.select(*keys, *[F.col(a).alias(f"{state}_{a}") for a in amounts])
+
+    def balances(state: str) -> DataFrame:
+        return warehouse.read(schemas.BALANCE_MART, lo, hi).select(*keys, F.col("balance_out").alias(f"{state}_balance"))
+
+    before = warehouse.read(schemas.TURNOVER_MART, lo, hi).where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
+    both = sums(before, "old").join(sums(turnover, "new"), keys, "full").na.fill(0)
+    differs = F.lit(False)
+    for a in amounts:
+        differs |= F.col(f"old_{a}") != F.col(f"new_{a}")
+    changed = warehouse.stage(both.where(differs).join(balances("old"), keys, "left"), "changed")
+    warehouse.replace_range(schemas.TURNOVER_MART, turnover, lo, hi)
+    start = max(lo, params.period_start)
+    if start <= params.period_end:
+        backfill_balance(warehouse, tables, warehouse.read(schemas.TURNOVER_MART, start, params.period_end), start, params.period_end)
+    columns = [f"{state}_{a}" for a in amounts for state in ("old", "new")]
+    return changed.join(balances("new"), keys, "left").select(*keys, *columns, "old_balance", "new_balance")

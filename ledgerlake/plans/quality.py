@@ -7,11 +7,13 @@ shuffles at any scale.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ledgerlake.functions import MONEY, money
+from ledgerlake.functions import MONEY, ledger_of, money, parse_date_text
 from ledgerlake.operators.accounts import join_periods, version_periods
 from ledgerlake.plans.params import DEFAULT_PARAMS
 from ledgerlake.sources.tables import LedgerTables
@@ -173,3 +175,62 @@ def missing_opening_balances(spark: SparkSession, root: str) -> DataFrame:
     return versions_valid_on(t.accounts, d).join(snapshot, "account_rk", "left_anti").select(
         "account_rk", "account_number", "char_type", "currency_code"
     )
+
+
+def broken_references(spark: SparkSession, root: str) -> DataFrame:
+    """Ids that refer to an account, currency or ledger account which is missing or not valid on the row's day.
+
+    References are counted per id and day before they meet their parents, so
+    an account named by a tenth of all postings is a row per day.
+    """
+    t = LedgerTables(spark, root)
+    snapshot_day = parse_date_text("on_date")
+
+    def references(name: str, rows: DataFrame, day, columns: dict[str, tuple]) -> DataFrame:
+        named = [
+            F.struct(F.lit(column).alias("column_name"), F.lit(parent).alias("parent"), value.cast("string").alias("id"))
+            for column, (parent, value) in columns.items()
+        ]
+        return rows.select(F.lit(name).alias("table_name"), day.alias("day"), F.inline(F.array(*named)))
+
+    start = F.col("data_actual_date")
+    found = [
+        references(
+            "ft_posting_f", t.postings, F.col("oper_date"), {c: ("account", F.col(c)) for c in ("debet_account_rk", "credit_account_rk")}
+        ),
+        references(
+            "ft_balance_f", t.balances, snapshot_day, {"account_rk": ("account", F.col("account_rk")), "currency_rk": ("currency", F.col("currency_rk"))}
+        ),
+        references(
+            "md_account_d", t.accounts, start, {"currency_rk": ("currency", F.col("currency_rk")), "account_number": ("ledger", ledger_of("account_number"))}
+        ),
+        references("md_exchange_rate_d", t.rates, start, {"currency_rk": ("currency", F.col("currency_rk"))}),
+    ]
+    counted = (
+        reduce(DataFrame.unionByName, found)
+        .where("id is not null and day is not null")
+        .groupBy("table_name", "column_name", "parent", "id", "day")
+        .agg(F.count("*").alias("rows"))
+    )
+    parents = reduce(
+        DataFrame.unionByName,
+        [
+            rows.select(F.lit(kind).alias("parent"), F.col(key).cast("string").alias("id"), F.col(first).alias("first"), F.col(last).alias("last"))
+            for kind, rows, key, first, last in (
+                ("account", t.accounts, "account_rk", "data_actual_date", "data_actual_end_date"),
+                ("currency", t.currencies, "currency_rk", "data_actual_date", "data_actual_end_date"),
+                ("ledger", t.ledger, "ledger_account", "start_date", "end_date"),
+            )
+        ],
+    )
+    p, c = parents.alias("p"), counted.alias("c")
+    same = (F.col("c.parent") == F.col("p.parent")) & (F.col("c.id") == F.col("p.id"))
+    valid = (F.col("c.day") >= F.col("p.first")) & (F.col("p.last").isNull() | (F.col("c.day") <= F.col("p.last")))
+    known = parents.select("parent", "id", F.lit("not_valid").alias("problem")).distinct()
+    return (
+        c.join(p, same & valid, "left_anti")
+        .groupBy("table_name", "column_name", "parent", "id")
+        .agg(F.sum("rows").alias("broken_rows"), F.min("day").alias("first_date"), F.max("day").alias("last_date"))
+        .join(known, ["parent", "id"], "left")
+        .select("table_name", "column_name", "id", F.coalesce("problem", F.lit("unknown")).alias("problem"), "broken_rows", "first_date", "last_date")
+    )

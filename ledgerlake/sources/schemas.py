@@ -299,6 +299,18 @@ RATE_CORRECTION = TableSpec(
     write_mode="replace",
 )
 
+MART_DAMAGE = TableSpec(
+    name="dm_mart_damage_f",
+    layer="dm",
+    month_of="on_date",
+    columns=_cols(
+        ("mart", StringType()),
+        ("on_date", DateType()),
+        *[(f"{kind}_rows", LongType()) for kind in ("expected", "stored", "missing", "surplus", "wrong")],
+    ),
+    write_mode="replace",
+)
+
 LOG = TableSpec(
     name="audit_log",
     layer="logs",

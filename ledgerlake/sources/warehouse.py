@@ -126,6 +126,10 @@ class Warehouse:
             rows = rows.where(F.col(MONTH) <= F.lit(hi))
         return rows.select(*spec.column_names)
 
+    def read_months(self, spec: TableSpec, months: list[dt.date]) -> DataFrame:
+        """The stored rows of some months; files of other months are not read."""
+        return self.spark.table(self.table_name(spec)).where(F.col(MONTH).isin(sorted(months))).select(*spec.column_names)
+
     def _insert(self, spec: TableSpec, rows: DataFrame, overwrite: bool) -> set[dt.date]:
         """Write rows to their months, in files of even size; return these months."""
         seen = Observation()
@@ -156,13 +160,18 @@ class Warehouse:
         with _APPEND_LOCK:
             _typed(rows, spec).write.insertInto(self.table_name(spec))
 
+    def replace_months(self, spec: TableSpec, rows: DataFrame, months: list[dt.date]) -> None:
+        """Make ``rows`` the whole content of some months; they must not have rows of others."""
+        written = self._insert(spec, rows, overwrite=True)
+        self._clear(spec, [m for m in self.months(spec) if m in set(months) - written])
+
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Merge rows on the table's key, which names its date; only months among ``rows`` are rewritten.
 
         The rows must have been checked for different rows with one key.
         """
         touched = [r[0] for r in rows.select(_month_of(spec)).distinct().collect()]
-        stored = self.spark.table(self.table_name(spec)).where(F.col(MONTH).isin(touched)).select(*spec.column_names)
+        stored = self.read_months(spec, touched)
         self._insert(spec, merge_upsert(stored, _typed(rows, spec), spec.key, check_keys=False), overwrite=True)
 
     def create_tables(self, specs) -> None:
@@ -177,10 +186,15 @@ class Warehouse:
         """
         inside = F.col(spec.month_of).between(F.lit(lo), F.lit(hi))
         cut = {d.replace(day=1) for d in (lo, hi + dt.timedelta(days=1)) if d.day > 1}
-        kept = self.spark.table(self.table_name(spec)).where(F.col(MONTH).isin(sorted(cut)) & ~inside)
-        columns = spec.column_names
-        written = self._insert(spec, kept.select(*columns).unionByName(rows.select(*columns).where(inside)), overwrite=True)
-        self._clear(spec, [m for m in self.months(spec) if lo.replace(day=1) <= m <= hi and m not in written])
+        kept = self.read_months(spec, list(cut)).where(~inside)
+        months = [m for m in self.months(spec) if lo.replace(day=1) <= m <= hi]
+        self.replace_months(spec, kept.unionByName(rows.select(*spec.column_names).where(inside)), months)
+
+    def stage(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write rows aside and read them back, to use them after the tables that they come from have changed."""
+        path = self.scratch_path(f"{name}_{uuid.uuid4().hex}")
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     # ------------------------------------------------------------------ log
 

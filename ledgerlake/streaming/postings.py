@@ -64,7 +64,7 @@ def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/{BATCH_COLUMN}={batch_id:010d}"
 
 
-def _run_to_end(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append") -> None:
+def run_to_end(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything that has arrived, then stop; progress stays in ``checkpoint``."""
     query = (
         stream.writeStream.outputMode(output_mode)
@@ -114,7 +114,7 @@ def ingest_arrivals(
         files = [r[0] for r in batch.select("source_file").distinct().collect()]
         warehouse.log_many("ds", [("INFO", f"{POSTINGS.name}: applied {f}") for f in sorted(files)])
 
-    _run_to_end(posting_stream(spark, arrivals, files_per_batch, fmt), apply, warehouse.root + "/streams/ingest")
+    run_to_end(posting_stream(spark, arrivals, files_per_batch, fmt), apply, warehouse.root + "/streams/ingest")
 
 
 def ingested_postings(warehouse: Warehouse) -> DataFrame:
@@ -142,7 +142,7 @@ def update_turnover(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_folder(target, batch_id))
 
-    _run_to_end(sums, apply, warehouse.root + "/streams/turnover", output_mode="update")
+    run_to_end(sums, apply, warehouse.root + "/streams/turnover", output_mode="update")
 
 
 def current_turnover(warehouse: Warehouse, balances: DataFrame, rates: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def watch_late_arrivals(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_folder(target, batch_id))
 
-    _run_to_end(late, apply, warehouse.root + "/streams/late", output_mode="update")
+    run_to_end(late, apply, warehouse.root + "/streams/late", output_mode="update")
 
 
 def late_arrival_report(warehouse: Warehouse) -> DataFrame:
