@@ -62,10 +62,10 @@ class Router:
 def _nearest(queries: np.ndarray, vectors: np.ndarray, count: int, own: np.ndarray) -> np.ndarray:
     """Indexes of the vectors with the largest inner product, ``own`` being each query's own."""
     out = []
-    for start in range(0, len(queries), 1024):
-        scores = queries[start : start + 1024] @ vectors.T
-        scores[np.arange(len(scores)), own[start : start + 1024]] = -np.inf
-        out.append(np.argpartition(-scores, count - 1, axis=1)[:, :count])
+    for start in range(0, len(queries), 128):
+        scores = queries[start : start + 128] @ vectors.T
+        scores[np.arange(len(scores)), own[start : start + 128]] = -np.inf
+        out.append(np.argpartition(-scores, count - 1, axis=1)[:, :count].copy())
     return np.concatenate(out)
 
 
@@ -117,7 +117,8 @@ def learn_router(sample: np.ndarray, longest: float, parts: int) -> Router:
     label = cut_graph(_nearest(indexed, indexed, EDGES, rows), parts.bit_length() - 1)
     answers = _nearest(sample, sample, EDGES, rows)
     one_hot = np.eye(parts)[label]
-    targets = one_hot[answers].mean(axis=1)
+    held = np.bincount((rows[:, None] * parts + label[answers]).ravel(), minlength=len(rows) * parts)
+    targets = held.reshape(len(rows), parts) / EDGES
     learned, held_out = rows % 5 > 0, rows % 5 == 0
     features = np.concatenate([router.indexed(sample)[learned], asked[learned]])
     router = Router(_fit(features, np.concatenate([one_hot[learned], targets[learned]])), longest, 1)
