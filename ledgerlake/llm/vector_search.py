@@ -21,9 +21,11 @@ from ledgerlake.llm.storage import stored
 
 #: Vectors that the partitions are learned from, chosen by a hash.
 SAMPLE_VECTORS = 8192
-#: Vectors to a part on average, until there are as many parts as the sample can teach.
-PART_VECTORS = 2048
-MOST_PARTS = 256
+#: There are LEAST_PARTS parts; more, up to MOST_PARTS, once they would hold over PART_VECTORS each.
+LEAST_PARTS, MOST_PARTS = 32, 256
+PART_VECTORS = 4096
+#: Vectors of the sample that teach one part; small tables have fewer parts.
+TAUGHT_BY = 32
 #: Share of the held-out vectors' neighbours that must lie in the parts visited.
 RECALL = 0.94
 #: Edges that each vector adds to the graph, and nearest vectors that a part should hold.
@@ -212,9 +214,8 @@ def nearest_vectors(
 
 def _search(vectors: DataFrame, queries: DataFrame, rows: int, longest: float, count: int) -> DataFrame:
     """(query, score, ids): the ``count`` best of the ``rows`` different vectors of one length for each query."""
-    parts = 1
-    while parts < MOST_PARTS and parts * PART_VECTORS < rows:
-        parts *= 2
+    wanted = min(max(LEAST_PARTS, rows // PART_VECTORS), MOST_PARTS, max(1, min(rows, SAMPLE_VECTORS) // TAUGHT_BY))
+    parts = 1 << wanted.bit_length() - 1
     chance = F.pmod(F.xxhash64("vector"), F.lit(1 << 30)) < int(SAMPLE_VECTORS / rows * (1 << 30))
     sample = _matrix(vectors.where(chance).orderBy(F.xxhash64("vector")).limit(SAMPLE_VECTORS).select("vector").toArrow()["vector"])
     router = learn_router(sample, longest, parts)
