@@ -39,6 +39,7 @@ class TableSpec:
     # Text columns holding dates, parsed by the listed formats.
     date_text: tuple[str, ...] = ()
     # Date column by whose month the stored table is partitioned; part of the key, if there is one.
+    # Dimensions have none: their few rows start in many different months and are stored together.
     month_of: str = ""
     # Columns that written rows may lack.
     optional: tuple[str, ...] = ()
@@ -94,7 +95,6 @@ POSTINGS = TableSpec(
 ACCOUNTS = TableSpec(
     name="md_account_d",
     layer="ds",
-    month_of="data_actual_date",
     columns=_cols(
         ("data_actual_date", DateType()),
         ("data_actual_end_date", DateType()),
@@ -120,7 +120,6 @@ ACCOUNTS = TableSpec(
 CURRENCIES = TableSpec(
     name="md_currency_d",
     layer="ds",
-    month_of="data_actual_date",
     columns=_cols(
         ("currency_rk", LongType()),
         ("data_actual_date", DateType()),
@@ -136,7 +135,6 @@ CURRENCIES = TableSpec(
 RATES = TableSpec(
     name="md_exchange_rate_d",
     layer="ds",
-    month_of="data_actual_date",
     columns=_cols(
         ("data_actual_date", DateType()),
         ("data_actual_end_date", DateType()),
@@ -153,7 +151,6 @@ RATES = TableSpec(
 LEDGER = TableSpec(
     name="md_ledger_account_s",
     layer="ds",
-    month_of="start_date",
     columns=_cols(
         ("chapter", StringType()),
         ("chapter_name", StringType()),

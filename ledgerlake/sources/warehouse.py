@@ -2,8 +2,8 @@
 
 Tables lie in the session's catalog, so SQL can name them, and their files
 under one folder, so a later session that opens the folder finds them again.
-Every table but the log is partitioned by the month of its date column.  A
-write replaces only the months that it brings rows for: Spark stages the new
+Facts, marts and reports are partitioned by the month of their date column;
+a dimension is a single partition.  A write replaces only the months that it brings rows for: Spark stages the new
 files and moves them into place when the whole job has succeeded, so a failed
 write leaves the stored rows as they were, and a plan may read the table that
 it writes.  A frame read before a write must be read again after it.
@@ -166,7 +166,7 @@ class Warehouse:
         self._clear(spec, [m for m in self.months(spec) if m in set(months) - written])
 
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Merge rows on the table's key, which names its date; only months among ``rows`` are rewritten.
+        """Merge rows on the table's key; of a table with months only those among ``rows`` are rewritten.
 
         The rows must have been checked for different rows with one key.
         """
