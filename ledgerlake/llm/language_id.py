@@ -68,7 +68,7 @@ class Model:
     def __init__(self, languages: list[str], counts: np.ndarray):
         self.languages, self.codes = languages, codewords(len(languages))
         shares = (counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)
-        self.weights = np.zeros((CELLS, self.codes.shape[1]), dtype=np.float32)
+        self.weights = np.zeros((CELLS, self.codes.shape[1]), dtype=np.float32, order="F")
         for bit, column in enumerate(self.codes.T):
             self.weights[:, bit] = np.log(shares[column > 0].mean(axis=0) / shares[column < 0].mean(axis=0))
         margins = np.maximum(self.codes * (shares @ self.weights), 1e-9)
@@ -79,7 +79,11 @@ class Model:
         names, scores = [], []
         for first, end, block, ends in text_blocks(texts):
             starts = np.concatenate([[0], ends[:-1]])
-            answers = np.add.reduceat(self.weights[_trigrams(block)], starts, axis=0)
+            cells = _trigrams(block)
+            # One classifier at a time, so that a long text needs no more memory when there are many.
+            answers = np.empty((len(ends), self.weights.shape[1]))
+            for bit, weights in enumerate(self.weights.T):
+                answers[:, bit] = np.add.reduceat(weights[cells], starts)
             answers = answers / (ends - starts)[:, None] / self.expected
             losses = np.exp(-answers[:, None, :] * self.codes[None, :, :])
             distance = (losses * self.reliability).sum(axis=2)
@@ -110,6 +114,7 @@ def identify(texts: DataFrame, model: Model | None, text_column: str = "text") -
 
     A text that is null or has no letter is ``und`` with score 0, and so is
     every text if nothing was learned.  Whole texts are read, however long.
+    A column named ``identified`` is replaced.
     """
     bound = texts.sparkSession.sparkContext.broadcast(model)  # a few megabytes: cells x bits
 
