@@ -88,9 +88,8 @@ _ENDINGS = "com|net|org|edu|gov|info|biz|io|co|uk|de|fr|es|it|eu|us|ca|ch|at|nl|
 _AT = re.compile(r"@|\b[aA][tT]\b")
 _SHUT_AND_DOMAIN = re.compile(rf"(?i){_SHUT}{_LABEL}(?:{_DOT}{_LABEL})*{_DOT}{_ANY_ENDING}")
 _KNOWN_DOMAIN = re.compile(rf"(?i)\s*{_LABEL}(?:{_DOT}{_LABEL})*(?:{_BRACKETED_DOT}{_ANY_ENDING}|{_DOT}(?:{_ENDINGS})\b)")
-_NAME = re.compile(rf"(?i)[A-Za-z0-9%+_-]+(?:{_DOT}[A-Za-z0-9%+_-]+)*$")
-#: Characters before the "at" among which a disguised address begins.
-_NAME_CHARS = 100
+_NAME = re.compile(rf"(?i)(?<![A-Za-z0-9%+_-])[A-Za-z0-9%+_-]++(?:{_DOT}[A-Za-z0-9%+_-]++)*$")
+_WORDED_IP = re.compile(rf"(?i)(?<![0-9])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])")
 _AT_OR_DOT = re.compile(rf"(?i){_OPEN}(at|@|dot|\.){_SHUT}|(?<!\s)\s+(at|dot)\s+")
 
 
@@ -120,6 +119,17 @@ def _worded_domains(text: str) -> Iterator[tuple[int, int]]:
             yield before, domain.end()
 
 
+def _name_start(text: str, end: int) -> int | None:
+    """Where the name that ends at ``end`` begins; more and more of the text before it is read until all of it is seen."""
+    width = 100
+    while True:
+        low = max(0, end - width)
+        name = _NAME.search(text[low:end])
+        if not name or name.start() > width // 2 or not low:
+            return low + name.start() if name else None
+        width *= 2
+
+
 class _Rewritten:
     """A text with parts replaced, and the way back to the original's positions."""
 
@@ -157,9 +167,11 @@ def disguised_identifiers(text: str) -> Iterator[tuple[int, int, int]]:
     plain = text.translate(_UNDISGUISED) if beyond_latin and _MAY_LOOK_ALIKE.search(text) else text
     changes = []
     for start, end in _worded_domains(plain):
-        if name := _NAME.search(plain[max(0, start - _NAME_CHARS) : start]):
-            for m in _AT_OR_DOT.finditer(plain, start - len(name[0]), end):
+        if (name := _name_start(plain, start)) is not None:
+            for m in _AT_OR_DOT.finditer(plain, name, end):
                 changes.append((*m.span(), "@" if (m[1] or m[2]).lower() in ("at", "@") else "."))
+    for ip in _WORDED_IP.finditer(plain):
+        changes += [(*m.span(), ".") for m in _AT_OR_DOT.finditer(plain, *ip.span())]
     for m in _NUMBERS.finditer(plain) if _may_spell_number(plain) else ():
         value = "".join(_VALUES[w] for w in re.findall(r"\w+", m[0].lower()))
         changes.append((*m.span(), value if value[0] == "+" or passes_luhn(_digits(value)) else "+" + value))
@@ -189,7 +201,8 @@ def find_identifiers(documents: DataFrame, text_column: str = "text") -> DataFra
 
     Positions are characters of the original text, the end exclusive.  Plain
     identifiers of different kinds may overlap; disguised ones are added
-    where no plain one is.  Null and empty texts have none.
+    where no plain one is.  Null and empty texts have none.  A column named
+    ``identifiers`` is replaced.
     """
     udf = F.arrow_udf(_scan, "array<struct<kind: string, start: long, end: long, disguised: boolean>>")
     return documents.withColumn("identifiers", udf(F.col(text_column).cast("string")))
