@@ -12,7 +12,7 @@ import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable
-from functools import cache
+from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -20,9 +20,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.storage import stored
+
 #: Edits allowed, as a share of an item's characters.
 EDIT_RATE = 0.05
-#: Items are matched in blocks of so many characters, so that no task holds more of them.
+#: Items of up to two words and fewer characters than this count only as whole words, as they also occur inside others.
+LOOSE_CHARS = 12
+#: Items are matched in blocks of so many characters, one block after the other, so that no task holds more of them.
 BLOCK_CHARS = 4_000_000
 
 MATCHES = "array<struct<item_id: long, start: long, end: long, edits: long>>"
@@ -113,9 +117,10 @@ class Finder:
             if edits > allowed:
                 continue
             _, length = closest_end(pattern[::-1], window[:end][::-1])
-            whole = len(pattern) >= 25 or not (text[low + end : low + end + 1].isalnum() or text[: low + end - length][-1:].isalnum())
-            if whole:  # very short items only count as whole words
-                found.append((key, low + end - length, low + end, edits))
+            start = low + end - length
+            loose = len(pattern) >= LOOSE_CHARS or pattern.count(" ") > 1
+            if loose or not (text[low + end : low + end + 1].isalnum() or text[max(0, start - 1) : start].isalnum()):
+                found.append((key, start, low + end, edits))
                 done = low + end
         if found and len(text) < len(source):
             back = _way_back(source)
@@ -135,9 +140,9 @@ def _search_with(finder: Broadcast) -> Callable[[pa.Array], pa.Array]:
     return search
 
 
-@cache
+@lru_cache(maxsize=1)
 def _automaton(finder: Broadcast) -> ahocorasick.Automaton:
-    """Built once in each Python worker."""
+    """Built once in each Python worker, which keeps only that of the latest block."""
     return finder.value.automaton()
 
 
@@ -146,15 +151,20 @@ def find_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     The whole text is searched, and any run of white space counts as one
     blank; positions are characters of the text as it is, the end exclusive.
+    A column named ``matches`` is replaced.  Items of one or two words with
+    fewer than 12 characters are found as whole words only.
     Null or empty texts have no matches.  Null or empty items match nothing,
     and of equal items each is reported.  Items without an id are reported
     with a null one.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("text is not null")
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
-    found = []
+    found = documents
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         finder = documents.sparkSession.sparkContext.broadcast(Finder([(r.item_id, r.text) for r in rows]))
-        found.append(F.arrow_udf(_search_with(finder), MATCHES)(F.col("text").cast("string")))
-    return documents.withColumn("matches", found[0] if blocks == 1 else F.concat(*found))
+        matches = F.arrow_udf(_search_with(finder), MATCHES)(F.col("text").cast("string"))
+        found = found.withColumn("matches", F.concat("matches", matches) if block else matches)
+        if block < blocks - 1:
+            found = stored(found)
+    return found
