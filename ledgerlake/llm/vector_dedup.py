@@ -120,7 +120,10 @@ def _similar(vectors: pa.ChunkedArray) -> np.ndarray:
 def _ties_by_code(classes: DataFrame, count: int) -> DataFrame:
     """Pairs (a, b) that tie together the members with close codes among ``count`` vectors of one length."""
     key_bits = max(16, math.ceil(math.log2(count)))
-    scaled = _matrix(classes.orderBy("member").limit(SAMPLE_VECTORS).select("vector").toArrow()["vector"])
+    # Only hashes are sorted; then the chosen vectors alone are fetched.
+    last = classes.select("member").orderBy("member").limit(SAMPLE_VECTORS).agg(F.max("member")).first()[0]
+    sample = classes.where(F.col("member") <= last).select("member", "vector").toArrow()
+    scaled = _matrix(sample.sort_by("member")["vector"])
     rotations = learn_rotations(scaled / np.abs(scaled).max(axis=1, keepdims=True), TABLES * key_bits)
     buckets = classes.select("member", "vector").mapInArrow(
         _bucket_rows(rotations, key_bits), "bucket long, vec_id long, code binary"
