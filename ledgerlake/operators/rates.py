@@ -12,12 +12,27 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import clipped_days, one_rate, rate
 
 
+def _rated(rates: DataFrame) -> DataFrame:
+    """Rate rows that are valid on at least one day."""
+    return rates.where(
+        F.col("reduced_cource").isNotNull()
+        & F.col("data_actual_end_date").isNotNull()
+        & (F.col("data_actual_date") <= F.col("data_actual_end_date"))
+    )
+
+
+def _by_year(intervals: DataFrame) -> DataFrame:
+    """Each interval once for every ``year`` it touches, so that a join on the year finds those around a day."""
+    years = F.sequence(F.year("data_actual_date"), F.year("data_actual_end_date"))
+    return intervals.withColumn("year", F.explode(years))
+
+
 def rate_calendar(rates: DataFrame, lo: dt.date | None = None, hi: dt.date | None = None) -> DataFrame:
     """``(currency_rk, on_date, rate)`` for every day some rate row is valid.
 
@@ -25,11 +40,7 @@ def rate_calendar(rates: DataFrame, lo: dt.date | None = None, hi: dt.date | Non
     Days are limited to ``[lo, hi]`` when given.  Exact duplicate rows do not
     change a maximum, so no ``distinct`` is needed.
     """
-    valid = rates.where(
-        F.col("reduced_cource").isNotNull()
-        & F.col("data_actual_end_date").isNotNull()
-        & (F.col("data_actual_date") <= F.col("data_actual_end_date"))
-    )
+    valid = _rated(rates)
     start, end = F.col("data_actual_date"), F.col("data_actual_end_date")
     days = clipped_days(start, end, lo, hi) if lo is not None and hi is not None else F.sequence(start, end)
     return (
@@ -39,6 +50,37 @@ def rate_calendar(rates: DataFrame, lo: dt.date | None = None, hi: dt.date | Non
     )
 
 
+def changed_periods(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(currency_rk, first_day, last_day)`` of the periods on which two rate tables give different rates.
+
+    The starts and ends of all intervals cut time into periods without a
+    change, and each is compared once, so a rate that holds for thousands of
+    years costs no more than one that holds for a week.
+    """
+    columns = ("currency_rk", "data_actual_date", "data_actual_end_date", rate("reduced_cource").alias("rate"))
+    both = (
+        _rated(old).select(*columns, F.lit(False).alias("is_new")).unionByName(_rated(new).select(*columns, F.lit(True).alias("is_new")))
+    )
+    edges = F.array("data_actual_date", F.date_add("data_actual_end_date", 1))
+    following = F.lead("first_day").over(Window.partitionBy("currency_rk").orderBy("first_day"))
+    periods = (
+        both.select("currency_rk", F.explode(edges).alias("first_day"))
+        .distinct()
+        .withColumn("last_day", F.date_sub(following, 1))
+        .where(F.col("last_day").isNotNull())
+        .withColumn("year", F.year("first_day"))
+    )
+    highest = [F.max(F.when(F.col("is_new") == state, F.col("rate"))) for state in (False, True)]
+    return (
+        periods.join(_by_year(both), ["currency_rk", "year"])
+        .where(F.col("first_day").between(F.col("data_actual_date"), F.col("data_actual_end_date")))
+        .groupBy("currency_rk", "first_day", "last_day")
+        .agg(highest[0].alias("old_rate"), highest[1].alias("new_rate"))
+        .where(~F.col("old_rate").eqNullSafe(F.col("new_rate")))
+        .select("currency_rk", "first_day", "last_day")
+    )
+
+
 def snapshot_currency_pairs(balances: DataFrame) -> DataFrame:
     """Distinct ``(account_rk, currency_rk)`` recorded by the balance snapshot.
 
@@ -133,11 +175,9 @@ def daily_rate_grid(rates: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
 def rate_interval_overlaps(rates: DataFrame) -> DataFrame:
     """Pairs of distinct rate rows of one currency whose intervals share a day.
 
-    Rows with a NULL end are ignored and exact duplicates count once.  Each
-    interval is expanded to its days and the expansion is joined to itself on
-    ``(currency_rk, on_date)``, so only pairs that really share a day are ever
-    formed; ``overlap_days`` is the number of days a pair meets.  Rate
-    intervals are short and the table does not grow with the ledger.
+    Rows with a NULL end are ignored and exact duplicates count once.  Two
+    intervals overlap if the later one starts inside the earlier one, which is
+    looked up among the intervals that touch the year of that start.
     """
     base = (
         rates.where(
@@ -147,28 +187,27 @@ def rate_interval_overlaps(rates: DataFrame) -> DataFrame:
         .select("currency_rk", "data_actual_date", "data_actual_end_date", "reduced_cource", "code_iso_num")
         .distinct()
         .withColumn("_row", F.xxhash64("data_actual_date", "data_actual_end_date", "reduced_cource", "code_iso_num"))
-        .withColumn("on_date", F.explode(F.sequence("data_actual_date", "data_actual_end_date")))
     )
-    a = base.select(*[F.col(c).alias(f"a_{c}") for c in base.columns])
-    b = base.select(*[F.col(c).alias(f"b_{c}") for c in base.columns])
+    earlier, later = _by_year(base).alias("a"), base.withColumn("year", F.year("data_actual_date")).alias("b")
     low = F.lit(float("-inf"))
-    ra, rb = F.coalesce(F.col("a_reduced_cource"), low), F.coalesce(F.col("b_reduced_cource"), low)
-    a_first = (F.col("a_data_actual_date") < F.col("b_data_actual_date")) | (
-        (F.col("a_data_actual_date") == F.col("b_data_actual_date"))
-        & ((ra < rb) | ((ra == rb) & (F.col("a__row") < F.col("b__row"))))
+    ra, rb = F.coalesce(F.col("a.reduced_cource"), low), F.coalesce(F.col("b.reduced_cource"), low)
+    a_first = (F.col("a.data_actual_date") < F.col("b.data_actual_date")) | (
+        (F.col("a.data_actual_date") == F.col("b.data_actual_date"))
+        & ((ra < rb) | ((ra == rb) & (F.col("a._row") < F.col("b._row"))))
     )
-    pairs = a.join(
-        b,
-        (F.col("a_currency_rk") == F.col("b_currency_rk")) & (F.col("a_on_date") == F.col("b_on_date")) & a_first,
+    pairs = earlier.join(
+        later,
+        (F.col("a.currency_rk") == F.col("b.currency_rk"))
+        & (F.col("a.year") == F.col("b.year"))
+        & (F.col("b.data_actual_date") <= F.col("a.data_actual_end_date"))
+        & a_first,
     )
-    return pairs.groupBy(
-        F.col("a_currency_rk").alias("currency_rk"),
-        F.col("a_data_actual_date").alias("first_start"),
-        F.col("b_data_actual_date").alias("second_start"),
-        F.col("a__row"),
-        F.col("b__row"),
-        F.col("a_reduced_cource").alias("first_rate"),
-        F.col("b_reduced_cource").alias("second_rate"),
-    ).agg(F.count("*").cast("int").alias("overlap_days")).select(
-        "currency_rk", "first_start", "second_start", "overlap_days", "first_rate", "second_rate"
+    last_shared = F.least("a.data_actual_end_date", "b.data_actual_end_date")
+    return pairs.select(
+        F.col("a.currency_rk").alias("currency_rk"),
+        F.col("a.data_actual_date").alias("first_start"),
+        F.col("b.data_actual_date").alias("second_start"),
+        (F.datediff(last_shared, "b.data_actual_date") + 1).alias("overlap_days"),
+        F.col("a.reduced_cource").alias("first_rate"),
+        F.col("b.reduced_cource").alias("second_rate"),
     )

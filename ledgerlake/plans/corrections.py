@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.rates import rate_calendar, snapshot_currency_pairs
+from ledgerlake.operators.rates import changed_periods, snapshot_currency_pairs
 from ledgerlake.plans import marts
 from ledgerlake.plans.jobs import MARTS_LAYER, backfill_balance, last_balances
 from ledgerlake.plans.params import DEFAULT_PARAMS, LedgerParams
@@ -14,13 +14,6 @@ from ledgerlake.sources.upsert import check_source_keys, merge_upsert
 from ledgerlake.sources.warehouse import Warehouse, WarehouseTables
 
 
-def _changed_days(old: DataFrame, new: DataFrame) -> DataFrame:
-    """(currency_rk, on_date) of every day on which two rate tables give different rates."""
-    keys = ["currency_rk", "on_date"]
-    both = rate_calendar(old).join(rate_calendar(new).withColumnRenamed("rate", "new_rate"), keys, "full")
-    return both.where(~F.col("rate").eqNullSafe(F.col("new_rate"))).select(*keys)
-
-
 def correct_rates(warehouse: Warehouse, corrections: DataFrame, params: LedgerParams = DEFAULT_PARAMS) -> DataFrame:
     """Merge corrected rate rows into a warehouse and update its turnover and balance marts.
 
@@ -35,17 +28,19 @@ def correct_rates(warehouse: Warehouse, corrections: DataFrame, params: LedgerPa
     check_source_keys(corrections, schemas.RATES.key)
     columns = schemas.RATES.column_names
     rates = merge_upsert(tables.rates, corrections.select(*columns), schemas.RATES.key, check_keys=False)
-    days = _changed_days(tables.rates, rates)
-    first, last = days.agg(F.min("on_date"), F.max("on_date")).first()
+    changed = changed_periods(tables.rates, rates)
+    first, last = changed.agg(F.min("first_day"), F.max("last_day")).first()
     found = first is not None and first <= params.period_end and last >= params.opening_date
     if not found:
         warehouse.write(schemas.RATE_CORRECTION, warehouse.spark.createDataFrame([], schemas.RATE_CORRECTION.schema))
     if first is not None:
         turnover = warehouse.read(schemas.TURNOVER_MART, first, last).where(F.col("on_date").between(F.lit(first), F.lit(last)))
-        priced = marts.price_turnover(turnover.drop("credit_amount_rub", "debet_amount_rub"), tables.balances, rates, first, last)
-        warehouse.replace_range(schemas.TURNOVER_MART, priced, first, last)
+        lo, hi = turnover.agg(F.min("on_date"), F.max("on_date")).first()
+        if lo is not None:
+            priced = marts.price_turnover(turnover.drop("credit_amount_rub", "debet_amount_rub"), tables.balances, rates, lo, hi)
+            warehouse.replace_range(schemas.TURNOVER_MART, priced, lo, hi)
     if found:
-        _roll_changed(warehouse, tables, rates, days.select("currency_rk").distinct(), first, params)
+        _roll_changed(warehouse, tables, rates, changed.select("currency_rk").distinct(), first, params)
     warehouse.upsert(schemas.RATES, corrections)
     warehouse.log(MARTS_LAYER, "INFO", f"{schemas.RATES.name}: corrected, marts updated from {first}")
     return warehouse.read(schemas.RATE_CORRECTION)
