@@ -1,22 +1,26 @@
 """Extract the main text of web pages by learning each site's template.
 
-Nodes that stand in the same kind of place with the same text on page after
-page of a host belong to its template; they are counted over all pages.
-Together with what tags and class names say about menus, adverts and the like,
-this leaves the article.
+The trees of a host's pages are aligned with those of a few of its pages by
+simple tree matching.  Nodes whose text stays the same in nearly all pages are
+the template, and the slots whose text varies hold the content.  Together with
+what tags and class names say about menus, adverts and the like, this leaves
+the article.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import stored
@@ -24,6 +28,8 @@ from ledgerlake.llm.storage import stored
 #: A node is part of the template if at least this share of a host's different pages, and LEAST_PAGES of them, have it.
 CONSTANT = 0.9
 LEAST_PAGES = 5
+#: Pages of a host that all its others are aligned with.  One that lacks a part of the template does no harm beside the rest.
+SAMPLE_PAGES = 3
 #: Levels of a tree.  What lies deeper counts as text of its ancestor on the last level.
 DEEPEST = 400
 #: Hosts with more than this share of all pages, and LARGE_PAGES at least, are spread over several groups.
@@ -214,13 +220,122 @@ def blocks(page: Node, template: Collection[int]) -> str:
     return "\n".join(out)
 
 
+class Branch(NamedTuple):
+    """A node of an outline.  Its key is None if the other tree has no such node."""
+
+    tag: str
+    key: int | None
+    branches: tuple[Branch, ...]
+
+    def keys(self) -> Iterator[int]:
+        if self.key is not None:
+            yield self.key
+        for branch in self.branches:
+            yield from branch.keys()
+
+
+def outline(top: Node, keys: dict[int, int]) -> tuple[list[int], list[str], list[int]]:
+    """Depths, tags and keys of the nodes that hold text, each node before those inside it."""
+    rows: list[tuple[int, str, int]] = []
+
+    def walk(node: Node, depth: int) -> None:
+        for part in node.nodes:
+            if id(part) in keys:
+                rows.append((depth, part.tag, keys[id(part)]))
+                walk(part, depth + 1)
+
+    walk(top, 0)
+    return [r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows]
+
+
+def shared_tree(page: dict, shared: Collection[int]) -> Branch:
+    """The nodes of an outline whose keys are in ``shared``, and those around them."""
+    inside: dict[int, list[Branch]] = defaultdict(list)
+    for depth, tag, key in zip(reversed(page["depths"]), reversed(page["tags"]), reversed(page["keys"]), strict=True):
+        branches = tuple(reversed(inside.pop(depth + 1, [])))
+        if branches or key in shared:
+            inside[depth].append(Branch(tag, key if key in shared else None, branches))
+    return Branch("html", None, tuple(reversed(inside[0])))
+
+
+def _heaviest_chain(pairs: Iterator[tuple[int, list[int]]]) -> list[int]:
+    """All keys of the pairs (place, keys) with rising places that have most keys together."""
+    places, totals, chains = [-1], [0], [None]
+    for place, keys in pairs:
+        at = bisect_left(places, place)
+        total = totals[at - 1] + len(keys)
+        if at < len(places) and places[at] == place and totals[at] >= total:
+            continue
+        end = bisect_right(totals, total, at)
+        chain = (keys, chains[at - 1])
+        places[at:end], totals[at:end], chains[at:end] = [place], [total], [chain]
+    found, chain = [], chains[-1]
+    while chain:
+        found += chain[0]
+        chain = chain[1]
+    return found
+
+
+def match_trees(a: Branch, b: Branch) -> list[int]:
+    """Keys of the nodes with equal text in the best alignment of two trees.
+
+    Simple tree matching: a node is aligned with one of the same tag whose
+    parent is aligned with its own, and siblings keep their order.  The best
+    alignment has most nodes with equal text.
+    """
+    if a == b:
+        return list(a.keys())
+    found = [a.key] if a.key is not None and a.key == b.key else []
+    left, right = a.branches, b.branches
+    # Aligning equal branches at either end is never worse than another choice.
+    start, shorter = 0, min(len(left), len(right))
+    while start < shorter and left[start] == right[start]:
+        start += 1
+    end = 0
+    while end < shorter - start and left[-1 - end] == right[-1 - end]:
+        end += 1
+    for branch in left[:start] + left[len(left) - end :]:
+        found += branch.keys()
+    left, right = left[start : len(left) - end], right[start : len(right) - end]
+    holders: dict[int, set[int]] = defaultdict(set)
+    for place, branch in enumerate(right if left else ()):
+        for key in branch.keys():
+            holders[key].add(place)
+
+    def pairs() -> Iterator[tuple[int, list[int]]]:
+        for branch in left:
+            # From the last place to the first, so that no branch is aligned twice.
+            for place in sorted(set().union(*(holders.get(key, ()) for key in branch.keys())), reverse=True):
+                if branch.tag == right[place].tag and (keys := match_trees(branch, right[place])):
+                    yield place, keys
+
+    return found + _heaviest_chain(pairs())
+
+
+_OUTLINE = pa.struct([("content", pa.int64()), ("depths", pa.list_(pa.int32())), ("tags", pa.list_(pa.string())), ("keys", pa.list_(pa.int64()))])
+
+
 def _describe(pages: pa.Array) -> pa.Array:
-    """Per page a hash of its main text and the distinct keys of its nodes."""
-    rows = [node_keys(*_content(parse(page or ""))) for page in pages.to_pylist()]
-    return pa.array(
-        [{"content": content, "nodes": list(set(keys.values()))} for content, keys in rows],
-        pa.struct([("content", pa.int64()), ("nodes", pa.list_(pa.int64()))]),
-    )
+    """Per page a hash of its main text and the outline of its tree."""
+    rows = []
+    for page in pages.to_pylist():
+        top, in_article = _content(parse(page or ""))
+        content, keys = node_keys(top, in_article)
+        rows.append((content, *outline(top, keys)))
+    return pa.array([dict(zip(_OUTLINE.names, row, strict=True)) for row in rows], _OUTLINE)
+
+
+def _constant_nodes(pages: pa.Array, samples: pa.Array) -> pa.Array:
+    """Per page the keys of its nodes that have the same text in one of the sample pages."""
+    rows = []
+    for page, others in zip(pages.to_pylist(), samples.to_pylist(), strict=True):
+        found: set[int] = set()
+        for other in others:
+            shared = set(page["keys"]).intersection(other["keys"])
+            if not shared <= found:
+                found.update(match_trees(shared_tree(page, shared), shared_tree(other, shared)))
+        rows.append(list(found))
+    return pa.array(rows, pa.list_(pa.int64()))
 
 
 def _extract(pages: pa.Array, templates: pa.Array) -> pa.Array:
@@ -228,18 +343,29 @@ def _extract(pages: pa.Array, templates: pa.Array) -> pa.Array:
     return pa.array([blocks(parse(page or ""), frozenset(template or ())) for page, template in rows], pa.string())
 
 
-def learn_templates(rows: DataFrame) -> DataFrame:
-    """(host, template): keys of the nodes that nearly all different pages of a host have.
+def _join_hosts(rows: DataFrame, hosts: DataFrame, large: DataFrame, spread_by: Column, how: str) -> DataFrame:
+    """Add the columns of ``hosts``, one row per host, to ``rows``; those of large hosts are dealt out by ``spread_by``."""
+    groups = F.coalesce("groups", F.lit(1))
+    dealt = rows.join(large, "host", "left").withColumn("group", F.pmod(spread_by, groups)).drop("groups")
+    copies = hosts.join(large, "host", "left").withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), groups - 1)))
+    return dealt.join(copies.drop("groups"), ["host", "group"], how)
+
+
+def learn_templates(rows: DataFrame, large: DataFrame) -> DataFrame:
+    """(host, template): keys of the nodes that nearly all different pages of a host have in the same place.
 
-    Reads host and html.  Pages with the same main text count as one, so an
-    article that a host repeats is not taken for its template.
+    Reads host and html; ``large`` has the number of groups to spread large
+    hosts over.  Pages with the same main text count as one, so an article
+    that a host repeats is not taken for its template.
     """
-    described = rows.select("host", F.arrow_udf(_describe, "struct<content: long, nodes: array<long>>")("html").alias("page"))
-    # A null node stands for the page itself.
-    nodes = described.select("host", "page.content", F.explode(F.concat("page.nodes", F.array(F.lit(None).cast("long")))).alias("node"))
-    counts = stored(nodes.distinct().groupBy("host", "node").count().where(F.col("count") >= LEAST_PAGES))
-    different = counts.where("node is null").select("host", F.col("count").alias("pages"))
-    constant = counts.where("node is not null").join(different, "host").where(F.col("count") >= CONSTANT * F.col("pages"))
+    described = rows.select("host", F.arrow_udf(_describe, "struct<content: long, depths: array<int>, tags: array<string>, keys: array<long>>")("html").alias("page"))
+    different = stored(described.groupBy("host", F.col("page.content").alias("content")).agg(F.min("page").alias("page")))
+    counts = different.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    first = F.row_number().over(Window.partitionBy("host").orderBy("content"))
+    samples = different.withColumn("place", first).where(F.col("place") <= SAMPLE_PAGES).groupBy("host").agg(F.collect_list("page").alias("samples"))
+    aligned = _join_hosts(different, samples.join(counts, "host"), large, F.col("content"), "inner")
+    nodes = aligned.select("host", "pages", F.explode(F.arrow_udf(_constant_nodes, "array<long>")("page", "samples")).alias("node"))
+    constant = nodes.groupBy("host", "pages", "node").count().where(F.col("count") >= F.greatest(F.lit(LEAST_PAGES), CONSTANT * F.col("pages")))
     return stored(constant.groupBy("host").agg(F.collect_list("node").alias("template")))
 
 
@@ -257,16 +383,8 @@ def main_text(pages: DataFrame) -> DataFrame:
         F.col("url").cast("string").alias("url"),
         F.col("html").cast("string").alias("html"),
     )
-    templates = learn_templates(rows)
     most = max(rows.count() * LARGE_HOST, LARGE_PAGES)
     # At most 1 / LARGE_HOST hosts can be that large.
     large = F.broadcast(rows.groupBy("host").count().where(F.col("count") > most).select("host", F.ceil(F.col("count") / most).alias("groups")))
-    spread = rows.join(large, "host", "left").withColumn(
-        "group", F.coalesce(F.pmod(F.xxhash64("page_id", "url"), F.col("groups")), F.lit(0))
-    )
-    known = templates.join(large, "host", "left").select(
-        "host", "template", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("groups", F.lit(1)) - 1)).alias("group")
-    )
-    return spread.join(known, ["host", "group"], "left").select(
-        "page_id", "url", F.arrow_udf(_extract, "string")("html", "template").alias("text")
-    )
+    with_templates = _join_hosts(rows, learn_templates(rows, large), large, F.xxhash64("page_id", "url"), "left")
+    return with_templates.select("page_id", "url", F.arrow_udf(_extract, "string")("html", "template").alias("text"))
