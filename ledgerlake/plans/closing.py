@@ -141,8 +141,11 @@ def _late_changes(tables, params: LedgerParams) -> DataFrame:
         *[total(side, so_far).alias(f"{side}_then") for side in ("credit", "debit")],
         *[total(side, account_day).alias(f"{side}_now") for side in ("credit", "debit")],
     ).where("known > since")
-    # Closes from ``since`` until the one before ``known`` saw the sums without this step and later ones.
-    missed = F.explode(F.sequence("since", F.least(F.add_months("known", -1), F.lit(params.period_end.replace(day=1))), F.expr("INTERVAL 1 MONTH")))
+    # Closes from ``since`` until the one before ``known`` saw the sums without this step and later ones; none
+    # did if ``since`` comes after the last month.
+    last_month = F.lit(params.period_end.replace(day=1))
+    closes = F.sequence("since", F.least(F.add_months("known", -1), last_month), F.expr("INTERVAL 1 MONTH"))
+    missed = F.explode(F.when(F.col("since") <= last_month, closes))
     currencies, by_day = account_currencies(tables.balances, rate_calendar(tables.rates, params.period_start, params.period_end))
     priced = steps.join(currencies, "account_rk", "left").join(by_day, ["currencies", "on_date"], "left")
 

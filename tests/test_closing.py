@@ -88,6 +88,16 @@ def test_restatements_of_the_worked_example(spark, worked):
     assert sorted((r[0], r[1], *map(int, r[2:])) for r in found) == [(JAN, "11111", 0, 1, 0, 1), (JAN, "22222", 0, 0, 1, 1)]
 
 
+def test_postings_that_arrive_in_several_later_months_restate_the_last_report_once(spark, tmp_path):
+    day = dt.date(2024, 12, 10)
+    arrivals = (dt.datetime(2024, 12, 11), dt.datetime(2025, 1, 10), dt.datetime(2025, 2, 10), dt.datetime(2025, 4, 10))
+    postings = [_posting(day, 2, 1, 10.0 ** k, arrived) for k, arrived in enumerate(arrivals)]
+    folder = write_ledger(spark, str(tmp_path), WORKED | {"postings": postings})
+    found = closing.report_restatements(spark, folder).collect()
+    december = dt.date(2024, 12, 1)
+    assert sorted((r[0], r[1], *map(int, r[2:])) for r in found) == [(december, "11111", 0, 1110, 0, 1110), (december, "22222", 0, 0, 1110, 1110)]
+
+
 def test_restatements_are_the_current_reports_less_the_published_ones(spark, tmp_path):
     data, draw = random_ledger(21, days=130, n_accounts=8), random.Random(3)
     # Made up for the test: one posting in four arrives up to 100 days late.
