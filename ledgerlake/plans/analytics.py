@@ -398,8 +398,9 @@ def balance_ageing(spark: SparkSession, root: str) -> DataFrame:
     """Year-end balances split by the month their money came in, the oldest spent first.
 
     Going back from the year's end, each day's increase counts until the
-    balance is covered.  The windows reuse the account order of the daily
-    balances.
+    balance is covered.  What came in later than a day is the account's total
+    less the running sum, so an account costs one pass over its days.  The
+    windows reuse the account order of the daily balances.
     """
     by_day = Window.partitionBy("account_rk").orderBy("on_date")
     balance = F.coalesce("balance_out", zero())
@@ -410,7 +411,8 @@ def balance_ageing(spark: SparkSession, root: str) -> DataFrame:
         F.greatest(balance - F.lag(balance, 1, 0).over(by_day), zero()).cast(MONEY).alias("inflow"),
         at_end.alias("due"),
     )
-    later = F.coalesce(F.sum("inflow").over(by_day.rowsBetween(1, Window.unboundedFollowing)), zero())
+    so_far = F.sum("inflow").over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    later = F.sum("inflow").over(Window.partitionBy("account_rk")) - so_far
     left = F.least("inflow", F.greatest(F.col("due") - later, zero())).cast(MONEY)
     return (
         days.withColumn("left", left)

@@ -64,3 +64,9 @@ def test_report_prunes_columns_and_days_at_the_scan(spark, sf001):
 def test_ranked_views_limit_rows_before_the_shuffle(spark, sf001):
     plan = _plan(analytics.top_accounts_by_turnover(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_ageing_sums_each_account_in_one_pass(spark, sf001):
+    # A frame from a later row to the account's end is summed anew for every day.
+    plan = _plan(analytics.balance_ageing(spark, sf001))
+    assert "specifiedwindowframe(RowFrame, " in plan and "RowFrame, 1, unboundedfollowing" not in plan
