@@ -58,10 +58,19 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def kth_largest(rows: DataFrame, column: str, k: int) -> float | None:
     """The exact k-th largest value, found by ever finer histograms; None for k below 1 or beyond the rows."""
+    v, infinity = F.col("v"), float("inf")
     rows = rows.select(F.col(column).cast("double").alias("v")).where("v is not null and not isnan(v)")
+    above, below = rows.agg(F.count_if(v == infinity), F.count_if(v == -infinity)).first()
+    # Histograms have no bins for infinite values, so these are counted apart.
+    rows = rows.where((v > -infinity) & (v < infinity))
     low, high, n = rows.agg(F.min("v"), F.max("v"), F.count("*")).first()
-    if not 1 <= k <= n:
+    if not 1 <= k <= above + n + below:
         return None
+    if k <= above:
+        return infinity
+    if k > above + n:
+        return -infinity
+    k -= above
     while low < high:
         width = (high - low) / 1000
         if n <= 1000 or width == 0:

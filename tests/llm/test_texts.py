@@ -54,6 +54,14 @@ def test_kth_largest_is_exact(spark):
     assert quality.kth_largest(rows, "v", 0) is None
 
 
+def test_kth_largest_counts_infinite_values(spark):
+    values = [float("inf")] * 2 + [float(v) for v in range(3000, 0, -1)] + [float("-inf")] * 2
+    rows = spark.createDataFrame([(v,) for v in values], "v double")
+    for k in (2, 3, 1500, 3002, 3003, 3004):
+        assert quality.kth_largest(rows, "v", k) == values[k - 1]
+    assert quality.kth_largest(rows, "v", 3005) is None
+
+
 def test_benchmark_items_are_found_with_few_edits(spark, odd_documents, no_documents):
     item = prose(50, 20)
     edited = item.replace("river", "rivet", 1).upper().replace(" ", "\n", 3)
