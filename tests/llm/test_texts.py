@@ -46,6 +46,13 @@ def test_sampling_keeps_good_texts_and_rejects_junk(spark, odd_documents, no_doc
     assert quality.resample(no_documents, quality.fit_resampler(no_documents, labels)).count() == 0
 
 
+def test_sampling_ends_when_texts_of_a_large_corpus_are_null(spark):
+    texts = spark.createDataFrame([(i, prose(i, 8) if i % 400 else None) for i in range(2400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    got = quality.resample(texts, quality.fit_resampler(texts, labels))
+    assert got.where("kept").count() > 0 and got.where("kept and text is null").isEmpty()
+
+
 def test_kth_largest_is_exact(spark):
     values = [random.Random(1).gauss(0, 1) ** 5 for _ in range(5000)] + [0.5] * 3000
     rows = spark.createDataFrame([(v,) for v in values], "v double")
