@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.plans import corrections, jobs
 from ledgerlake.plans.ledger import Ledger
-from ledgerlake.plans.repair import repair_mart
+from ledgerlake.plans.repair import mart_damage, repair_mart
 from ledgerlake.sources import schemas
 from ledgerlake.sources.conform import conform
 from ledgerlake.sources.tables import LedgerTables
@@ -97,6 +97,15 @@ def test_damaged_days_are_listed_once_and_repaired(spark, raw):
     _assert_rebuilt(warehouse, raw)
 
 
+def test_only_days_that_differ_are_compared_by_key(spark, raw):
+    spec = schemas.TURNOVER_MART
+    rows = Ledger(spark, tables=raw).turnover
+    changed = rows.withColumn("credit_amount", F.when(F.col("on_date") == F.lit(dt.date(2024, 1, 5)), 0).otherwise(F.col("credit_amount")).cast("decimal(23,8)"))
+    found = mart_damage(spec, changed, rows)
+    assert [r.on_date for r in found.collect()] == [dt.date(2024, 1, 5)] and mart_damage(spec, rows, rows).isEmpty()
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_deliveries_apply_in_order_once_and_only_if_valid(spark):
     warehouse, spec = Warehouse.fresh(spark, "test-deliveries"), schemas.RATES
     days = [dt.date(2024, month, 1) for month in (1, 2, 3)]
