@@ -54,6 +54,14 @@ def test_replace_range_clears_empty_days_and_leaves_other_months_alone(spark):
     assert _files(warehouse, "2024-01-01") == before
 
 
+def test_facts_are_written_where_they_are_and_not_shuffled(spark):
+    warehouse = Warehouse.fresh(spark, "test-spread")
+    days = F.lit(JAN).alias("on_date"), F.col("id").alias("account_rk")
+    amounts = [F.lit(1.0).alias(c) for c in schemas.TURNOVER_MART.column_names[2:]]
+    warehouse.write(schemas.TURNOVER_MART, spark.range(0, 400, 1, 4).select(*days, *amounts))
+    assert len(_files(warehouse, "2024-01-01")) == 4 and len(_stored(warehouse)) == 400
+
+
 def test_a_later_session_finds_the_stored_tables(spark):
     warehouse = Warehouse.fresh(spark, "test-reopen")
     warehouse.write(schemas.TURNOVER_MART, _turnover(spark, JAN, FEB))
