@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from ledgerlake.plans import marts
 from ledgerlake.sources.warehouse import Warehouse
@@ -60,6 +61,17 @@ def test_streaming_turnover_equals_batch(spark):
     assert got == expected
 
 
+def test_small_files_share_a_batch_and_no_state_is_kept(spark):
+    warehouse = Warehouse.fresh(spark, "test-stream-batches")
+    folder = warehouse.scratch_path("arrivals")
+    day = dt.date(2024, 1, 2)
+    _arrive(spark, folder, [(day, 1000, 1001, 1.0, 1.0, f"file_{k}.csv", dt.datetime(2024, 1, 3)) for k in range(80)])
+    streams.update_turnover(spark, folder, warehouse)
+    root = Path(warehouse.root.removeprefix("file:"))
+    assert len(list(root.glob("dm/turnover_sums/batch_id=*"))) == 1
+    assert (root / "streams/turnover/offsets").is_dir() and not (root / "streams/turnover/state").exists()
+
+
 def test_csv_extracts_stream_with_file_names(spark, tmp_path):
     arrivals = tmp_path / "arrivals"
     arrivals.mkdir()
