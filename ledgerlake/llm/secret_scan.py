@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.forest import Forest
 
-#: Texts whose words make the dictionary, chosen by a hash of their ids, and the words kept.
-DICTIONARY_TEXTS, DICTIONARY_WORDS = 2000, 5000
+#: Words of the dictionary: those that stand in the most documents.
+DICTIONARY_WORDS = 5000
 #: Characters before a candidate that count as its neighbourhood.
 NEIGHBOURHOOD = 40
 
@@ -145,12 +145,9 @@ class Detector:
 
 
 def train_detector(documents: DataFrame, findings: list[Finding] | None = None) -> Detector:
-    """Train on labelled ``findings``; common words of a sample of ``documents`` fill the dictionary."""
-    place = F.xxhash64("doc_id")
-    # Only hashes are sorted; the texts of the chosen documents stay spread over their tasks.
-    last = documents.select(place.alias("place")).orderBy("place").limit(DICTIONARY_TEXTS).agg(F.max("place")).first()[0]
-    sample = documents.where(place <= F.lit(last)).select(F.col("text").cast("string").alias("text"))
-    words = sample.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).where(F.length("word").between(4, 12))
+    """Train on labelled ``findings``; the most common words of all ``documents`` fill the dictionary."""
+    words = documents.select(F.explode(F.array_distinct(F.split(F.lower(F.col("text").cast("string")), r"[^\p{L}]+"))).alias("word"))
+    words = words.where(F.length("word").between(4, 12))
     common = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()
     dictionary = frozenset(_BASE_WORDS) | {r.word for r in common}
     findings = example_findings() if findings is None else findings

@@ -170,6 +170,12 @@ def test_secrets_are_told_from_look_alikes(spark, odd_documents, no_documents):
     assert secret_scan.find_secrets(no_documents, secret_scan.train_detector(no_documents)).count() == 0
 
 
+def test_the_dictionary_of_the_secret_scan_comes_from_all_texts(spark):
+    words = ["word" + "".join(chr(ord("a") + k // 26**i % 26) for i in range(3)) for k in range(3000)]
+    texts = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    assert secret_scan.train_detector(texts).dictionary >= set(words)
+
+
 def test_license_notices_and_phrases(spark, odd_documents):
     texts = ["x\nLicensed under the Apache License, Version 2.0.\ny", "All rights reserved. CC BY!", "the apache helicopter, version 2", "CC-BY-NC 4.0: Licensed under CC BY-NC 4.0."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
