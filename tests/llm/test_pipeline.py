@@ -29,3 +29,12 @@ def test_every_text_of_a_repeated_id_counts(spark):
     rows = [(3, b), (5, a), (9, a), (5, b), (7, c), (7, None), (7, c)]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert len(kept) == 4 and {tuple(r) for r in kept} == {(3, b), (5, a), (7, c), (7, None)}
+
+
+def test_secrets_are_judged_by_the_words_of_all_documents(spark, monkeypatch):
+    words = ["text" + "".join(chr(ord("a") + k // 26**i % 26) for i in range(3)) for k in range(2500)]
+    docs = spark.createDataFrame([(i, w, "notes.txt") for i, w in enumerate(words)], "doc_id long, text string, source string")
+    detectors, find = [], corpus_pipeline.secret_scan.find_secrets
+    monkeypatch.setattr(corpus_pipeline.secret_scan, "find_secrets", lambda rows, detector: detectors.append(detector) or find(rows, detector))
+    assert corpus_pipeline.redact_secrets(spark, docs, "").count() == 2500
+    assert detectors[0].dictionary >= set(words)
