@@ -178,6 +178,31 @@ def version_periods(accounts: DataFrame, columns: tuple[str, ...], require_valid
     )
 
 
+def valid_periods(accounts: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """``(account_rk, first_day, last_day, char_type)``: the valid days of ``[lo, hi]`` as periods that do not overlap.
+
+    The starts and ends of an account's versions cut its valid days into
+    periods; each has the type of the version there that started last.
+    """
+    start, end = F.greatest("data_actual_date", F.lit(lo)), F.least("data_actual_end_date", F.lit(hi))
+    versions = accounts.select(
+        "account_rk", "data_actual_date", "char_type", start.alias("start"), F.date_add(end, 1).alias("end")
+    ).where((F.col("data_actual_end_date") >= F.col("data_actual_date")) & (F.col("start") < F.col("end")))
+    account = Window.partitionBy("account_rk")
+    cuts = F.array_union(F.collect_set("start").over(account), F.collect_set("end").over(account))
+    own = versions.withColumn("cuts", F.array_sort(F.filter(cuts, lambda day: day.between(F.col("start"), F.col("end")))))
+    parts = F.transform(
+        F.slice("cuts", F.lit(2), F.size("cuts") - 1),
+        lambda day, i: F.struct(F.get("cuts", i).alias("first_day"), F.date_sub(day, 1).alias("last_day")),
+    )
+    dated = F.when(F.col("char_type").isNotNull(), F.col("data_actual_date"))
+    return (
+        own.select("account_rk", "data_actual_date", "char_type", F.inline(parts))
+        .groupBy("account_rk", "first_day", "last_day")
+        .agg(F.max_by("char_type", dated).alias("char_type"))
+    )
+
+
 def join_periods(facts: DataFrame, periods: DataFrame, account_col: str, date_col: str, names: dict[str, str]) -> DataFrame:
     """Left-join facts to the period of their account and day; ``names`` maps period columns to new ones.
 

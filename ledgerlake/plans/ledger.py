@@ -53,6 +53,11 @@ class Ledger:
         t = self.tables
         return marts.opening_balances_max_rate(t.balances, t.rates, self.params.opening_date)
 
+    @cached_property
+    def balance_spans(self) -> DataFrame:
+        p = self.params
+        return marts.balance_spans(self.turnover, self.opening, self.tables.accounts, p.period_start, p.period_end)
+
     @cached_property
     def daily_balances(self) -> DataFrame:
         p = self.params

@@ -14,9 +14,9 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerlake.functions import (
-    clipped_days,
     MONEY,
     zero,
     convert,
@@ -29,6 +29,7 @@ from ledgerlake.functions import (
     signed_movement,
     sum_money,
 )
+from ledgerlake.operators.accounts import valid_periods
 from ledgerlake.operators.ledger import latest_chart_version, ledger_characteristic, ledger_text
 from ledgerlake.operators.rates import (
     max_rate_ever,
@@ -181,90 +182,64 @@ def opening_balances_max_rate(balances: DataFrame, rates: DataFrame, opening_dat
 
 # --------------------------------------------------------------------------- daily balances
 
-# Row kinds of the balance roll: opening rows, account-day rows and turnover rows.
-_OPENING, _DAY, _TURNOVER = 0, 1, 2
-
-
 _AMOUNTS = ("debet_amount", "credit_amount", "debet_amount_rub", "credit_amount_rub")
+_BALANCES = ("balance_out", "balance_out_rub")
+# Sums of daily movements on their way to a balance.
+_SUM = DecimalType(30, 8)
 
 
-def _account_day_rows(turnover: DataFrame, opening: DataFrame, accounts: DataFrame, lo: dt.date, hi: dt.date):
-    """Account versions, turnover and opening rows of ``[lo, hi]`` on one sorted account partitioning.
+def balance_spans(turnover: DataFrame, opening: DataFrame, accounts: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """The daily balances of ``[lo, hi]`` as spans of days on which an account's balance does not change.
 
-    The three compact inputs (versions as date intervals, the day's
-    turnover, the opening rows) are shuffled once by account; versions are
-    expanded to days only after that shuffle.  Every row carries its day's
-    type (from the valid version with the latest start) and turnover, and
-    ``_pick`` is 1 on the one version row that stands for the account-day.
-    Returns the rows and the ordering shared by all windows over them, so a
-    single sort serves every window.
+    ``(account_rk, first_day, last_day, balance_out, balance_out_rub)``: every
+    valid day lies in exactly one span, and each opening row is a span of its
+    own day.  A span starts where the account's turnover or its valid version
+    changes, so the windows sort rows in proportion to the turnover, not to
+    accounts times days.  Spans stay partitioned by account and sorted by day.
     """
-    none_money = F.lit(None).cast(MONEY)
-    none_date = F.lit(None).cast("date")
-    amounts = _AMOUNTS
-
-    def shaped(df, days, start, char_type, kind, values, balances):
-        return df.select(
-            "account_rk",
-            days.alias("_days"),
-            start.alias("_start"),
-            char_type.alias("char_type"),
-            F.lit(kind).alias("_kind"),
-            *[v.alias(a) for v, a in zip(values, amounts)],
-            *[b.alias(c) for b, c in zip(balances, ("balance_out", "balance_out_rub"))],
-        )
-
-    versions = shaped(
-        accounts.where(
-            (F.col("data_actual_date") <= F.lit(hi)) & (F.col("data_actual_end_date") >= F.lit(lo))
-        ),
-        clipped_days("data_actual_date", "data_actual_end_date", lo, hi),
-        F.col("data_actual_date"),
-        F.col("char_type"),
-        _DAY,
-        [none_money] * 4,
-        [none_money] * 2,
-    )
-    moves = shaped(
-        turnover.where(F.col("on_date").between(F.lit(lo), F.lit(hi))),
-        F.array("on_date"),
-        none_date,
-        F.lit(None).cast("string"),
-        _TURNOVER,
-        [F.col(a).cast(MONEY) for a in amounts],
-        [none_money] * 2,
-    )
-    opening_rows = shaped(
-        opening.where(F.col("on_date") < F.lit(lo)),
-        F.array("on_date"),
-        none_date,
-        F.lit(None).cast("string"),
-        _OPENING,
-        [none_money] * 4,
-        [F.col("balance_out").cast(MONEY), F.col("balance_out_rub").cast(MONEY)],
-    )
-    rows = (
-        versions.unionByName(moves)
-        .unionByName(opening_rows)
+
+    def shaped(rows: DataFrame, day: str, **given: Column) -> DataFrame:
+        kinds = {"period": "struct<last_day: date, char_type: string>", "is_opening": "boolean"}
+        kinds |= dict.fromkeys((*_AMOUNTS, *_BALANCES), "decimal(23,8)")
+        return rows.select("account_rk", F.col(day).alias("first_day"), *[given.get(c, F.lit(None)).cast(t).alias(c) for c, t in kinds.items()])
+
+    def same(columns: tuple[str, ...]) -> dict[str, Column]:
+        return {c: F.col(c) for c in columns}
+
+    events = (
+        shaped(valid_periods(accounts, lo, hi), "first_day", period=F.struct("last_day", "char_type"))
+        .unionByName(shaped(turnover.where(F.col("on_date").between(F.lit(lo), F.lit(hi))), "on_date", **same(_AMOUNTS)))
+        .unionByName(shaped(opening.where(F.col("on_date") < F.lit(lo)), "on_date", is_opening=F.lit(True), **same(_BALANCES)))
         .repartition("account_rk")
-        .select("*", F.explode("_days").alias("on_date"))
-        .drop("_days")
+        .groupBy("account_rk", "first_day")
+        .agg(F.max("period").alias("period"), F.count("is_opening").alias("openings"), *[F.max(c).alias(c) for c in (*_AMOUNTS, *_BALANCES)])
     )
-    same_day = Window.partitionBy("account_rk", "on_date").orderBy(F.desc_nulls_last("_start"), "_kind")
-    whole_day = same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    day = rows.select(
-        "account_rk",
-        "on_date",
-        "_kind",
-        "_start",
-        "balance_out",
-        "balance_out_rub",
-        F.row_number().over(same_day).alias("_pick"),
-        F.first("char_type", ignorenulls=True).over(whole_day).alias("char_type"),
-        *[F.max(a).over(whole_day).alias(a) for a in amounts],
+    by_day = Window.partitionBy("account_rk").orderBy("first_day")
+    upto = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    events = events.withColumns(
+        {
+            "period": F.last("period", ignorenulls=True).over(upto),
+            "next_day": F.lead("first_day").over(by_day),
+            "all_openings": F.sum("openings").over(upto),
+        }
     )
-    order = Window.partitionBy("account_rk").orderBy("on_date", F.desc_nulls_last("_start"), "_kind")
-    return day, order
+    is_opening = F.col("openings") > 0
+    is_valid = F.col("period.last_day") >= F.col("first_day")
+
+    def balance(debit: str, credit: str, given: str) -> Column:
+        move = signed_movement("period.char_type", F.coalesce(debit, zero()), F.coalesce(credit, zero()))
+        change = F.when(is_opening, F.coalesce(given, zero())).when(is_valid, move).otherwise(zero())
+        return F.when(is_opening, F.col(given)).otherwise(F.sum(change).over(upto).cast(MONEY)).alias(given)
+
+    conflict = F.concat(F.lit("different opening balances for account "), "account_rk", F.lit(" on "), "first_day")
+    last_day = F.when(is_opening, F.col("first_day")).when(is_valid, F.least("period.last_day", F.date_sub("next_day", 1)))
+    return events.select(
+        "account_rk",
+        "first_day",
+        F.when(F.col("all_openings") > 1, F.raise_error(conflict)).otherwise(last_day).alias("last_day"),
+        balance("debet_amount", "credit_amount", "balance_out"),
+        balance("debet_amount_rub", "credit_amount_rub", "balance_out_rub"),
+    ).where(F.col("last_day") >= F.col("first_day"))
 
 
 def roll_daily_balances(
@@ -279,47 +254,11 @@ def roll_daily_balances(
     accumulates rouble turnover and is never revalued.  An account with two
     different openings fails the query with its number and date.
 
-    Plan: the three compact inputs (account versions as date intervals, the
-    day's turnover, the opening rows) are shuffled once by account, the
-    versions are expanded to days only after that shuffle, and a single sort
-    by (account, day, version start) serves both windows: one resolves each
-    day's type (latest valid version) and turnover, the other rolls the sum.
+    Spans of equal balances are expanded to days last, so days are neither
+    shuffled nor sorted here.
     """
-    day, order = _account_day_rows(turnover, opening, accounts, lo, hi)
-    is_day = (F.col("_kind") == _DAY) & (F.col("_pick") == 1)
-
-    def delta(debit: str, credit: str, opening_col: str) -> Column:
-        move = signed_movement("char_type", F.coalesce(debit, zero()), F.coalesce(credit, zero()))
-        return (
-            F.when(F.col("_kind") == _OPENING, F.coalesce(opening_col, zero()))
-            .when(is_day, move)
-            .otherwise(zero())
-        )
-
-    upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    openings = F.count(F.when(F.col("_kind") == _OPENING, 1)).over(upto)
-    conflict = F.concat(F.lit("different opening balances for account "), "account_rk", F.lit(" on "), "on_date")
-    balance = F.sum(delta("debet_amount", "credit_amount", "balance_out")).over(upto)
-    rolled = day.select(
-        "on_date",
-        "account_rk",
-        F.when(openings > 1, F.raise_error(conflict)).otherwise(F.col("_kind")).alias("_kind"),
-        is_day.alias("_is_day"),
-        "balance_out",
-        "balance_out_rub",
-        balance.alias("_bal"),
-        F.sum(delta("debet_amount_rub", "credit_amount_rub", "balance_out_rub")).over(upto).alias("_bal_rub"),
-    )
-    return rolled.where(F.col("_is_day") | (F.col("_kind") == _OPENING)).select(
-        "on_date",
-        "account_rk",
-        F.when(F.col("_kind") == _OPENING, F.col("balance_out")).otherwise(F.col("_bal").cast(MONEY)).alias(
-            "balance_out"
-        ),
-        F.when(F.col("_kind") == _OPENING, F.col("balance_out_rub"))
-        .otherwise(F.col("_bal_rub").cast(MONEY))
-        .alias("balance_out_rub"),
-    )
+    spans = balance_spans(turnover, opening, accounts, lo, hi)
+    return spans.select(F.explode(F.sequence("first_day", "last_day")).alias("on_date"), "account_rk", *_BALANCES)
 
 
 def roll_legacy_balances(
@@ -333,74 +272,43 @@ def roll_legacy_balances(
     before the run is the opening row with balance p, else ``δ2 + … + δk``;
     accounts with no turnover in the period stay at 0.
 
-    It uses the same single shuffle and sort as the daily balance: the
-    earliest turnover row, the opening row, the start of each run and the
-    sums within a run all come from windows over one account ordering
-    (running sums and the last run start), never from a second partitioning.
+    δ is the same on all days of a valid period, so sums run over periods and
+    days are counted out last.
     """
-    day, order = _account_day_rows(turnover, opening, accounts, lo, hi)
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    is_turn = F.col("_kind") == _TURNOVER
-    is_open = F.col("_kind") == _OPENING
-    first = F.min_by(F.when(is_turn, F.struct(*_AMOUNTS)), F.when(is_turn, F.col("on_date")))
-    stage1 = day.select(
-        "account_rk",
-        "on_date",
-        "_kind",
-        "_start",
-        "char_type",
-        ((F.col("_kind") == _DAY) & (F.col("_pick") == 1)).alias("_is_day"),
-        first.over(whole).alias("_t"),
-        F.max(F.when(is_open, F.col("on_date"))).over(whole).alias("_open_date"),
-        F.max(F.when(is_open, F.coalesce("balance_out", zero()))).over(whole).alias("_p"),
-        F.max(F.when(is_open, F.coalesce("balance_out_rub", zero()))).over(whole).alias("_p_rub"),
-        F.max(F.when((F.col("_kind") == _DAY) & (F.col("_pick") == 1), F.col("on_date"))).over(before).alias("_prev_day"),
-    )
-    has_turn = F.col("_t").isNotNull()
-
-    def delta(debit: str, credit: str) -> Column:
-        return F.when(F.col("_is_day") & has_turn, signed_movement("char_type", debit, credit)).otherwise(zero())
-
-    is_start = F.col("_is_day") & (
-        F.col("_prev_day").isNull() | (F.col("_prev_day") != F.date_sub("on_date", 1))
-    )
-    stage2 = stage1.select(
-        "*",
-        is_start.alias("_is_start"),
-        delta("_t.debet_amount", "_t.credit_amount").alias("_d"),
-        delta("_t.debet_amount_rub", "_t.credit_amount_rub").alias("_d_rub"),
-    ).select(
-        "*",
-        F.sum("_d").over(upto).alias("_s"),
-        F.sum("_d_rub").over(upto).alias("_s_rub"),
-    )
-
-    def last_at_start(c: Column) -> Column:
-        return F.last(F.when(F.col("_is_start"), c), ignorenulls=True).over(upto)
-
-    stage3 = stage2.where(F.col("_is_day")).select(
-        "*",
-        last_at_start(F.col("on_date")).alias("_run_start"),
-        last_at_start(F.col("_s") - F.col("_d")).alias("_s0"),
-        last_at_start(F.col("_s_rub") - F.col("_d_rub")).alias("_s0_rub"),
-        last_at_start(F.col("_d")).alias("_d1"),
-        last_at_start(F.col("_d_rub")).alias("_d1_rub"),
+    first = (
+        turnover.where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
+        .groupBy("account_rk")
+        .agg(F.min_by(F.struct(*_AMOUNTS), "on_date").alias("_t"))
     )
-    has_prev = F.col("_open_date").isNotNull() & (F.date_sub("_run_start", 1) == F.col("_open_date"))
-
-    def balance(s: str, s0: str, d1: str, p: str) -> Column:
-        in_run = F.col(s) - F.col(s0)
-        return F.when(~has_turn, zero()).when(has_prev, F.col(p) + in_run).otherwise(in_run - F.col(d1)).cast(MONEY)
-
-    period_rows = stage3.where(F.col("_is_day")).select(
-        "on_date",
-        "account_rk",
-        balance("_s", "_s0", "_d1", "_p").alias("balance_out"),
-        balance("_s_rub", "_s0_rub", "_d1_rub", "_p_rub").alias("balance_out_rub"),
+    start = (
+        opening.where(F.col("on_date") < F.lit(lo))
+        .groupBy("account_rk")
+        .agg(F.max("on_date").alias("_open_date"), *[F.max(F.coalesce(c, zero())).alias(f"_p_{c}") for c in _BALANCES])
     )
-    return opening.select(*BALANCE_COLUMNS).unionByName(period_rows)
+    periods = valid_periods(accounts, lo, hi).join(first, "account_rk", "left").join(start, "account_rk", "left")
+    by_day = Window.partitionBy("account_rk").orderBy("first_day")
+    upto = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    length = (F.datediff("last_day", "first_day") + 1).cast("decimal(5,0)")
+    sides = {"balance_out": ("_t.debet_amount", "_t.credit_amount"), "balance_out_rub": ("_t.debet_amount_rub", "_t.credit_amount_rub")}
+    periods = periods.withColumns(
+        {f"_d_{c}": F.when(F.col("_t").isNotNull(), signed_movement("char_type", *legs)).otherwise(zero()) for c, legs in sides.items()}
+    ).withColumn("_follows", F.coalesce(F.lag("last_day").over(by_day) == F.date_sub("first_day", 1), F.lit(False)))
+    # The sum of all days before each period.
+    periods = periods.withColumns({f"_s_{c}": F.coalesce(F.sum(F.col(f"_d_{c}") * length).over(before), zero()).cast(_SUM) for c in sides})
+    at_start = F.struct("first_day", *[f"_{k}_{c}" for k in "ds" for c in sides])
+    periods = periods.withColumn("_run", F.last(F.when(~F.col("_follows"), at_start), ignorenulls=True).over(upto))
+    days = periods.select("*", F.explode(F.sequence("first_day", "last_day")).alias("on_date"))
+    day_number = (F.datediff("on_date", "first_day") + 1).cast("decimal(5,0)")
+    has_opening = F.coalesce(F.date_sub("_run.first_day", 1) == F.col("_open_date"), F.lit(False))
+
+    def balance(c: str) -> Column:
+        earlier = (F.col(f"_s_{c}") - F.col(f"_run._s_{c}")).cast(_SUM)
+        in_run = (earlier + F.col(f"_d_{c}") * day_number).cast(_SUM)
+        from_start = F.when(has_opening, F.col(f"_p_{c}")).otherwise(-F.col(f"_run._d_{c}"))
+        return F.when(F.col("_t").isNull(), zero()).otherwise((in_run + from_start).cast(MONEY)).alias(c)
+
+    return opening.select(*BALANCE_COLUMNS).unionByName(days.select("on_date", "account_rk", *map(balance, sides)))
 
 
 # --------------------------------------------------------------------------- trial balance

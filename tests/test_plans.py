@@ -70,3 +70,13 @@ def test_ageing_sums_each_account_in_one_pass(spark, sf001):
     # A frame from a later row to the account's end is summed anew for every day.
     plan = _plan(analytics.balance_ageing(spark, sf001))
     assert "specifiedwindowframe(RowFrame, " in plan and "RowFrame, 1, unboundedfollowing" not in plan
+
+
+@pytest.mark.parametrize("view", [reports.daily_balance, reports.daily_balance_reference_mode], ids=lambda v: v.__name__)
+def test_balances_expand_to_days_after_the_last_sort(spark, sf001, view):
+    assert _topmost(_plan(view(spark, sf001))) == "Generate"
+
+
+def _topmost(plan: str) -> str:
+    """The first of the operators that expand, sort or window rows, from the top."""
+    return next(op for line in plan.splitlines() for op in ("Generate", "Sort", "Window") if f"{op} " in line)
