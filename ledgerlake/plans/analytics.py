@@ -336,15 +336,16 @@ def average_daily_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def previous_day_balance(spark: SparkSession, root: str) -> DataFrame:
     """Each day's rouble balance beside the previous calendar day's, and the change."""
-    rows = Ledger(spark, root).daily_balances.select("on_date", "account_rk", "balance_out_rub")
-    by_day = Window.partitionBy("account_rk").orderBy("on_date")
-    prev_date = F.lag("on_date").over(by_day)
-    prev_bal = F.lag("balance_out_rub").over(by_day)
-    with_prev = rows.select(
-        "on_date",
-        "account_rk",
-        "balance_out_rub",
-        F.when(prev_date == F.date_sub("on_date", 1), prev_bal).alias("prev_balance_out_rub"),
+    # Within a span of days the balance stays the same; only its first day looks back to the span before.
+    by_day = Window.partitionBy("account_rk").orderBy("first_day")
+    earlier = F.lag(F.struct("last_day", "balance_out_rub")).over(by_day)
+    spans = Ledger(spark, root).balance_spans.withColumn("earlier", earlier)
+    adjoins = F.col("earlier.last_day") == F.date_sub("first_day", 1)
+    with_prev = spans.select(
+        F.explode(F.sequence("first_day", "last_day")).alias("on_date"), "account_rk", "first_day", "balance_out_rub", "earlier"
+    ).withColumn(
+        "prev_balance_out_rub",
+        F.when(F.col("on_date") > F.col("first_day"), F.col("balance_out_rub")).when(adjoins, F.col("earlier.balance_out_rub")),
     )
     return with_prev.where(_in_year("on_date")).select(
         "on_date",

@@ -80,3 +80,7 @@ def test_balances_expand_to_days_after_the_last_sort(spark, sf001, view):
 def _topmost(plan: str) -> str:
     """The first of the operators that expand, sort or window rows, from the top."""
     return next(op for line in plan.splitlines() for op in ("Generate", "Sort", "Window") if f"{op} " in line)
+
+
+def test_previous_balances_are_found_before_days_are_expanded(spark, sf001):
+    assert _topmost(_plan(analytics.previous_day_balance(spark, sf001))) == "Generate"
