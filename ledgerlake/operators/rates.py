@@ -113,19 +113,15 @@ def with_account_rate(
 ) -> DataFrame:
     """Add ``rate``: the highest rate on the fact's day over the account's snapshot currencies, else 1.
 
-    ``facts`` must hold one row per ``(account, date)``; its other columns are
-    carried through.  An account with two snapshot currencies is matched
-    twice and folded back to one row by the final aggregate, which reuses the
-    partitioning of the join and adds no shuffle.
+    An account with several snapshot currencies meets their highest rate of
+    the day in one row, so no fact is repeated and none has to be folded back.
     """
-    pairs = priced_pairs(balances, calendar).withColumnRenamed("account_rk", account_col)
-    cal = calendar.withColumnRenamed("on_date", date_col)
-    carried = [c for c in facts.columns if c not in (account_col, date_col)]
-    joined = facts.join(pairs, account_col, "left").join(cal, ["currency_rk", date_col], "left")
-    return joined.groupBy(date_col, account_col).agg(
-        *[F.any_value(c).alias(c) for c in carried],
-        F.coalesce(F.max("rate"), one_rate()).alias("rate"),
+    currencies, by_day = account_currencies(balances, calendar)
+    priced = facts.join(currencies.withColumnRenamed("account_rk", account_col), account_col, "left").join(
+        by_day.withColumnRenamed("on_date", date_col), ["currencies", date_col], "left"
     )
+    carried = [c for c in facts.columns if c not in (account_col, date_col)]
+    return priced.select(date_col, account_col, *carried, F.coalesce("rate", one_rate()).alias("rate"))
 
 
 def account_currencies(balances: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -66,14 +66,17 @@ def _balances_2024(ledger: Ledger) -> DataFrame:
 def ledger_daily_turnover(spark: SparkSession, root: str) -> DataFrame:
     """Rouble turnover per day and ledger account, placed by the version started by that day."""
     ledger = Ledger(spark, root)
-    placed = version_as_of(_turnover_2024(ledger), ledger.tables.accounts, ("account_number",))
+    placed = with_day_attributes(
+        _turnover_2024(ledger), ledger.tables.accounts, ("account_number",), {"account_rk": ""}, "on_date", require_valid=False
+    )
     return (
         placed.where(F.col("account_number").isNotNull())
         .groupBy("on_date", ledger_of("account_number").alias("ledger_account"))
         .agg(
             F.sum("debet_amount_rub").cast(MONEY).alias("debet_rub"),
             F.sum("credit_amount_rub").cast(MONEY).alias("credit_rub"),
-            F.count_distinct("account_rk").alias("accounts"),
+            # Turnover has one row for an account and day.
+            F.count("account_rk").alias("accounts"),
         )
     )
 
