@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.sources import schemas
-from ledgerlake.sources.warehouse import Warehouse
+from ledgerlake.sources.warehouse import OPEN_MONTHS, Warehouse, _months_side_by_side
 
 TURNOVER_ROW = "on_date date, account_rk bigint, credit_amount double, credit_amount_rub double, debet_amount double, debet_amount_rub double"
 
@@ -91,3 +91,16 @@ def test_log_is_append_only(spark):
     assert log.count() == 3
     assert log.where(F.col("log_layer") == "dm").count() == 2
     assert dict(log.dtypes)["log_date"] == "timestamp_ntz"
+
+
+def test_months_are_written_without_sorting_rows_by_month(spark):
+    warehouse, spec = Warehouse.fresh(spark, "test-months"), schemas.TURNOVER_MART
+    name, setting = warehouse.table_name(spec), "spark.sql.maxConcurrentOutputFileWriters"
+    given = spark.conf.get(setting, None)
+    with _months_side_by_side(spark), _months_side_by_side(spark):
+        assert "Sort" not in spark.sql(f"EXPLAIN INSERT INTO {name} SELECT * FROM {name}").first()[0]
+    assert spark.conf.get(setting, None) == given
+    # More months in one task than it keeps files open for.
+    days = [dt.date(2020 + i // 12, i % 12 + 1, 7) for i in range(OPEN_MONTHS + 5)]
+    warehouse.write(spec, _turnover(spark, *days, *days).coalesce(1))
+    assert _stored(warehouse) == sorted([(d, 1.0) for d in days] * 2)
