@@ -159,19 +159,21 @@ def account_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-account counts, date span, leg totals and distinct counterparties.
 
     A self-posting yields two legs on one account; only its debit leg counts
-    as a posting.  Distinct counterparties are counted by Spark's two-stage
-    distinct aggregation, which reduces each map task's pairs first.
+    as a posting.  Pairs of accounts are nearly as many as postings, so they
+    are counted apart and carry no sums.
     """
     legs = _legs(LedgerTables(spark, root).postings)
     is_self = F.col("account_rk") == F.col("other_rk")
-    return legs.groupBy("account_rk").agg(
+    pairs = legs.where(~is_self).select("account_rk", "other_rk").distinct()
+    partners = pairs.groupBy("account_rk").agg(F.count("other_rk").alias("counterparties"))
+    totals = legs.groupBy("account_rk").agg(
         F.count(F.when(~(is_self & (F.col("side") == "credit")), 1)).alias("postings"),
         F.min("oper_date").alias("first_oper_date"),
         F.max("oper_date").alias("last_oper_date"),
         F.coalesce(F.sum(F.when(F.col("side") == "debit", F.col("amount"))), zero()).cast(MONEY).alias("debit_total"),
         F.coalesce(F.sum(F.when(F.col("side") == "credit", F.col("amount"))), zero()).cast(MONEY).alias("credit_total"),
-        F.count_distinct(F.when(~is_self, F.col("other_rk"))).alias("counterparties"),
     )
+    return totals.join(partners, "account_rk", "left").na.fill(0, ["counterparties"])
 
 
 def dormant_accounts(spark: SparkSession, root: str) -> DataFrame:

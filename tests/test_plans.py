@@ -86,6 +86,6 @@ def test_previous_balances_are_found_before_days_are_expanded(spark, sf001):
     assert _topmost(_plan(analytics.previous_day_balance(spark, sf001))) == "Generate"
 
 
-@pytest.mark.parametrize("view", [analytics.ledger_daily_turnover], ids=lambda v: v.__name__)
+@pytest.mark.parametrize("view", [analytics.ledger_daily_turnover, analytics.account_activity_summary], ids=lambda v: v.__name__)
 def test_sums_are_not_kept_for_every_distinct_value(spark, sf001, view):
     assert "distinct " not in _plan(view(spark, sf001))
