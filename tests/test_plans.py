@@ -9,6 +9,9 @@ from __future__ import annotations
 import pytest
 
 from ledgerlake.plans import analytics, audit, dimensions, quality, reports
+from ledgerlake.plans.ledger import Ledger
+from ledgerlake.plans.marts import posting_legs
+from ledgerlake.plans.statements import posting_days
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition")
 
@@ -89,3 +92,11 @@ def test_previous_balances_are_found_before_days_are_expanded(spark, sf001):
 @pytest.mark.parametrize("view", [analytics.ledger_daily_turnover, analytics.account_activity_summary], ids=lambda v: v.__name__)
 def test_sums_are_not_kept_for_every_distinct_value(spark, sf001, view):
     assert "distinct " not in _plan(view(spark, sf001))
+
+
+def test_statements_look_up_only_days_with_postings(spark, sf001):
+    ledger = Ledger(spark, sf001)
+    days, legs = posting_days(ledger), posting_legs(ledger.tables.postings)
+    posted = legs.select("account_rk", "on_date").distinct().count()
+    changes = ledger.tables.accounts.count() * 2  # a span may also start where a version does
+    assert 0 < days.count() <= posted + changes < ledger.daily_balances.count()
