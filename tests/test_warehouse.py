@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.plans.loaders import column_profile
 from ledgerlake.sources import schemas
 from ledgerlake.sources.warehouse import OPEN_MONTHS, Warehouse, _months_side_by_side
 
@@ -104,3 +105,10 @@ def test_months_are_written_without_sorting_rows_by_month(spark):
     days = [dt.date(2020 + i // 12, i % 12 + 1, 7) for i in range(OPEN_MONTHS + 5)]
     warehouse.write(spec, _turnover(spark, *days, *days).coalesce(1))
     assert _stored(warehouse) == sorted([(d, 1.0) for d in days] * 2)
+
+
+def test_columns_are_profiled_one_by_one(spark):
+    warehouse = Warehouse.fresh(spark, "test-profile")
+    profile = column_profile(warehouse)
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert {(r.filled, r.distinct_values) for r in profile.collect()} == {(0, 0)}
