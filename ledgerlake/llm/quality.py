@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import stored
-from ledgerlake.llm.words import ALPHANUMERIC, byte_classes, hash_words, text_blocks
+from ledgerlake.llm.words import ALPHANUMERIC, byte_classes, hash_words, mix, text_blocks
 
 #: Cells that n-grams are hashed to; the last one is for word pairs that a text repeats.
 CELLS = 1 << 14
@@ -31,16 +31,17 @@ _SYMBOLS_ONLY = byte_classes(bytes(b for b in range(256) if b >= 128 or chr(b).i
 def _ngrams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Blocks of texts: first row, end row, cells of their n-grams, and the row each cell belongs to."""
     for first, end, block, ends in text_blocks(texts):
-        words, at = hash_words(block, ALPHANUMERIC)
-        signs, sign_at = hash_words(block, _SYMBOLS_ONLY)
+        (words, at), (signs, sign_at) = hash_words(block, ALPHANUMERIC, _SYMBOLS_ONLY)
         row, sign_row = np.searchsorted(ends, at, side="right"), np.searchsorted(ends, sign_at, side="right")
         same = row[1:] == row[:-1]
         pairs, pair_row = (words[1:] * np.uint64(3) + words[:-1])[same], row[1:][same]
-        order = np.lexsort((pairs, pair_row))
-        again = np.zeros(len(pairs), dtype=bool)
-        again[order[1:]] = (pairs[order[1:]] == pairs[order[:-1]]) & (pair_row[order[1:]] == pair_row[order[:-1]])
+        # Pairs and rows are put into one number, which sorts much faster than two columns.
+        keys = pairs + mix(pair_row.astype(np.uint64))
+        order = np.argsort(keys)
+        again = order[1:][keys[order[1:]] == keys[order[:-1]]]
         spread = np.uint64(CELLS - 1)
-        pair_cells = np.where(again, spread, (pairs >> np.uint64(7)) % spread)
+        pair_cells = (pairs >> np.uint64(7)) % spread
+        pair_cells[again] = spread
         cells = np.concatenate([words % spread, signs % spread, pair_cells]).astype(np.int64)
         yield first, end, cells, np.concatenate([row, sign_row, pair_row])
 

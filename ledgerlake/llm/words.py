@@ -12,17 +12,16 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed together until they fill a block of so many bytes.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def byte_classes(separators: bytes) -> np.ndarray:
-    """A 256-entry table: lower-cased byte plus one inside words, 0 for a separator."""
-    table = np.arange(1, 257, dtype=np.uint64)
-    table[ord("A") + np.arange(26)] = ord("a") + 1 + np.arange(26)
-    table[list(separators)] = 0
+    """A 256-entry table: true for bytes inside words, false for a separator."""
+    table = np.ones(256, dtype=bool)
+    table[list(separators)] = False
     return table
 
 
@@ -54,24 +53,32 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hash_words(data: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word in ``data`` (bytes), and the byte each word starts at."""
+def hash_words(data: np.ndarray, *kinds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of word: a 64-bit hash of every word in ``data`` (bytes), and the byte each word starts at.
+
+    All kinds share the running sums over the bytes, which cost the most.
+    """
     if not len(data):
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    values = classes[data]
-    inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = values != 0
-    edges = np.diff(inside)
-    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        return [(np.empty(0, np.uint64), np.empty(0, np.int64)) for _ in kinds]
+    text = data.tobytes()
+    values = np.frombuffer(text.lower(), np.uint8).astype(np.uint64)
+    values += np.uint64(1)
     values *= _power_table(_BASE, len(data))[: len(data)]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
-    hashes = (sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data))[starts]
-    return mix(hashes), starts
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(values, out=sums[1:])
+    found = []
+    for classes in kinds:
+        inside = np.zeros(len(data) + 2, dtype=np.uint8)
+        inside[1:-1] = np.frombuffer(text.translate(classes.tobytes()), np.uint8)
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        starts, ends = edges[::2], edges[1::2]
+        found.append((mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data))[starts]), starts))
+    return found
 
 
 def word_hash(word: str) -> int:
     """The hash that ``hash_words`` gives a single word."""
-    return int(hash_words(np.frombuffer(word.encode(), np.uint8), SPACE_SEPARATED)[0][0])
+    return int(hash_words(np.frombuffer(word.encode(), np.uint8), SPACE_SEPARATED)[0][0][0])
 
 
 def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -106,5 +113,5 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
 def column_words(column: pa.Array, classes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Word hashes of a string column in blocks: first row, hashes, and where each row's words end."""
     for first, _, block, ends in text_blocks(column):
-        hashes, starts = hash_words(block, classes)
+        [(hashes, starts)] = hash_words(block, classes)
         yield first, hashes, np.searchsorted(starts, ends)

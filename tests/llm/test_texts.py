@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from ledgerlake.llm import decontamination, html_text, language_id, licenses, packing, pii, quality, secret_scan
+from ledgerlake.llm import decontamination, html_text, language_id, licenses, packing, pii, quality, secret_scan, words
 from tests.llm.conftest import prose
 
 
@@ -53,6 +53,14 @@ def test_sampling_ends_when_texts_of_a_large_corpus_are_null(spark):
     assert got.where("kept").count() > 0 and got.where("kept and text is null").isEmpty()
 
 
+def test_kinds_of_words_are_hashed_in_one_pass():
+    text = np.frombuffer("Ab, cd!! Ä-ab ".encode(), np.uint8)
+    (letters, at), (spaced, spaced_at) = words.hash_words(text, words.ALPHANUMERIC, words.SPACE_SEPARATED)
+    assert at.tolist() == [0, 4, 9, 12] and spaced_at.tolist() == [0, 4, 9]
+    assert letters.tolist() == [words.word_hash(w) for w in ("ab", "cd", "Ä", "ab")]
+    assert spaced.tolist() == [words.word_hash(w) for w in ("ab,", "cd!!", "Ä-ab")]
+
+
 def test_kth_largest_is_exact(spark):
     values = [random.Random(1).gauss(0, 1) ** 5 for _ in range(5000)] + [0.5] * 3000
     rows = spark.createDataFrame([(v,) for v in values], "v double")
