@@ -198,47 +198,51 @@ def balance_spans(turnover: DataFrame, opening: DataFrame, accounts: DataFrame,
     accounts times days.  Spans stay partitioned by account and sorted by day.
     """
 
-    def shaped(rows: DataFrame, day: str, **given: Column) -> DataFrame:
-        kinds = {"period": "struct<last_day: date, char_type: string>", "is_opening": "boolean"}
-        kinds |= dict.fromkeys((*_AMOUNTS, *_BALANCES), "decimal(23,8)")
-        return rows.select("account_rk", F.col(day).alias("first_day"), *[given.get(c, F.lit(None)).cast(t).alias(c) for c, t in kinds.items()])
-
-    def same(columns: tuple[str, ...]) -> dict[str, Column]:
-        return {c: F.col(c) for c in columns}
-
+    def shaped(rows: DataFrame, day: str, period: Column | None = None, is_opening: bool = False, **amounts: Column) -> DataFrame:
+        return rows.select(
+            "account_rk",
+            F.col(day).alias("first_day"),
+            (F.lit(None) if period is None else period).cast("struct<last_day: date, char_type: string>").alias("period"),
+            F.lit(period is None).alias("in_period"),
+            F.lit(is_opening).alias("is_opening"),
+            *[amounts.get(c, F.lit(None)).cast(MONEY).alias(c) for c in _BALANCES],
+        )
+
+    def net(debit: str, credit: str) -> Column:
+        return F.coalesce(debit, zero()) - F.coalesce(credit, zero())
+
+    moves = {"balance_out": net("debet_amount", "credit_amount"), "balance_out_rub": net("debet_amount_rub", "credit_amount_rub")}
     events = (
         shaped(valid_periods(accounts, lo, hi), "first_day", period=F.struct("last_day", "char_type"))
-        .unionByName(shaped(turnover.where(F.col("on_date").between(F.lit(lo), F.lit(hi))), "on_date", **same(_AMOUNTS)))
-        .unionByName(shaped(opening.where(F.col("on_date") < F.lit(lo)), "on_date", is_opening=F.lit(True), **same(_BALANCES)))
+        .unionByName(shaped(turnover.where(F.col("on_date").between(F.lit(lo), F.lit(hi))), "on_date", **moves))
+        .unionByName(shaped(opening.where(F.col("on_date") < F.lit(lo)), "on_date", is_opening=True, **{c: F.col(c) for c in _BALANCES}))
         .repartition("account_rk")
-        .groupBy("account_rk", "first_day")
-        .agg(F.max("period").alias("period"), F.count("is_opening").alias("openings"), *[F.max(c).alias(c) for c in (*_AMOUNTS, *_BALANCES)])
     )
-    by_day = Window.partitionBy("account_rk").orderBy("first_day")
+    # On a day with both, the period comes before the turnover and so gets no span of its own.
+    by_day = Window.partitionBy("account_rk").orderBy("first_day", "in_period")
     upto = by_day.rowsBetween(Window.unboundedPreceding, 0)
     events = events.withColumns(
         {
-            "period": F.last("period", ignorenulls=True).over(upto),
+            "current": F.last("period", ignorenulls=True).over(upto),
             "next_day": F.lead("first_day").over(by_day),
-            "all_openings": F.sum("openings").over(upto),
+            "all_openings": F.count_if("is_opening").over(upto),
         }
     )
-    is_opening = F.col("openings") > 0
-    is_valid = F.col("period.last_day") >= F.col("first_day")
+    is_opening = F.col("is_opening")
+    is_valid = F.col("current.last_day") >= F.col("first_day")
 
-    def balance(debit: str, credit: str, given: str) -> Column:
-        move = signed_movement("period.char_type", F.coalesce(debit, zero()), F.coalesce(credit, zero()))
-        change = F.when(is_opening, F.coalesce(given, zero())).when(is_valid, move).otherwise(zero())
+    def balance(given: str) -> Column:
+        amount = F.coalesce(given, zero())
+        change = F.when(is_opening, amount).when(is_valid, signed_movement("current.char_type", amount, zero())).otherwise(zero())
         return F.when(is_opening, F.col(given)).otherwise(F.sum(change).over(upto).cast(MONEY)).alias(given)
 
     conflict = F.concat(F.lit("different opening balances for account "), "account_rk", F.lit(" on "), "first_day")
-    last_day = F.when(is_opening, F.col("first_day")).when(is_valid, F.least("period.last_day", F.date_sub("next_day", 1)))
+    last_day = F.when(is_opening, F.col("first_day")).when(is_valid, F.least("current.last_day", F.date_sub("next_day", 1)))
     return events.select(
         "account_rk",
         "first_day",
         F.when(F.col("all_openings") > 1, F.raise_error(conflict)).otherwise(last_day).alias("last_day"),
-        balance("debet_amount", "credit_amount", "balance_out"),
-        balance("debet_amount_rub", "credit_amount_rub", "balance_out_rub"),
+        *map(balance, _BALANCES),
     ).where(F.col("last_day") >= F.col("first_day"))
 
 

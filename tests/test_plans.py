@@ -57,6 +57,13 @@ def test_turnover_aggregates_before_its_shuffle(spark, sf001):
     assert "partial_sum" in plan[first_exchange:]
 
 
+def test_balances_are_rolled_with_one_sort_after_their_shuffle(spark, sf001):
+    plan = _plan(Ledger(spark, sf001).balance_spans)
+    after_shuffle = plan[: plan.index("REPARTITION_BY_COL")]
+    assert after_shuffle.count("Sort [") == 1
+    assert "Aggregate" not in after_shuffle
+
+
 def test_report_prunes_columns_and_days_at_the_scan(spark, sf001):
     plan = _plan(reports.trial_balance(spark, sf001))
     assert "ReadSchema: struct<oper_date:date,credit_account_rk:bigint,debet_account_rk:bigint" in plan
