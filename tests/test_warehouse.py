@@ -112,3 +112,11 @@ def test_columns_are_profiled_one_by_one(spark):
     profile = column_profile(warehouse)
     assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
     assert {(r.filled, r.distinct_values) for r in profile.collect()} == {(0, 0)}
+
+
+def test_stored_and_staged_rows_are_compressed_densely(spark):
+    warehouse = Warehouse.fresh(spark, "compression")
+    warehouse.write(schemas.TURNOVER_MART, _turnover(spark, dt.date(2024, 1, 5)))
+    staged = warehouse.stage(warehouse.read(schemas.TURNOVER_MART), "staged").inputFiles()
+    names = [*_files(warehouse, "2024-01-01"), *staged]
+    assert len(names) > 1 and all(name.endswith(".zstd.parquet") for name in names)
