@@ -72,6 +72,21 @@ def test_small_files_share_a_batch_and_no_state_is_kept(spark):
     assert (root / "streams/turnover/offsets").is_dir() and not (root / "streams/turnover/state").exists()
 
 
+def test_many_extracts_are_listed_by_few_tasks(spark):
+    warehouse = Warehouse.fresh(spark, "test-stream-listing")
+    folder = warehouse.scratch_path("arrivals")
+    day = dt.date(2024, 1, 2)
+    _arrive(spark, folder, [(day, 1000, 1001, 1.0, 1.0, f"file_{k}.csv", dt.datetime(2024, 1, 5)) for k in range(80)])
+    given, status = spark.conf.get(streams.LISTING_TASKS, None), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("before listing", "")
+    spark.range(1).collect()
+    last = max(stage for job in status.getJobIdsForGroup("before listing") for stage in status.getJobInfo(job).stageIds)
+    streams.watch_late_arrivals(spark, folder, warehouse)
+    tasks = [stage.numTasks for stage in map(status.getStageInfo, range(last + 1, last + 40)) if stage]
+    assert tasks and max(tasks) <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(streams.LISTING_TASKS, None) == given
+
+
 def test_csv_extracts_stream_with_file_names(spark, tmp_path):
     arrivals = tmp_path / "arrivals"
     arrivals.mkdir()
