@@ -78,3 +78,15 @@ def test_text_survives_export_and_reading_back(spark, scratch_dir):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
     write_text_table(rows, f"{scratch_dir}/texts")
     assert sorted((int(r.id), r.text) for r in read_text_table(spark, f"{scratch_dir}/texts", sep=",").collect()) == list(enumerate(texts))
+
+
+def test_last_balances_are_found_without_sorting_stored_days(spark):
+    warehouse, spec = Warehouse.fresh(spark, "test"), schemas.BALANCE_MART
+    # Made up for the test: account 2 has a gap, account 3 two openings.
+    days = [(1, "2024-01-30"), (1, "2024-02-01"), (2, "2024-01-30"), (3, "2024-02-01"), (3, "2024-02-01"), (1, "2024-02-02")]
+    stored = spark.createDataFrame([(day(d), a, a * int(d[-1])) for a, d in days], "on_date date, account_rk bigint, balance_out int")
+    warehouse.write(spec, stored.withColumn("balance_out_rub", F.lit(None)))
+    latest = jobs.last_balances(warehouse, day("2024-02-02"))
+    assert "Window" not in latest._jdf.queryExecution().executedPlan().toString()
+    found = sorted((r.account_rk, str(r.on_date), int(r.balance_out)) for r in latest.collect())
+    assert found == [(1, "2024-02-01", 1), (2, "2024-01-30", 0), (3, "2024-02-01", 3), (3, "2024-02-01", 3)]
