@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.rates import changed_periods, snapshot_currency_pairs
+from ledgerlake.functions import convert
+from ledgerlake.operators.rates import changed_periods, rate_calendar, with_account_rate
 from ledgerlake.plans import marts
 from ledgerlake.plans.jobs import MARTS_LAYER, backfill_balance, last_balances
 from ledgerlake.plans.params import DEFAULT_PARAMS, LedgerParams
@@ -18,9 +19,9 @@ def correct_rates(warehouse: Warehouse, corrections: DataFrame, params: LedgerPa
     """Merge corrected rate rows into a warehouse and update its turnover and balance marts.
 
     Turnover is priced again on the days whose rate changed, and balances roll
-    on from the first of them, for the accounts in those currencies only;
-    months before it are not touched.  Every step replaces rows by what they
-    should be and the rates are stored last, so a job that failed is repeated.
+    on from the first of them; months before it are not touched.  Every step
+    replaces rows by what they should be and the rates are stored last, so a
+    job that failed is repeated.
     Returns, and stores, a row for each account whose rouble balance changed on
     some day: the first such day, and the last balance before and after.
     """
@@ -40,46 +41,48 @@ def correct_rates(warehouse: Warehouse, corrections: DataFrame, params: LedgerPa
             priced = marts.price_turnover(turnover.drop("credit_amount_rub", "debet_amount_rub"), tables.balances, rates, lo, hi)
             warehouse.replace_range(schemas.TURNOVER_MART, priced, lo, hi)
     if found:
-        _roll_changed(warehouse, tables, rates, changed.select("currency_rk").distinct(), first, params)
+        _roll_changed(warehouse, tables, rates, first, last, params)
     warehouse.upsert(schemas.RATES, corrections)
     warehouse.log(MARTS_LAYER, "INFO", f"{schemas.RATES.name}: corrected, marts updated from {first}")
     return warehouse.read(schemas.RATE_CORRECTION)
 
 
-def _roll_changed(warehouse: Warehouse, tables, rates: DataFrame, currencies: DataFrame, first, params: LedgerParams) -> None:
-    """Replace the balances of accounts in changed currencies from ``first`` on; store what changed."""
-    spec, end = schemas.BALANCE_MART, params.period_end
-    accounts = snapshot_currency_pairs(tables.balances).join(currencies, "currency_rk", "left_semi").select("account_rk").distinct()
-
-    def concerned(rows: DataFrame) -> DataFrame:
-        return rows.join(accounts, "account_rk", "left_semi")
+def _roll_changed(warehouse: Warehouse, tables, rates: DataFrame, first, last, params: LedgerParams) -> None:
+    """Replace the balances from ``first`` on, after rates up to ``last`` changed; store whose rouble balance changed.
 
+    Balances at the former and at the new rates roll side by side over spans
+    of days, so stored days need not be joined with new ones.
+    """
+    spec, end, old = schemas.BALANCE_MART, params.period_end, "old_balance_rub"
     if first <= params.opening_date:
-        start, opening = params.opening_date, marts.opening_balances(tables.balances, rates, params.opening_date)
+        start = params.opening_date
+        former = marts.opening_balances(tables.balances, tables.rates, start).select("account_rk", F.col("balance_out_rub").alias(old))
+        opening = marts.opening_balances(tables.balances, rates, start).join(former, "account_rk")
     else:
-        start, opening = first, last_balances(warehouse, first)
+        start = first
+        opening = last_balances(warehouse, first).withColumn(old, F.col("balance_out_rub"))
     lo = max(start, params.period_start)
-    rolled = marts.roll_daily_balances(
-        concerned(warehouse.read(schemas.TURNOVER_MART, lo, end)), concerned(opening), concerned(tables.accounts), lo, end
-    ).where(F.col("on_date") >= F.lit(start))
-    # Used twice, and the second use overwrites what the first compares it with.
-    rolled = warehouse.stage(rolled, "rolled")
-    stored = warehouse.read(spec, start, end).where(F.col("on_date") >= F.lit(start))
-    before = stored.select("account_rk", "on_date", F.col("balance_out_rub").alias("old"))
-    changed_day = F.when(~F.col("old").eqNullSafe(F.col("balance_out_rub")), F.col("on_date"))
+    turnover = warehouse.read(schemas.TURNOVER_MART, lo, end)
+    repriced = F.col("on_date").between(F.lit(first), F.lit(last))
+    rouble_columns = ("debet_amount_rub", "credit_amount_rub")
+    at_former_rates = with_account_rate(turnover.where(repriced), tables.balances, rate_calendar(tables.rates, lo, max(lo, min(last, end))))
+    both = at_former_rates.withColumns({f"old_{c}": convert(c.removesuffix("_rub"), "rate") for c in rouble_columns}).drop("rate")
+    both = both.unionByName(turnover.where(~repriced).withColumns({f"old_{c}": F.col(c) for c in rouble_columns}))
+    moved_by = marts.MOVED_BY | {old: tuple(f"old_{c}" for c in rouble_columns)}
+    spans = marts.balance_spans(both, opening, tables.accounts, lo, end, moved_by).where(F.col("first_day") >= F.lit(start))
+    spans = warehouse.stage(spans, "spans")
+    changed_day = F.when(~F.col(old).eqNullSafe(F.col("balance_out_rub")), F.col("first_day"))
     changes = (
-        rolled.join(before, ["account_rk", "on_date"])
-        .groupBy("account_rk")
+        spans.groupBy("account_rk")
         .agg(
             F.min(changed_day).alias("first_changed_day"),
-            F.max_by("old", "on_date").alias("old_balance_rub"),
-            F.max_by("balance_out_rub", "on_date").alias("new_balance_rub"),
+            F.max_by(old, "first_day").alias(old),
+            F.max_by("balance_out_rub", "first_day").alias("new_balance_rub"),
         )
         .where(F.col("first_changed_day").isNotNull())
     )
     warehouse.write(schemas.RATE_CORRECTION, changes)
-    others = stored.join(accounts, "account_rk", "left_anti").select(*spec.column_names)
-    warehouse.replace_range(spec, others.unionByName(rolled.select(*spec.column_names)), start, end)
+    warehouse.replace_range(spec, marts.days_of(spans), start, end)
 
 
 def replace_files(warehouse: Warehouse, delivered: DataFrame, params: LedgerParams = DEFAULT_PARAMS) -> DataFrame:

@@ -184,11 +184,20 @@ def opening_balances_max_rate(balances: DataFrame, rates: DataFrame, opening_dat
 
 _AMOUNTS = ("debet_amount", "credit_amount", "debet_amount_rub", "credit_amount_rub")
 _BALANCES = ("balance_out", "balance_out_rub")
+#: The turnover columns that move each balance: debit, credit.
+MOVED_BY = {"balance_out": ("debet_amount", "credit_amount"), "balance_out_rub": ("debet_amount_rub", "credit_amount_rub")}
 # Sums of daily movements on their way to a balance.
 _SUM = DecimalType(30, 8)
 
 
-def balance_spans(turnover: DataFrame, opening: DataFrame, accounts: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+def balance_spans(
+    turnover: DataFrame,
+    opening: DataFrame,
+    accounts: DataFrame,
+    lo: dt.date,
+    hi: dt.date,
+    moved_by: dict[str, tuple[str, str]] = MOVED_BY,
+) -> DataFrame:
     """The daily balances of ``[lo, hi]`` as spans of days on which an account's balance does not change.
 
     ``(account_rk, first_day, last_day, balance_out, balance_out_rub)``: every
@@ -196,6 +205,8 @@ def balance_spans(turnover: DataFrame, opening: DataFrame, accounts: DataFrame,
     own day.  A span starts where the account's turnover or its valid version
     changes, so the windows sort rows in proportion to the turnover, not to
     accounts times days.  Spans stay partitioned by account and sorted by day.
+    ``moved_by`` names the balances to roll, columns of ``opening``, and the
+    debit and credit columns of ``turnover`` that move each.
     """
 
     def shaped(rows: DataFrame, day: str, period: Column | None = None, is_opening: bool = False, **amounts: Column) -> DataFrame:
@@ -205,17 +216,17 @@ def balance_spans(turnover: DataFrame, opening: DataFrame, accounts: DataFrame,
             (F.lit(None) if period is None else period).cast("struct<last_day: date, char_type: string>").alias("period"),
             F.lit(period is None).alias("in_period"),
             F.lit(is_opening).alias("is_opening"),
-            *[amounts.get(c, F.lit(None)).cast(MONEY).alias(c) for c in _BALANCES],
+            *[amounts.get(c, F.lit(None)).cast(MONEY).alias(c) for c in moved_by],
         )
 
     def net(debit: str, credit: str) -> Column:
         return F.coalesce(debit, zero()) - F.coalesce(credit, zero())
 
-    moves = {"balance_out": net("debet_amount", "credit_amount"), "balance_out_rub": net("debet_amount_rub", "credit_amount_rub")}
+    moves = {c: net(*sides) for c, sides in moved_by.items()}
     events = (
         shaped(valid_periods(accounts, lo, hi), "first_day", period=F.struct("last_day", "char_type"))
         .unionByName(shaped(turnover.where(F.col("on_date").between(F.lit(lo), F.lit(hi))), "on_date", **moves))
-        .unionByName(shaped(opening.where(F.col("on_date") < F.lit(lo)), "on_date", is_opening=True, **{c: F.col(c) for c in _BALANCES}))
+        .unionByName(shaped(opening.where(F.col("on_date") < F.lit(lo)), "on_date", is_opening=True, **{c: F.col(c) for c in moved_by}))
         .repartition("account_rk")
     )
     # On a day with both, the period comes before the turnover and so gets no span of its own.
@@ -242,7 +253,7 @@ def balance_spans(turnover: DataFrame, opening: DataFrame, accounts: DataFrame,
         "account_rk",
         "first_day",
         F.when(F.col("all_openings") > 1, F.raise_error(conflict)).otherwise(last_day).alias("last_day"),
-        *map(balance, _BALANCES),
+        *map(balance, moved_by),
     ).where(F.col("last_day") >= F.col("first_day"))
 
 
@@ -261,7 +272,11 @@ def roll_daily_balances(
     Spans of equal balances are expanded to days last, so days are neither
     shuffled nor sorted here.
     """
-    spans = balance_spans(turnover, opening, accounts, lo, hi)
+    return days_of(balance_spans(turnover, opening, accounts, lo, hi))
+
+
+def days_of(spans: DataFrame) -> DataFrame:
+    """A balance row for every day of every span."""
     return spans.select(F.explode(F.sequence("first_day", "last_day")).alias("on_date"), "account_rk", *_BALANCES)
 
 
