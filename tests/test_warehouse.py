@@ -120,3 +120,11 @@ def test_stored_and_staged_rows_are_compressed_densely(spark):
     staged = warehouse.stage(warehouse.read(schemas.TURNOVER_MART), "staged").inputFiles()
     names = [*_files(warehouse, "2024-01-01"), *staged]
     assert len(names) > 1 and all(name.endswith(".zstd.parquet") for name in names)
+
+
+def test_tasks_of_a_write_read_little_at_a_time(spark):
+    setting = "spark.sql.files.maxPartitionBytes"
+    given = spark.conf.get(setting, None)
+    with _months_side_by_side(spark):
+        assert int(spark.conf.get(setting)) <= 32 << 20
+    assert spark.conf.get(setting, None) == given
